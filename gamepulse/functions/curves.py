@@ -52,3 +52,31 @@ def score_counts_desc(df: DataFrame, score: str, label: str,
     return out.select(*keys, "score", "pos", "neg",
                       (F.col("_tp_in") + F.col("_op")).cast("long").alias("tp"),
                       (F.col("_fp_in") + F.col("_on")).cast("long").alias("fp"))
+
+
+def running_totals_desc(df: DataFrame, order_col: str, cols: Sequence[str],
+                        keys: Sequence[str] = ()) -> DataFrame:
+    """Add ``cum_<c>``: the sum of ``c`` over rows whose ``order_col`` is >= this row's.
+
+    ``order_col`` must be unique within each ``keys`` group (e.g. distinct
+    scores). Same range-partitioned plan as :func:`score_counts_desc`.
+    """
+    keys = list(keys)
+    if not keys:
+        out = running_totals_desc(df.withColumn("_g", F.lit(0)), order_col, cols, ["_g"])
+        return out.drop("_g")
+    probs = [i / _RANGES for i in range(1, _RANGES)]
+    cuts = df.groupBy(*keys).agg(F.percentile_approx(order_col, probs, 1000).alias("_cuts"))
+    ranged = df.join(cuts, keys, "inner").withColumn(
+        "_r", F.size(F.filter(F.col("_cuts"), lambda c: c > F.col(order_col)))).drop("_cuts")
+    w = (Window.partitionBy(*keys, "_r").orderBy(F.col(order_col).desc())
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    for c in cols:
+        ranged = ranged.withColumn(f"_in_{c}", F.sum(c).over(w))
+    totals = ranged.groupBy(*keys, "_r").agg(*[F.sum(c).alias(f"_t_{c}") for c in cols])
+    wo = Window.partitionBy(*keys).orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, "_r", *[F.coalesce(F.sum(f"_t_{c}").over(wo), F.lit(0))
+                                           .alias(f"_o_{c}") for c in cols])
+    out = ranged.join(offsets, keys + ["_r"], "inner")
+    base = [c for c in df.columns]
+    return out.select(*base, *[(F.col(f"_in_{c}") + F.col(f"_o_{c}")).alias(f"cum_{c}") for c in cols])

@@ -17,7 +17,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _ACCURACY = 10000
-_MARGIN = 4.0 / _ACCURACY
+# The sketch's rank error is at most n / _ACCURACY; the target position
+# q * (n - 1) sits up to two ranks from the sketch's q * n. Groups smaller than
+# _ACCURACY skip the bracket (they hold fewer values than one bracket would).
+_MARGIN = 8.0 / _ACCURACY
 
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
@@ -45,8 +48,9 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
         F.percentile_approx("_v", [min(x, 1.0) for x in highs], _ACCURACY).alias("_hi"),
     )
     # A bracket reaching past either end of the distribution is left open there.
-    lo_b = [F.when(F.lit(lows[i] > 0), F.col("_lo")[i]) for i in range(len(qs))]
-    hi_b = [F.when(F.lit(highs[i] < 1), F.col("_hi")[i]) for i in range(len(qs))]
+    big = F.col("_n") >= _ACCURACY
+    lo_b = [F.when(F.lit(lows[i] > 0) & big, F.col("_lo")[i]) for i in range(len(qs))]
+    hi_b = [F.when(F.lit(highs[i] < 1) & big, F.col("_hi")[i]) for i in range(len(qs))]
     joined = vals.join(stats, keys, "inner")
 
     below = joined.groupBy(*keys).agg(
