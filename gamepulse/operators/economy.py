@@ -145,8 +145,10 @@ def retention_matrix(cohorts: DataFrame, horizon: int = 30) -> DataFrame:
     If none qualifies every cohort is kept. One row per cohort, so the cut-off is a
     one-row aggregate joined back.
     """
-    cutoff = F.date_sub(cohorts.select(F.max("cohort_date")).scalar(), horizon)
-    earliest = cohorts.select(F.min("cohort_date")).scalar()
+    packed = cohorts.select(F.struct(F.max("cohort_date").alias("mx"),
+                                     F.min("cohort_date").alias("mn")).alias("s")).scalar()
+    cutoff = F.date_sub(packed["mx"], horizon)
+    earliest = packed["mn"]
     keep = (F.col("cohort_date") <= cutoff) | (earliest > cutoff)
     return cohorts.where(keep).select("cohort_date", F.col("d1_retention_rate").alias("d1"),
                                 F.col("d7_retention_rate").alias("d7"),
@@ -204,8 +206,9 @@ def kpi_summary(arpu: DataFrame, cohorts: DataFrame) -> DataFrame:
     c = cohorts.agg(F.avg("d1_retention_rate").alias("avg_d1_retention"),
                     F.avg("d7_retention_rate").alias("avg_d7_retention"),
                     F.avg("d30_retention_rate").alias("avg_d30_retention"))
-    wide = a.select("*", *[c.select(m).scalar().alias(m)
-                           for m in ["avg_d1_retention", "avg_d7_retention", "avg_d30_retention"]])
+    rets = ["avg_d1_retention", "avg_d7_retention", "avg_d30_retention"]
+    packed = c.select(F.struct(*rets).alias("s")).scalar()
+    wide = a.select("*", *[packed[m].alias(m) for m in rets])
     return wide.select(F.explode(F.array(*[
         F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"))
         for m in KPI_METRICS])).alias("_m")).select("_m.metric", "_m.value")
@@ -402,10 +405,11 @@ def kde(values: DataFrame, column: str, grid: int = 200) -> DataFrame:
     v = values.select(F.col(column).cast("double").alias("_v")).where(F.col("_v").isNotNull())
     stats = v.agg(F.count("_v").alias("n"), F.stddev_samp("_v").alias("sd"),
                   F.min("_v").alias("mn"), F.max("_v").alias("mx"))
-    n = stats.select(F.col("n").cast("double")).scalar()
-    h = stats.select(F.col("sd") * F.pow(F.col("n").cast("double"), F.lit(-0.2))).scalar()
-    mn = stats.select("mn").scalar()
-    mx = stats.select("mx").scalar()
+    packed = stats.select(F.struct(
+        F.col("n").cast("double").alias("n"),
+        (F.col("sd") * F.pow(F.col("n").cast("double"), F.lit(-0.2))).alias("h"),
+        "mn", "mx").alias("s")).scalar()
+    n, h, mn, mx = packed["n"], packed["h"], packed["mn"], packed["mx"]
     distinct = v.groupBy("_v").agg(F.count(F.lit(1)).alias("_c"))
     k = F.col("k")
     x = mn + (mx - mn) * (k - 1).cast("double") / F.lit(float(grid - 1))

@@ -78,16 +78,20 @@ def classification_report(confusion: DataFrame, keys: Sequence[str] = ()) -> Dat
 
 
 def positive_class_metrics(confusion: DataFrame, keys: Sequence[str] = (),
-                           digits: int = 4) -> DataFrame:
-    """Cheater-class precision, recall and F1, 0 on a zero divisor, rounded halves to even."""
+                           digits: int | None = 4) -> DataFrame:
+    """Cheater-class precision, recall and F1, 0 on a zero divisor, rounded halves to even.
+
+    ``digits=None`` leaves them unrounded.
+    """
     keys = list(keys)
     w = _wide_counts(confusion, keys)
     tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
     p = _safe(tp, tp + fp)
     r = _safe(tp, tp + fn)
     f = _safe(2 * p * r, p + r)
-    return w.select(*keys, F.bround(p, digits).alias("precision"), F.bround(r, digits).alias("recall"),
-                    F.bround(f, digits).alias("f1"))
+    if digits is not None:
+        p, r, f = F.bround(p, digits), F.bround(r, digits), F.bround(f, digits)
+    return w.select(*keys, p.alias("precision"), r.alias("recall"), f.alias("f1"))
 
 
 def score_points(scored: DataFrame, keys: Sequence[str] = (), score: str = "score",

@@ -102,6 +102,17 @@ def population_stats(features: DataFrame) -> DataFrame:
         F.avg("avg_reaction_time_ms").alias("m_r"), F.stddev_pop("avg_reaction_time_ms").alias("s_r"))
 
 
+def stat_columns(stats: DataFrame) -> dict[str, Column]:
+    """The one-row statistics as a single scalar subquery, one field per statistic.
+
+    A single subquery runs once; its per-player aggregation is the same
+    exchange as the main plan's, so Spark reuses it instead of recomputing.
+    """
+    names = ["m_a", "s_a", "m_h", "s_h", "m_r", "s_r"]
+    packed = stats.select(F.struct(*names).alias("s")).scalar()
+    return {n: packed[n] for n in names}
+
+
 def _z(value: Column, mean: Column, sd: Column) -> Column:
     return F.when(sd != 0, (value - mean) / sd)
 
@@ -114,7 +125,7 @@ def engineer(features: DataFrame, stats: DataFrame | None = None) -> DataFrame:
     Reaction time is negated, since faster reactions are more suspicious.
     """
     st = stats if stats is not None else population_stats(features)
-    s = {c: st.select(c).scalar() for c in ["m_a", "s_a", "m_h", "s_h", "m_r", "s_r"]}
+    s = stat_columns(st)
     acc = _z(F.col("avg_accuracy"), s["m_a"], s["s_a"])
     hs = _z(F.col("avg_headshot_rate"), s["m_h"], s["s_h"])
     rt = -_z(F.col("avg_reaction_time_ms"), s["m_r"], s["s_r"])
@@ -213,7 +224,7 @@ def suspicion_trend(rolling: DataFrame, stats: DataFrame) -> DataFrame:
     last = (ranked.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
             .select("player_id", "week_start", "_p.mean_accuracy", "_p.mean_headshot_rate",
                     "_p.mean_reaction_time_ms"))
-    s = {c: stats.select(c).scalar() for c in ["m_a", "s_a", "m_h", "s_h", "m_r", "s_r"]}
+    s = stat_columns(stats)
     score = (_z(F.col("mean_accuracy"), s["m_a"], s["s_a"])
              + _z(F.col("mean_headshot_rate"), s["m_h"], s["s_h"])
              - _z(F.col("mean_reaction_time_ms"), s["m_r"], s["s_r"]))

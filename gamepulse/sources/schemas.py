@@ -95,3 +95,15 @@ FOREIGN_KEYS: list[tuple[str, str, str, str]] = [
 ]
 
 MATCH_COLUMNS: list[str] = [f.name for f in MATCH_EVENTS.fields]
+
+
+#: Engineered per-player features as stored and exported.
+ENGINEERED_FEATURES = T.StructType(
+    [T.StructField("player_id", T.StringType()), T.StructField("matches_played", T.LongType())]
+    + [T.StructField(c, T.DoubleType()) for c in [
+        "avg_kills", "avg_deaths", "kd_ratio", "avg_accuracy", "stddev_accuracy", "avg_headshot_rate",
+        "avg_reaction_time_ms", "stddev_reaction_time_ms", "avg_damage_dealt"]]
+    + [T.StructField("cheater_flag", T.IntegerType())]
+    + [T.StructField(c, T.DoubleType()) for c in [
+        "accuracy_z_score", "headshot_z_score", "reaction_z_score", "suspicion_score"]]
+    + [T.StructField("consistency_flag", T.IntegerType())])
