@@ -267,13 +267,17 @@ def iap_revenue_values(events: DataFrame) -> DataFrame:
     return purchases(events.where(F.col("revenue_usd") > 0)).select("revenue_usd")
 
 
-def iap_revenue_summary(events: DataFrame) -> DataFrame:
+def iap_revenue_summary(events: DataFrame, materialize: bool = False) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles, max of positive purchase amounts.
 
     Mean and quartiles are computed exactly in decimal and rounded halves-to-even to
-    2 decimals; the deviation is a double rounded the same way.
+    2 decimals; the deviation is a double rounded the same way. ``materialize``
+    checkpoints the (small) purchase amounts once, since the exact quartiles take
+    several passes over them.
     """
     vals = iap_revenue_values(events).withColumn("_k", F.lit(1))
+    if materialize:
+        vals = vals.checkpoint(eager=True)
     basic = vals.groupBy("_k").agg(
         F.count("revenue_usd").alias("count"),
         F.sum("revenue_usd").alias("_sum"),

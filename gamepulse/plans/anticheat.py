@@ -5,7 +5,7 @@ Reference SQL for each job is in :mod:`gamepulse.plans.anticheat_sql`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gamepulse.operators import evaluation as V
@@ -43,6 +43,21 @@ def engineered_features(spark: SparkSession, root: str) -> DataFrame:
     return FT.engineer(FT.player_features_last_n(matches(spark, root), 10))
 
 
+def _last10(spark: SparkSession, root: str) -> DataFrame:
+    """Latest-ten features materialised once in the shared checkpoint folder.
+
+    Reports below make several passes over the per-player table (statistics,
+    brackets, running sums); reading a checkpoint avoids re-aggregating the
+    match feed for each pass and cuts the lineage.
+    """
+    return player_features_last10(spark, root).checkpoint(eager=True)
+
+
+def _engineered(spark: SparkSession, root: str) -> DataFrame:
+    """Engineered features materialised once in the shared checkpoint folder."""
+    return FT.engineer(_last10(spark, root)).checkpoint(eager=True)
+
+
 def build_player_features(match_rows: DataFrame, warehouse: Warehouse,
                           csv_path: str | None = None) -> DataFrame:
     """Write the latest-ten feature table, the engineered table and its CSV export.
@@ -67,17 +82,17 @@ def player_feature_build(spark: SparkSession, root: str) -> DataFrame:
 
 def top_by_accuracy(spark: SparkSession, root: str) -> DataFrame:
     """Ten players with the highest recent average accuracy."""
-    return FT.top_by_accuracy(player_features_last10(spark, root), 10)
+    return FT.top_by_accuracy(_last10(spark, root), 10)
 
 
 def top_by_suspicion(spark: SparkSession, root: str) -> DataFrame:
     """Twenty players with the highest suspicion score, for manual review."""
-    return FT.top_by_suspicion(engineered_features(spark, root), 20)
+    return FT.top_by_suspicion(_engineered(spark, root), 20)
 
 
 def rule_flags(spark: SparkSession, root: str) -> DataFrame:
     """Players caught by the three-threshold rule on their latest ten matches."""
-    return FT.rule_flags(player_features_last10(spark, root))
+    return FT.rule_flags(_last10(spark, root))
 
 
 def rolling_rule_flags(spark: SparkSession, root: str) -> DataFrame:
@@ -87,7 +102,7 @@ def rolling_rule_flags(spark: SparkSession, root: str) -> DataFrame:
 
 def legit_bounds(spark: SparkSession, root: str) -> DataFrame:
     """95th-percentile accuracy and headshot rate and 5th-percentile reaction time of legit players."""
-    legit = player_features_last10(spark, root).where(F.col("cheater_flag") == 0)
+    legit = _last10(spark, root).where(F.col("cheater_flag") == 0)
     return P.quantile_bounds(legit, [("avg_accuracy", 0.95), ("avg_headshot_rate", 0.95),
                                      ("avg_reaction_time_ms", 0.05)])
 
@@ -101,9 +116,8 @@ def suspicion_trend(spark: SparkSession, root: str) -> DataFrame:
 
 def score_drift(spark: SparkSession, root: str) -> DataFrame:
     """Weekly 95th percentile of suspicion scores and its week-over-week change."""
-    trend = suspicion_trend(spark, root).where(F.col("suspicion_score").isNotNull())
+    trend = suspicion_trend(spark, root).where(F.col("suspicion_score").isNotNull()).checkpoint(eager=True)
     q = P.grouped_quantile(trend, ["week_start"], "suspicion_score", 0.95)
-    from pyspark.sql import Window
     w = Window.orderBy("week_start")
     return q.select("week_start", F.col("n").cast("long").alias("players"),
                     F.col("value_q").alias("p95"),
@@ -118,39 +132,39 @@ def training_window_features(spark: SparkSession, root: str, as_of=None) -> Data
 
 def class_balance(spark: SparkSession, root: str) -> DataFrame:
     """Count and share of legitimate and cheating players."""
-    return P.class_balance(player_features_last10(spark, root))
+    return P.class_balance(_last10(spark, root))
 
 
 def feature_describe(spark: SparkSession, root: str) -> DataFrame:
     """Count, mean, deviation, extremes and quartiles of every latest-ten feature."""
-    return P.describe(player_features_last10(spark, root), FEATURE_COLS)
+    return P.describe(_last10(spark, root), FEATURE_COLS)
 
 
 def feature_box_stats(spark: SparkSession, root: str) -> DataFrame:
     """Box-plot statistics per class for accuracy, headshot rate, reaction time and K/D."""
-    return P.box_stats(player_features_last10(spark, root),
+    return P.box_stats(_last10(spark, root),
                        ["avg_accuracy", "avg_headshot_rate", "avg_reaction_time_ms", "kd_ratio"])
 
 
 def feature_correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Pearson correlation between every pair of eleven feature columns."""
-    return P.correlation_matrix(player_features_last10(spark, root), FEATURE_COLS)
+    return P.correlation_matrix(_last10(spark, root), FEATURE_COLS)
 
 
 def consistency_label_crosstab(spark: SparkSession, root: str) -> DataFrame:
     """Players by consistency flag and cheater label."""
-    return P.consistency_crosstab(engineered_features(spark, root))
+    return P.consistency_crosstab(_engineered(spark, root))
 
 
 def feature_density_by_class(spark: SparkSession, root: str) -> DataFrame:
     """Per-class 40-bin density histograms of key features and the suspicion score."""
-    return P.density_by_class(engineered_features(spark, root),
+    return P.density_by_class(_engineered(spark, root),
                               ["avg_accuracy", "avg_headshot_rate", "avg_reaction_time_ms",
                                "kd_ratio", "suspicion_score"])
 
 
 def _rule_predictions(spark: SparkSession, root: str) -> DataFrame:
-    f = player_features_last10(spark, root).where(F.col("cheater_flag").isNotNull())
+    f = _last10(spark, root).where(F.col("cheater_flag").isNotNull())
     hit = FT.rule_hit(F.col("avg_accuracy"), F.col("avg_headshot_rate"), F.col("avg_reaction_time_ms"))
     return f.select(F.col("cheater_flag").alias("actual"), hit.cast("int").alias("predicted"))
 
@@ -172,13 +186,14 @@ def rule_positive_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def suspicion_scored(spark: SparkSession, root: str) -> DataFrame:
     """Labelled players with their suspicion score rounded to 9 decimals (ties stay ties)."""
-    e = engineered_features(spark, root)
+    e = _engineered(spark, root)
     return e.where(F.col("cheater_flag").isNotNull() & F.col("suspicion_score").isNotNull()).select(
         "player_id", F.col("cheater_flag").alias("label"), F.round("suspicion_score", 9).alias("score"))
 
 
 def _points(spark: SparkSession, root: str) -> DataFrame:
-    return V.score_points(suspicion_scored(spark, root))
+    """Per-distinct-score counts and running totals, materialised for the curve reports."""
+    return V.score_points(suspicion_scored(spark, root)).checkpoint(eager=True)
 
 
 def suspicion_roc_curve(spark: SparkSession, root: str) -> DataFrame:
@@ -188,10 +203,10 @@ def suspicion_roc_curve(spark: SparkSession, root: str) -> DataFrame:
 
 def suspicion_roc_auc(spark: SparkSession, root: str) -> DataFrame:
     """Area under the ROC curve of the suspicion score."""
-    scored = suspicion_scored(spark, root)
-    auc = V.roc_auc(V.score_points(scored))
-    totals = scored.agg(F.count_if(F.col("label") == 1).alias("positives"),
-                        F.count_if(F.col("label") == 0).alias("negatives"))
+    points = _points(spark, root)
+    auc = V.roc_auc(points)
+    totals = points.agg(F.coalesce(F.sum("pos"), F.lit(0)).cast("long").alias("positives"),
+                        F.coalesce(F.sum("neg"), F.lit(0)).cast("long").alias("negatives"))
     # An empty scored set still reports its zero totals.
     return totals.select(auc.select("auc").scalar().alias("auc"), "positives", "negatives")
 
@@ -203,10 +218,9 @@ def suspicion_pr_curve(spark: SparkSession, root: str) -> DataFrame:
 
 def suspicion_average_precision(spark: SparkSession, root: str) -> DataFrame:
     """Average precision of the suspicion score."""
-    scored = suspicion_scored(spark, root)
-    ap = V.average_precision(V.score_points(scored))
-    one = scored.agg(F.count(F.lit(1)).alias("_n"))
-    return one.select(ap.select("ap").scalar().alias("ap"))
+    points = _points(spark, root)
+    ap = V.average_precision(points)
+    return points.agg(F.count(F.lit(1)).alias("_n")).select(ap.select("ap").scalar().alias("ap"))
 
 
 def suspicion_threshold_sweep(spark: SparkSession, root: str) -> DataFrame:

@@ -252,3 +252,5 @@ def _kpi_sql(null_arppu: bool) -> str:
 
 ECONOMY_KPI_REFRESH_SQL = _kpi_sql(False)
 DAILY_KPI_EXPORT_SQL = _kpi_sql(True)
+
+ECONOMY_EVENTS_DEDUP_SQL = "SELECT DISTINCT ON (event_id) * FROM economy_events"

@@ -182,6 +182,8 @@ def train_cheat_models(spark: SparkSession, root: str, warehouse: Warehouse) ->
     wide = prepared(load_training_features(spark, warehouse, csv_path))
     warehouse.replace_table(wide.where(F.col("in_test")).select("player_id", "label", "features"),
                             "curated", "cheat_test_set")
+    stats = FT.population_stats(warehouse.read_table("curated", "player_features_last10"))
+    stats.write.mode("overwrite").parquet(f"{model_dir(warehouse, 'boosted_trees')}_population_stats")
     out = None
     for name in M.MODEL_NAMES:
         model = fit_model(name, wide)
@@ -251,3 +253,19 @@ def monthly_retraining(spark: SparkSession, root: str) -> DataFrame:
                 .first()["auc"]
         rows.append((as_of, int(counts["players"]), int(counts["cheaters"]), auc))
     return spark.createDataFrame(rows, "as_of date, players long, cheaters long, held_out_auc double")
+
+
+def load_population_stats(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    """Z-score statistics saved with the boosted model at training time."""
+    path = f"{model_dir(warehouse, 'boosted_trees')}_population_stats"
+    if not warehouse.exists(path):
+        raise ModelMissing(f"population statistics not found at {path}; run cheat_model_training first")
+    return spark.read.parquet(path)
+
+
+def streaming_player_rescore(spark: SparkSession, root: str) -> DataFrame:
+    """Keep player cheat probabilities current as match uploads stream in."""
+    from gamepulse.streaming.matches import rescore_players
+    wh = Warehouse(spark)
+    model = load_model(wh, "boosted_trees")
+    return rescore_players(spark, root, model, load_population_stats(spark, wh))

@@ -14,10 +14,12 @@ def data_dir(name: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="gamepulse-test-")
-    extra = {"spark.sql.warehouse.dir": os.path.join(scratch, "warehouse")}
+    extra = {"spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
+             "spark.driver.memory": "6g"}
     s = build_session("local[4]", "gamepulse-tests", shuffle_partitions=4, extra=extra)
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
+    if not s.conf.get("spark.checkpoint.dir", None) and s.sparkContext.getCheckpointDir() is None:
+        # Only where the cluster names no shared checkpoint folder, as on a laptop.
+        s.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield s
     s.stop()
 
