@@ -140,12 +140,20 @@ def rescore_players(spark: SparkSession, root: str, model: PipelineModel, stats:
         overwrite_partitions(initial.checkpoint(eager=True), scores, ["bucket"])
 
     def on_merged(players: DataFrame, batch_id: int) -> None:
-        fresh = score_players_from_matches(read_match_table(spark, table), players, model, stats)
-        fresh = fresh.checkpoint(eager=True)
-        kept = (spark.read.schema(SCORE_SCHEMA).parquet(scores)
-                .join(fresh.select("bucket").distinct(), "bucket", "left_semi")
-                .join(fresh.select("player_id"), "player_id", "left_anti"))
-        merged = kept.select(*[f.name for f in SCORE_SCHEMA.fields]).unionByName(fresh)
+        # Fresh scores are staged per batch id (a replay overwrites its own folder)
+        # and read back, then merged into the score buckets they touch.
+        staged = f"{base}/staging/batch={batch_id}"
+        score_players_from_matches(read_match_table(spark, table), players, model, stats) \
+            .write.mode("overwrite").parquet(staged)
+        fresh = spark.read.schema(SCORE_SCHEMA).parquet(staged)
+        old = (spark.read.schema(SCORE_SCHEMA).parquet(scores)
+               .join(spark.read.schema(SCORE_SCHEMA).parquet(staged).select("bucket").distinct(),
+                     "bucket", "left_semi"))
+        merged = old.alias("o").join(fresh.alias("f"), "player_id", "full_outer").select(
+            "player_id",
+            F.coalesce(F.col("f.probability"), F.col("o.probability")).alias("probability"),
+            F.coalesce(F.col("f.prediction"), F.col("o.prediction")).alias("prediction"),
+            F.coalesce(F.col("f.bucket"), F.col("o.bucket")).alias("bucket"))
         overwrite_partitions(merged.checkpoint(eager=True), scores, ["bucket"])
 
     writer = upload_stream_writer(spark, stream_table(spark, root, "match_uploads"), table, quarantine,
