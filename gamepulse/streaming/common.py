@@ -31,14 +31,22 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB)
 
 
+def identity_key(*identity: str) -> str:
+    return hashlib.sha1("|".join(identity).encode("utf-8")).hexdigest()[:16]
+
+
+def output_for(warehouse_root: str, job: str, source_root: str) -> str:
+    """Output folder of a streaming job over one source folder."""
+    return f"{warehouse_root}/streaming/{job}/{identity_key(source_root)}"
+
+
 def checkpoint_for(spark: SparkSession, job: str, *identity: str) -> str:
     """A stable checkpoint folder per job and (input, output) identity.
 
     The same job over the same input and output resumes; a different output
     location starts its own progress.
     """
-    key = hashlib.sha1("|".join(identity).encode("utf-8")).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/streams/{job}/{key}"
+    return f"{checkpoint_root(spark)}/streams/{job}/{identity_key(*identity)}"
 
 
 def run_available(query_writer, checkpoint: str) -> StreamingQuery:

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from gamepulse.sources.schemas import ECONOMY_EVENTS
 from gamepulse.sources.warehouse import Warehouse
-from gamepulse.streaming.common import (checkpoint_for, overwrite_partitions, read_or_empty,
+from gamepulse.streaming.common import (checkpoint_for, output_for, overwrite_partitions, read_or_empty,
                                         run_available, stream_table, use_rocksdb_state,
                                         write_batch_folder)
 
@@ -33,7 +33,7 @@ def dedup_events(events: DataFrame, target: str):
 def economy_event_stream_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Stream economy events into a clean table, dropping re-sent copies by event_id."""
     use_rocksdb_state(spark)
-    target = f"{Warehouse(spark).root}/streaming/economy_events_clean"
+    target = output_for(Warehouse(spark).root, "economy_events_clean", root)
     run_available(dedup_events(stream_table(spark, root, "economy_events"), target),
                   checkpoint_for(spark, "economy_event_stream_dedup", root, target))
     return read_or_empty(spark, target, ECONOMY_EVENTS).select(*[f.name for f in ECONOMY_EVENTS.fields])
@@ -63,7 +63,7 @@ def live_dau(sessions: DataFrame, target: str):
 def streaming_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
     """Maintain daily active users from the session feed read as a stream."""
     use_rocksdb_state(spark)
-    target = f"{Warehouse(spark).root}/streaming/daily_active_users"
+    target = output_for(Warehouse(spark).root, "daily_active_users", root)
     run_available(live_dau(stream_table(spark, root, "sessions"), target),
                   checkpoint_for(spark, "streaming_daily_active_users", root, target))
     return read_or_empty(spark, target, DAU_SCHEMA).select("activity_date", "dau")
@@ -96,7 +96,7 @@ def live_revenue(events: DataFrame, target: str):
 def streaming_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Maintain daily purchase revenue and payer counts from the event feed read as a stream."""
     use_rocksdb_state(spark)
-    target = f"{Warehouse(spark).root}/streaming/daily_revenue"
+    target = output_for(Warehouse(spark).root, "daily_revenue", root)
     run_available(live_revenue(stream_table(spark, root, "economy_events"), target),
                   checkpoint_for(spark, "streaming_daily_revenue", root, target))
     return read_or_empty(spark, target, REVENUE_SCHEMA).select("revenue_date", "total_revenue", "payers")

@@ -20,7 +20,7 @@ from gamepulse.operators import uploads as U
 from gamepulse.sources.schemas import MATCH_COLUMNS, MATCH_EVENTS
 from gamepulse.sources.tables import read_table
 from gamepulse.sources.warehouse import Warehouse
-from gamepulse.streaming.common import (checkpoint_for, overwrite_partitions, path_exists,
+from gamepulse.streaming.common import (checkpoint_for, output_for, overwrite_partitions, path_exists,
                                         read_or_empty, run_available, stream_table, write_batch_folder)
 
 PRIORITY = T.StructType([T.StructField("src", T.IntegerType()), T.StructField("at", T.TimestampNTZType()),
@@ -54,16 +54,26 @@ def init_match_table(base: DataFrame, table: str) -> None:
 
 
 def merge_batch(spark: SparkSession, accepted: DataFrame, table: str) -> DataFrame:
-    """Merge one batch of accepted upload rows into the touched date partitions.
+    """Merge one batch of accepted upload rows into the date partitions it touches.
 
-    Returns the accepted rows' distinct player ids (for re-scoring). The merged
+    Touched partitions are the batch rows' dates plus the dates where the
+    batch's match_ids are already stored (found with a two-column scan). When a
+    match moves to another date, its old copy stays in the old partition with a
+    lower priority and readers resolve it (see :func:`read_match_table`).
+    Returns the batch's distinct player ids (for re-scoring). The merged
     partitions are checkpointed before they replace the ones they were read from.
     """
     acc = accepted.checkpoint(eager=True)
-    dates = [r[0] for r in acc.select("match_date").distinct().collect()]
     current = spark.read.schema(TABLE_SCHEMA).parquet(table)
-    touched = current.where(F.col("match_date").isin(*[d for d in dates if d is not None])
-                            | (F.col("match_date").isNull() if None in dates else F.lit(False)))
+    stored_dates = (current.select("match_id", "match_date")
+                    .join(acc.select("match_id").distinct(), "match_id", "left_semi")
+                    .select("match_date"))
+    dates = {r[0] for r in acc.select("match_date").union(stored_dates).distinct().collect()}
+    known = [d for d in dates if d is not None]
+    keep = F.col("match_date").isin(*known) if known else F.lit(False)
+    if None in dates:
+        keep = keep | F.col("match_date").isNull()
+    touched = current.where(keep)
     merged = _pick(touched.select(*MATCH_COLUMNS, "_prio").unionByName(_with_priority(acc, True)))
     merged = merged.select(*[f.name for f in TABLE_SCHEMA.fields]).checkpoint(eager=True)
     overwrite_partitions(merged, table, ["match_date"])
@@ -84,13 +94,20 @@ def upload_stream_writer(spark: SparkSession, uploads: DataFrame, table: str, qu
     return uploads.writeStream.outputMode("append").foreachBatch(sink)
 
 
-def read_match_table(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.schema(TABLE_SCHEMA).parquet(table).select(*MATCH_COLUMNS)
+def read_match_table(spark: SparkSession, table: str, players: DataFrame | None = None) -> DataFrame:
+    """Current matches: per match_id the stored copy with the highest priority.
+
+    ``players`` restricts the read to those players before the per-match resolution.
+    """
+    rows = spark.read.schema(TABLE_SCHEMA).parquet(table)
+    if players is not None:
+        rows = rows.join(players, "player_id", "left_semi")
+    return _pick(rows.select(*MATCH_COLUMNS, "_prio")).select(*MATCH_COLUMNS)
 
 
 def match_upload_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Ingest match upload lines as a stream into the match table, surviving restarts."""
-    base = f"{Warehouse(spark).root}/streaming/match_ingest"
+    base = output_for(Warehouse(spark).root, "match_ingest", root)
     table, quarantine = f"{base}/match_events", f"{base}/quarantine"
     if not path_exists(spark, table):
         init_match_table(read_table(spark, root, "match_events"), table)
@@ -131,7 +148,7 @@ def score_players_from_matches(match_rows: DataFrame, players: DataFrame | None,
 
 def rescore_players(spark: SparkSession, root: str, model: PipelineModel, stats: DataFrame) -> DataFrame:
     """Stream uploads into a match table and keep every player's boosted-model score current."""
-    base = f"{Warehouse(spark).root}/streaming/player_rescore"
+    base = output_for(Warehouse(spark).root, "player_rescore", root)
     table, quarantine, scores = f"{base}/match_events", f"{base}/quarantine", f"{base}/scores"
     stats = stats.checkpoint(eager=True)
     if not path_exists(spark, table):
@@ -143,7 +160,7 @@ def rescore_players(spark: SparkSession, root: str, model: PipelineModel, stats:
         # Fresh scores are staged per batch id (a replay overwrites its own folder)
         # and read back, then merged into the score buckets they touch.
         staged = f"{base}/staging/batch={batch_id}"
-        score_players_from_matches(read_match_table(spark, table), players, model, stats) \
+        score_players_from_matches(read_match_table(spark, table, players), None, model, stats) \
             .write.mode("overwrite").parquet(staged)
         fresh = spark.read.schema(SCORE_SCHEMA).parquet(staged)
         old = (spark.read.schema(SCORE_SCHEMA).parquet(scores)
