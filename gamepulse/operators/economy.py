@@ -28,9 +28,20 @@ def _zero_money():
     return F.lit(0).cast(MONEY)
 
 
-def purchases(events: DataFrame) -> DataFrame:
+def unique_rows(df: DataFrame, key: str, cols: list[str]) -> DataFrame:
+    """One row per ``key`` carrying ``cols``.
+
+    Re-sent rows of a key are exact copies, so a hash ``distinct`` over the key
+    and the needed columns equals keeping one copy per key; unlike keeping the
+    first row per key it needs no aggregation buffers (no sort-based fallback
+    for string columns) and still collapses copies map-side.
+    """
+    return df.select(key, *[c for c in cols if c != key]).distinct()
+
+
+def purchases(events: DataFrame, cols: list[str]) -> DataFrame:
     """In-app purchases (event type exactly ``iap_purchase``), one row per event_id."""
-    return events.where(F.col("event_type") == IAP).dropDuplicates(["event_id"])
+    return unique_rows(events.where(F.col("event_type") == IAP), "event_id", cols)
 
 
 def daily_active_users(sessions: DataFrame) -> DataFrame:
@@ -54,7 +65,7 @@ def approx_daily_active_users(sessions: DataFrame, lg_k: int = 14) -> DataFrame:
 
 def daily_revenue(events: DataFrame) -> DataFrame:
     """Revenue and distinct payers per purchase date; days without purchases are absent."""
-    p = purchases(events.where(F.col("event_ts").isNotNull()))
+    p = purchases(events.where(F.col("event_ts").isNotNull()), ["user_id", "event_ts", "revenue_usd"])
     return (p.groupBy(F.to_date("event_ts").alias("revenue_date"))
             .agg(F.coalesce(F.sum("revenue_usd"), _zero_money()).cast(MONEY).alias("total_revenue"),
                  F.countDistinct("user_id").alias("payers")))
@@ -223,7 +234,7 @@ def daily_installs(users: DataFrame) -> DataFrame:
 
 def session_durations(sessions: DataFrame) -> DataFrame:
     """One row per session_id with fractional minutes and the start date."""
-    s = sessions.dropDuplicates(["session_id"])
+    s = unique_rows(sessions, "session_id", ["user_id", "session_start_ts", "session_end_ts"])
     micros = F.timestamp_diff("MICROSECOND", F.col("session_start_ts"), F.col("session_end_ts"))
     return s.select("session_id", "user_id", "session_start_ts", "session_end_ts",
                     (micros.cast("double") / F.lit(60000000.0)).alias("duration_min"),
@@ -252,7 +263,7 @@ def item_type_mix(events: DataFrame, items: DataFrame) -> DataFrame:
     The catalogue is tiny and fixed-size, so it joins by broadcast; events are
     counted per item first so the join sees one row per item.
     """
-    ev = events.where(F.col("item_id").isNotNull()).dropDuplicates(["event_id"])
+    ev = unique_rows(events.where(F.col("item_id").isNotNull()), "event_id", ["item_id"])
     per_item = ev.groupBy("item_id").agg(F.count(F.lit(1)).alias("_n"))
     cat = items.where(F.col("item_type").isNotNull()).select("item_id", "item_type")
     typed = per_item.join(F.broadcast(cat), "item_id", "inner")
@@ -264,7 +275,7 @@ def item_type_mix(events: DataFrame, items: DataFrame) -> DataFrame:
 
 def iap_revenue_values(events: DataFrame) -> DataFrame:
     """Positive purchase amounts, one per event_id."""
-    return purchases(events.where(F.col("revenue_usd") > 0)).select("revenue_usd")
+    return purchases(events.where(F.col("revenue_usd") > 0), ["revenue_usd"]).select("revenue_usd")
 
 
 def iap_revenue_summary(events: DataFrame, materialize: bool = False) -> DataFrame:
@@ -327,7 +338,8 @@ def revenue_by_segment(users: DataFrame, events: DataFrame,
     users with the dimension unpivoted.
     """
     dims = dimensions or SEGMENT_DIMENSIONS
-    spend = (purchases(events).where(F.col("user_id").isNotNull()).groupBy("user_id")
+    spend = (purchases(events.where(F.col("user_id").isNotNull()), ["user_id", "revenue_usd"])
+             .groupBy("user_id")
              .agg(F.coalesce(F.sum("revenue_usd"), F.lit(0).cast(MONEY)).alias("_rev")))
     u = users.select("user_id", *dims).join(spend, "user_id", "left")
     long = u.select(
@@ -344,8 +356,8 @@ def revenue_by_segment(users: DataFrame, events: DataFrame,
 
 def item_performance(items: DataFrame, events: DataFrame) -> DataFrame:
     """Uses, users, soft currency spent and revenue per catalogue item (zeros when unused)."""
-    ev = (events.where(F.col("event_type").isin(SPEND, IAP) & F.col("item_id").isNotNull())
-          .dropDuplicates(["event_id"]))
+    ev = unique_rows(events.where(F.col("event_type").isin(SPEND, IAP) & F.col("item_id").isNotNull()),
+                     "event_id", ["event_type", "item_id", "user_id", "soft_delta", "revenue_usd"])
     per = ev.groupBy("item_id").agg(
         F.count(F.lit(1)).alias("uses"),
         F.countDistinct("user_id").alias("users"),
@@ -367,9 +379,8 @@ def offer_targets(events: DataFrame) -> DataFrame:
     One grouped pass per user: the never-purchased test is a per-user flag in the
     same aggregation instead of a second scan and anti join.
     """
-    ev = (events.where(F.col("user_id").isNotNull()
-                       & F.col("event_type").isin(SPEND, EARN, IAP))
-          .dropDuplicates(["event_id"]))
+    ev = unique_rows(events.where(F.col("user_id").isNotNull() & F.col("event_type").isin(SPEND, EARN, IAP)),
+                     "event_id", ["user_id", "event_type", "soft_delta", "event_ts"])
     t = F.col("event_type")
     per = ev.groupBy("user_id").agg(
         F.count_if(t == SPEND).alias("spend_events"),

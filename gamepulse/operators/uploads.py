@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gamepulse.operators.features import unique_matches
 from gamepulse.sources.schemas import MATCH_COLUMNS, MATCH_EVENTS
 
 INT_COLS = ["kills", "deaths", "assists", "shots_fired", "damage_dealt", "play_duration_seconds"]
@@ -87,20 +88,16 @@ def upsert_matches(base: DataFrame, accepted: DataFrame) -> DataFrame:
     """One row per match_id: the newest accepted upload row if any, else the stored row.
 
     ``accepted`` comes from :func:`accepted_rows` with ``with_upload_time=True``.
-
-    Priority is (from upload, uploaded_at, upload_id, line_no); ``max_by`` keeps
-    the winning row in a single aggregation on match_id with map-side partial
-    aggregation, so copies of a hot match collapse before the shuffle. Merging
-    the same uploads again yields the same table.
+    An upload always beats the stored row, so the priority pick (latest
+    uploaded_at, then upload_id, then line_no) runs over upload rows only; stored
+    matches without an upload pass through an anti join on match_id. Merging the
+    same uploads again yields the same table.
     """
     cols = MATCH_COLUMNS
-    stored = base.select(*cols, F.struct(F.lit(0).alias("src"), F.lit(None).cast("timestamp_ntz").alias("at"),
-                                         F.lit(None).cast("long").alias("up"), F.lit(None).cast("int").alias("ln"))
-                         .alias("_prio"))
-    new = accepted.select(*cols, F.struct(F.lit(1).alias("src"), F.col("uploaded_at").alias("at"),
-                                          F.col("upload_id").alias("up"), F.col("line_no").alias("ln"))
-                          .alias("_prio"))
-    both = stored.unionByName(new)
-    picked = both.groupBy("match_id").agg(
-        F.max_by(F.struct(*[c for c in cols if c != "match_id"]), F.col("_prio")).alias("_row"))
-    return picked.select("match_id", *[F.col(f"_row.{c}").alias(c) for c in cols if c != "match_id"])
+    others = [c for c in cols if c != "match_id"]
+    prio = F.struct(F.col("uploaded_at"), F.col("upload_id"), F.col("line_no"))
+    winners = (accepted.groupBy("match_id").agg(F.max_by(F.struct(*others), prio).alias("_row"))
+               .select("match_id", *[F.col(f"_row.{c}").alias(c) for c in others]))
+    stored = unique_matches(base).select(*cols)
+    untouched = stored.join(winners.select("match_id"), "match_id", "left_anti")
+    return untouched.unionByName(winners)

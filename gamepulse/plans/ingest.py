@@ -31,7 +31,8 @@ def load_economy_raw(spark: SparkSession, root: str, warehouse: Warehouse) -> Da
     for t in ECONOMY_TABLES:
         key = PRIMARY_KEYS[t]
         src = read_table(spark, root, t)
-        warehouse.replace_table(src.where(F.col(key).isNotNull()).dropDuplicates([key]), "raw", t)
+        # Rows repeating a key are exact copies, so a hash distinct keeps one per key.
+        warehouse.replace_table(src.where(F.col(key).isNotNull()).distinct(), "raw", t)
     written = {t: warehouse.read_table("raw", t, SCHEMAS[t]) for t in ECONOMY_TABLES}
     orphans: dict[str, DataFrame] = {}
     for child, col, parent, pcol in FOREIGN_KEYS:
