@@ -182,14 +182,50 @@ def rule_flags(features: DataFrame) -> DataFrame:
                                       "avg_reaction_time_ms", "matches_played", "cheater_flag")
 
 
+def _chunked_trailing_window(rows: DataFrame, n: int, part: str, order_date: str, order_id: str) -> DataFrame:
+    """Attach each row's trailing-``n`` frame partition without one task per ``part`` key.
+
+    Rows are ordered per ``part`` by ``order_date`` ascending, then ``order_id``
+    descending. A key's history is cut into chunks (one per date and two-character
+    id prefix, which respects that order); each chunk gets a halo of the ``n - 1``
+    rows that precede it, taken from the tails of the previous ``n - 1`` non-empty
+    chunks. Returns the rows plus halo rows (``_halo`` true) keyed by
+    ``(part, _cd, _cp)``, ready for a window partitioned by those columns.
+    """
+    k = n - 1
+    keyed = rows.withColumn("_cd", F.col(order_date)).withColumn("_cp", F.substring(order_id, 1, 2))
+    chunk_cols = [part, "_cd", "_cp"]
+    # The last k rows of every chunk (rank filter -> partial limit before the exchange).
+    w_tail = Window.partitionBy(*chunk_cols).orderBy(F.col(order_date).desc(), F.col(order_id).asc())
+    tails = keyed.withColumn("_t", F.row_number().over(w_tail)).where(F.col("_t") <= k).drop("_t")
+    # For every non-empty chunk, the previous k non-empty chunks of the same key.
+    chunks = keyed.groupBy(*chunk_cols).agg(F.count(F.lit(1)).alias("_n"))
+    w_prev = (Window.partitionBy(part).orderBy(F.col("_cd").asc(), F.col("_cp").desc())
+              .rowsBetween(-k, -1))
+    prev = chunks.select(*chunk_cols, F.collect_list(F.struct(F.col("_cd").alias("pd"), F.col("_cp").alias("pp")))
+                         .over(w_prev).alias("_prev"))
+    links = prev.select(*chunk_cols, F.explode("_prev").alias("_pv")).select(
+        *chunk_cols, F.col("_pv.pd").alias("_pd"), F.col("_pv.pp").alias("_pp"))
+    halo = links.join(tails.withColumnRenamed("_cd", "_pd").withColumnRenamed("_cp", "_pp"),
+                      [part, "_pd", "_pp"]).drop("_pd", "_pp")
+    w_halo = Window.partitionBy(*chunk_cols).orderBy(F.col(order_date).desc(), F.col(order_id).asc())
+    halo = halo.withColumn("_h", F.row_number().over(w_halo)).where(F.col("_h") <= k).drop("_h")
+    return keyed.withColumn("_halo", F.lit(False)).unionByName(halo.withColumn("_halo", F.lit(True)))
+
+
 def rolling_rule_flags(matches: DataFrame, n: int = 10) -> DataFrame:
     """The three-threshold rule after every match, over the trailing N matches.
 
-    The frame is N rows per player; the window runs inside each player's
-    partition, and every mean rounds the exact windowed sum.
+    Each player's matches run in date order (ties by match_id descending); the
+    window holds the match and up to N - 1 earlier ones. The window is split
+    into date/id-prefix chunks with a halo of preceding rows, so a player with
+    a huge history is spread over many tasks; every mean rounds the exact
+    windowed sum half away from zero.
     """
-    m = unique_matches(matches.where(F.col("match_date").isNotNull()))
-    w = (Window.partitionBy("player_id").orderBy(F.col("match_date").asc(), F.col("match_id").desc())
+    m = unique_matches(matches.where(F.col("match_date").isNotNull())).select(
+        "match_id", "player_id", "match_date", "accuracy", "headshot_rate", "avg_reaction_time_ms")
+    framed = _chunked_trailing_window(m, n, "player_id", "match_date", "match_id")
+    w = (Window.partitionBy("player_id", "_cd", "_cp").orderBy(F.col("match_date").asc(), F.col("match_id").desc())
          .rowsBetween(-(n - 1), 0))
 
     def wmean(col: str, scale: int, digits: int) -> Column:
@@ -197,11 +233,12 @@ def rolling_rule_flags(matches: DataFrame, n: int = 10) -> DataFrame:
         c = F.count(F.col(col)).over(w) * F.lit(10 ** scale)
         return round_ratio_half_up(s, c, digits)
 
-    out = m.select("match_id", "player_id", "match_date",
-                   F.count(F.lit(1)).over(w).cast("int").alias("window_matches"),
-                   wmean("accuracy", 4, 4).alias("mean_accuracy"),
-                   wmean("headshot_rate", 4, 4).alias("mean_headshot_rate"),
-                   wmean("avg_reaction_time_ms", 1, 2).alias("mean_reaction_time_ms"))
+    out = framed.select("match_id", "player_id", "match_date", "_halo",
+                        F.count(F.lit(1)).over(w).cast("int").alias("window_matches"),
+                        wmean("accuracy", 4, 4).alias("mean_accuracy"),
+                        wmean("headshot_rate", 4, 4).alias("mean_headshot_rate"),
+                        wmean("avg_reaction_time_ms", 1, 2).alias("mean_reaction_time_ms"))
+    out = out.where(~F.col("_halo")).drop("_halo")
     return out.withColumn("flagged", rule_hit(F.col("mean_accuracy"), F.col("mean_headshot_rate"),
                                               F.col("mean_reaction_time_ms")))
 
@@ -209,19 +246,15 @@ def rolling_rule_flags(matches: DataFrame, n: int = 10) -> DataFrame:
 def suspicion_trend(rolling: DataFrame, stats: DataFrame) -> DataFrame:
     """Weekly suspicion score from the week's last rolling-window means.
 
-    The week's last match is picked inside the player's partition (the rolling
-    window already clustered rows by player, so no new exchange); the
-    population statistics enter as scalar subqueries.
+    The population statistics enter as one scalar subquery.
     """
     week = F.date_trunc("week", F.col("match_date")).cast("date")
     # Rolling order is date ascending, then match_id descending: the week's last match
-    # is the latest date with the smallest match_id on that date.
-    pick = F.struct(F.col("mean_accuracy"), F.col("mean_headshot_rate"),
-                    F.col("mean_reaction_time_ms"))
-    ranked = rolling.select("player_id", week.alias("week_start"), "match_date", "match_id", pick.alias("_p"))
-    w = Window.partitionBy("player_id", "week_start").orderBy(F.col("match_date").desc(),
-                                                              F.col("match_id").asc())
-    last = (ranked.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+    # is the latest date with the smallest match_id on that date, i.e. the smallest
+    # (-date, match_id). An aggregate pick keeps a hot player-week map-side.
+    pick = F.struct(F.col("mean_accuracy"), F.col("mean_headshot_rate"), F.col("mean_reaction_time_ms"))
+    key = F.struct(-F.datediff(F.col("match_date"), F.lit("1970-01-01").cast("date")), F.col("match_id"))
+    last = (rolling.groupBy("player_id", week.alias("week_start")).agg(F.min_by(pick, key).alias("_p"))
             .select("player_id", "week_start", "_p.mean_accuracy", "_p.mean_headshot_rate",
                     "_p.mean_reaction_time_ms"))
     s = stat_columns(stats)

@@ -177,3 +177,34 @@ def test_round_half_even_summary(spark):
         for i, v in enumerate(["0.99", "4.99", "4.99", "9.99"])], ECONOMY_EVENTS)
     s = E.iap_revenue_summary(ev).first()
     assert s["count"] == 4 and s["mean"] == 5.24 and s["p50"] == 4.99 and math.isclose(s["p25"], 3.99)
+
+
+def test_rolling_rule_on_a_hot_player_matches_brute_force(spark):
+    import random
+
+    import pandas as pd
+    rng = random.Random(5)
+    rows_ = []
+    # One made-up heavy player with many matches per day plus a light one.
+    for i in range(2500):
+        player = "hot" if i < 2400 else "light"
+        day = D(2025, 1, 1) + dt.timedelta(days=rng.randrange(20))
+        acc = Decimal(f"{rng.uniform(0.5, 0.9):.4f}")
+        hs = None if rng.random() < 0.02 else Decimal(f"{rng.uniform(0.4, 0.8):.4f}")
+        rt = Decimal(f"{rng.uniform(50, 150):.1f}")
+        rows_.append(_match(f"{rng.getrandbits(64):016x}", player, day, 1, 1, f"{acc}", f"{hs}" if hs else "0", f"{rt}"))
+        if hs is None:
+            r = list(rows_[-1])
+            r[7] = None
+            rows_[-1] = tuple(r)
+    m = _matches(spark, rows_)
+    got = {r["match_id"]: r for r in FT.rolling_rule_flags(m, 10).collect()}
+    pdf = pd.DataFrame(rows_, columns=[f.name for f in MATCH_EVENTS.fields])
+    pdf = pdf.sort_values(["player_id", "match_date", "match_id"], ascending=[True, True, False])
+    for _, g in pdf.groupby("player_id"):
+        acc = g["accuracy"].tolist()
+        for i, mid in enumerate(g["match_id"]):
+            win = [a for a in acc[max(0, i - 9): i + 1] if a is not None]
+            want = float((sum(win) / len(win)).quantize(Decimal("0.0001"), rounding="ROUND_HALF_UP"))
+            assert got[mid]["window_matches"] == min(i + 1, 10)
+            assert got[mid]["mean_accuracy"] == want
