@@ -269,3 +269,51 @@ def streaming_player_rescore(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark)
     model = load_model(wh, "boosted_trees")
     return rescore_players(spark, root, model, load_population_stats(spark, wh))
+
+
+def saved_held_out_scores(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    """Score the saved held-out players with each saved model (evaluation after training).
+
+    Reads the held-out set and the three models written by
+    :func:`train_cheat_models`; fails clearly when either is missing.
+    """
+    try:
+        test = warehouse.read_table("curated", "cheat_test_set")
+    except TableMissing as exc:
+        raise ModelMissing(f"{exc}; run cheat_model_training first") from exc
+    wide = M.wide_features(test)
+    out = None
+    for name in M.MODEL_NAMES:
+        part = M.score(load_model(warehouse, name), wide, name)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def model_classification_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out per-class precision, recall, F1 and support of each saved model."""
+    s = saved_held_out_scores(spark, Warehouse(spark)).select(
+        "model", F.col("label").alias("actual"), F.col("prediction").alias("predicted"))
+    return V.classification_report(V.confusion_matrix(s, ["model"]), ["model"])
+
+
+def _saved_points(spark: SparkSession) -> DataFrame:
+    s = saved_held_out_scores(spark, Warehouse(spark))
+    return V.score_points(s.select("model", "label", F.col("probability").alias("score")), ["model"])
+
+
+def model_roc_curves(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out ROC curve points of each saved model."""
+    return V.roc_curve(_saved_points(spark), ["model"])
+
+
+def model_pr_curves(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out precision-recall curve of each saved model, with its average precision."""
+    pts = _saved_points(spark).checkpoint(eager=True)
+    ap = V.average_precision(pts, ["model"])
+    return V.pr_curve(pts, ["model"]).join(ap, "model", "left")
+
+
+def model_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """One row per saved model: held-out cheater precision, recall, F1 and ROC AUC at 4 decimals."""
+    q = held_out_quality(saved_held_out_scores(spark, Warehouse(spark)))
+    return q.select("model", *[F.bround(c, 4).alias(c) for c in ["precision", "recall", "f1", "roc_auc"]])
