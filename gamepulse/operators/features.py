@@ -182,24 +182,38 @@ def rule_flags(features: DataFrame) -> DataFrame:
                                       "avg_reaction_time_ms", "matches_played", "cheater_flag")
 
 
-def _chunked_trailing_window(rows: DataFrame, n: int, part: str, order_date: str, order_id: str) -> DataFrame:
-    """Attach each row's trailing-``n`` frame partition without one task per ``part`` key.
+#: Players with more matches than this get their rolling window split into chunks.
+HOT_PLAYER_ROWS = 50_000
+
+
+def _chunked_trailing_window(rows: DataFrame, n: int, part: str, order_date: str, order_id: str,
+                             hot_rows: int = HOT_PLAYER_ROWS) -> DataFrame:
+    """Attach each row's trailing-``n`` frame partition without one task per heavy key.
 
     Rows are ordered per ``part`` by ``order_date`` ascending, then ``order_id``
-    descending. A key's history is cut into chunks (one per date and two-character
-    id prefix, which respects that order); each chunk gets a halo of the ``n - 1``
-    rows that precede it, taken from the tails of the previous ``n - 1`` non-empty
-    chunks. Returns the rows plus halo rows (``_halo`` true) keyed by
-    ``(part, _cd, _cp)``, ready for a window partitioned by those columns.
+    descending. Keys with more than ``hot_rows`` rows (found by a counting
+    aggregate; there are at most total/hot_rows of them, a bounded broadcast)
+    are cut into chunks, one per date and two-character id prefix, which
+    respects that order; every other key stays one chunk. Each chunk of a hot
+    key gets a halo of the ``n - 1`` rows preceding it, taken from the tails of
+    the previous ``n - 1`` non-empty chunks. Returns the rows plus halo rows
+    (``_halo`` true) keyed by ``(part, _cd, _cp)`` for a window partitioned by them.
     """
     k = n - 1
-    keyed = rows.withColumn("_cd", F.col(order_date)).withColumn("_cp", F.substring(order_id, 1, 2))
+    hot = (rows.groupBy(part).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > hot_rows)
+           .select(part, F.lit(True).alias("_hot")))
+    flagged = rows.join(F.broadcast(hot), part, "left")
+    is_hot = F.coalesce(F.col("_hot"), F.lit(False))
+    keyed = (flagged.withColumn("_cd", F.when(is_hot, F.col(order_date)))
+             .withColumn("_cp", F.when(is_hot, F.substring(order_id, 1, 2)).otherwise(F.lit("")))
+             .drop("_hot"))
     chunk_cols = [part, "_cd", "_cp"]
-    # The last k rows of every chunk (rank filter -> partial limit before the exchange).
+    hot_rows_df = keyed.where(F.col("_cd").isNotNull())
+    # The last k rows of every hot chunk (rank filter -> partial limit before the exchange).
     w_tail = Window.partitionBy(*chunk_cols).orderBy(F.col(order_date).desc(), F.col(order_id).asc())
-    tails = keyed.withColumn("_t", F.row_number().over(w_tail)).where(F.col("_t") <= k).drop("_t")
-    # For every non-empty chunk, the previous k non-empty chunks of the same key.
-    chunks = keyed.groupBy(*chunk_cols).agg(F.count(F.lit(1)).alias("_n"))
+    tails = hot_rows_df.withColumn("_t", F.row_number().over(w_tail)).where(F.col("_t") <= k).drop("_t")
+    # For every non-empty hot chunk, the previous k non-empty chunks of the same key.
+    chunks = hot_rows_df.groupBy(*chunk_cols).agg(F.count(F.lit(1)).alias("_n"))
     w_prev = (Window.partitionBy(part).orderBy(F.col("_cd").asc(), F.col("_cp").desc())
               .rowsBetween(-k, -1))
     prev = chunks.select(*chunk_cols, F.collect_list(F.struct(F.col("_cd").alias("pd"), F.col("_cp").alias("pp")))
@@ -213,18 +227,18 @@ def _chunked_trailing_window(rows: DataFrame, n: int, part: str, order_date: str
     return keyed.withColumn("_halo", F.lit(False)).unionByName(halo.withColumn("_halo", F.lit(True)))
 
 
-def rolling_rule_flags(matches: DataFrame, n: int = 10) -> DataFrame:
+def rolling_rule_flags(matches: DataFrame, n: int = 10, hot_rows: int = HOT_PLAYER_ROWS) -> DataFrame:
     """The three-threshold rule after every match, over the trailing N matches.
 
     Each player's matches run in date order (ties by match_id descending); the
-    window holds the match and up to N - 1 earlier ones. The window is split
-    into date/id-prefix chunks with a halo of preceding rows, so a player with
-    a huge history is spread over many tasks; every mean rounds the exact
-    windowed sum half away from zero.
+    window holds the match and up to N - 1 earlier ones. Heavy players' windows
+    are split into date/id-prefix chunks with a halo of preceding rows, so a
+    player with a huge history is spread over many tasks; every mean rounds the
+    exact windowed sum half away from zero.
     """
     m = unique_matches(matches.where(F.col("match_date").isNotNull())).select(
         "match_id", "player_id", "match_date", "accuracy", "headshot_rate", "avg_reaction_time_ms")
-    framed = _chunked_trailing_window(m, n, "player_id", "match_date", "match_id")
+    framed = _chunked_trailing_window(m, n, "player_id", "match_date", "match_id", hot_rows)
     w = (Window.partitionBy("player_id", "_cd", "_cp").orderBy(F.col("match_date").asc(), F.col("match_id").desc())
          .rowsBetween(-(n - 1), 0))
 

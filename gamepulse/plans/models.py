@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from gamepulse.operators import evaluation as V
 from gamepulse.operators import features as FT
 from gamepulse.operators import models as M
+from gamepulse.operators import policy
 from gamepulse.plans.anticheat import build_player_features, engineered_features, matches
 from gamepulse.sources.tables import read_table
 from gamepulse.sources.warehouse import TableMissing, Warehouse, read_csv
@@ -223,13 +224,7 @@ def escalation_tiers(spark: SparkSession, root: str) -> DataFrame:
     """Moderation tier per player from the boosted model's probability and the rule."""
     eng = engineered_features(spark, root)
     scored = score_players(spark, eng, Warehouse(spark), ("boosted_trees",))
-    hits = FT.rule_flags(eng).select("player_id", F.lit(True).alias("_hit"))
-    j = scored.join(hits, "player_id", "left")
-    p = F.col("probability")
-    rule_hit = F.coalesce(F.col("_hit"), F.lit(False))
-    tier = (F.when(p >= 0.90, "ban_candidate").when((p >= 0.60) | rule_hit, "review")
-            .when(p >= 0.30, "monitor").otherwise("none"))
-    return j.select("player_id", "probability", rule_hit.alias("rule_hit"), tier.alias("tier"))
+    return policy.escalation_tiers(scored, FT.rule_flags(eng))
 
 
 def monthly_retraining(spark: SparkSession, root: str) -> DataFrame:

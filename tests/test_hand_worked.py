@@ -198,7 +198,7 @@ def test_rolling_rule_on_a_hot_player_matches_brute_force(spark):
             r[7] = None
             rows_[-1] = tuple(r)
     m = _matches(spark, rows_)
-    got = {r["match_id"]: r for r in FT.rolling_rule_flags(m, 10).collect()}
+    got = {r["match_id"]: r for r in FT.rolling_rule_flags(m, 10, hot_rows=500).collect()}
     pdf = pd.DataFrame(rows_, columns=[f.name for f in MATCH_EVENTS.fields])
     pdf = pdf.sort_values(["player_id", "match_date", "match_id"], ascending=[True, True, False])
     for _, g in pdf.groupby("player_id"):
@@ -208,3 +208,15 @@ def test_rolling_rule_on_a_hot_player_matches_brute_force(spark):
             want = float((sum(win) / len(win)).quantize(Decimal("0.0001"), rounding="ROUND_HALF_UP"))
             assert got[mid]["window_matches"] == min(i + 1, 10)
             assert got[mid]["mean_accuracy"] == want
+
+
+def test_escalation_policies(spark):
+    from gamepulse.operators import policy
+    scored = spark.createDataFrame([("a", 0.95), ("b", 0.7), ("c", 0.35), ("d", 0.1), ("e", 0.1), ("f", 0.9)],
+                                   "player_id string, probability double")
+    hits = spark.createDataFrame([("e",)], "player_id string")
+    three = {r["player_id"]: r["tier"] for r in policy.escalation_tiers(scored, hits).collect()}
+    assert three == {"a": "ban_candidate", "b": "review", "c": "monitor", "d": "none", "e": "review",
+                     "f": "ban_candidate"}
+    two = {r["player_id"]: r["tier"] for r in policy.escalation_tiers(scored, hits, policy.TWO_TIER).collect()}
+    assert two == {"a": "ban_candidate", "b": "review", "c": "review", "d": "none", "e": "review", "f": "review"}
