@@ -170,12 +170,21 @@ FUNNEL_STEPS = ["Installed", "Any session", "Spent soft currency", "Made IAP"]
 
 
 def engagement_funnel(users: DataFrame, sessions: DataFrame, events: DataFrame) -> DataFrame:
-    """Four independent user counts; steps are neither nested nor time-ordered."""
+    """Four independent user counts; steps are neither nested nor time-ordered.
+
+    The two event steps come from one pass over the events: per-user flags
+    (a grouped max, so a heavy user collapses map-side) summed afterwards,
+    instead of two distinct-count scans.
+    """
     installed = users.agg(F.count(F.lit(1)).alias("users"))
     any_session = sessions.agg(F.countDistinct("user_id").alias("users"))
-    spent = events.where(F.col("event_type") == SPEND).agg(F.countDistinct("user_id").alias("users"))
-    bought = events.where(F.col("event_type") == IAP).agg(F.countDistinct("user_id").alias("users"))
-    parts = [installed, any_session, spent, bought]
+    t = F.col("event_type")
+    flags = (events.where(F.col("user_id").isNotNull() & t.isin(SPEND, IAP)).groupBy("user_id")
+             .agg(F.max((t == SPEND).cast("int")).alias("_spent"), F.max((t == IAP).cast("int")).alias("_bought")))
+    steps = flags.agg(F.coalesce(F.sum("_spent"), F.lit(0)).alias("spent"),
+                      F.coalesce(F.sum("_bought"), F.lit(0)).alias("bought"))
+    parts = [installed, any_session, steps.select(F.col("spent").alias("users")),
+             steps.select(F.col("bought").alias("users"))]
     out = None
     for i, (df, name) in enumerate(zip(parts, FUNNEL_STEPS), start=1):
         step = df.select(F.lit(i).alias("step_order"), F.lit(name).alias("step"),
