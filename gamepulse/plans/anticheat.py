@@ -71,7 +71,7 @@ def build_player_features(match_rows: DataFrame, warehouse: Warehouse,
     engineered = FT.engineer(stored)
     warehouse.replace_table(engineered, "curated", "player_features_engineered")
     result = warehouse.read_table("curated", "player_features_engineered")
-    write_csv(result, csv_path or f"{warehouse.root}/exports/player_features_engineered_csv")
+    write_csv(result, csv_path or f"{warehouse.root}/exports/player_features_engineered_csv", single_file=False)
     return result
 
 

@@ -102,7 +102,10 @@ class Warehouse:
         path = f"{self.table_dir(layer, name)}/{version or self.new_version()}"
         out = df
         if partition_by:
-            out = out.repartition(*partition_by)
+            # Rebalance lets adaptive execution split a heavy partition value across
+            # several tasks (several files) and merge light ones, instead of one task
+            # per value as a plain hash repartition would give.
+            out = out.hint("rebalance", *partition_by)
         if partition_by or sort_within:
             out = out.sortWithinPartitions(*partition_by, *sort_within)
         writer = out.write.mode("overwrite").format("parquet")
@@ -133,14 +136,18 @@ class Warehouse:
         return self.current_path(layer, name) is not None
 
 
-def write_csv(df: DataFrame, path: str, columns: Sequence[str] | None = None) -> str:
-    """Export one CSV file with a header (no index column), replacing the previous export.
+def write_csv(df: DataFrame, path: str, columns: Sequence[str] | None = None,
+              single_file: bool = True) -> str:
+    """Export CSV with a header (no index column), replacing the previous export.
 
-    Rows are gathered into a single output partition because the consumer wants
-    one file; callers export report-sized tables (per day or per player), not raw feeds.
+    ``single_file`` gathers the rows into one file for report-sized tables (one
+    row per day); larger exports (one row per player) keep one file per task,
+    each with its own header, and read back as one table.
     """
     out = df.select(*columns) if columns else df
-    (out.coalesce(1).write.mode("overwrite").option("header", True)
+    if single_file:
+        out = out.coalesce(1)
+    (out.write.mode("overwrite").option("header", True)
         .option("emptyValue", "").option("nullValue", "")
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(path))
     return path

@@ -92,3 +92,19 @@ def test_live_rescore_equals_scoring_final_table(spark, trained, tmp_path):
     assert set(live) == set(want)
     for pid, (p, y) in want.items():
         assert live[pid][0] == pytest.approx(p, abs=1e-9) and live[pid][1] == y
+
+
+def test_training_features_fall_back_to_the_csv_export(spark, tmp_path):
+    from gamepulse.operators.features import FEATURES_LAST_N, ENGINEERED
+    from gamepulse.plans.anticheat import build_player_features
+    from gamepulse.sources.tables import read_table
+    built = Warehouse(spark, str(tmp_path / "a"))
+    csv = str(tmp_path / "features_csv")
+    stored = build_player_features(read_table(spark, data_dir("odd"), "match_events"), built, csv)
+    empty = Warehouse(spark, str(tmp_path / "b"))
+    loaded = MJ.load_training_features(spark, empty, csv)
+    cols = FEATURES_LAST_N + ENGINEERED
+    assert sorted(map(tuple, loaded.select(*cols).collect()), key=str) == \
+        sorted(map(tuple, stored.select(*cols).collect()), key=str)
+    with pytest.raises(Exception):
+        MJ.load_training_features(spark, empty, str(tmp_path / "nowhere"))
