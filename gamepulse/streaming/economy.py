@@ -72,31 +72,50 @@ def streaming_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
 REVENUE_SCHEMA = T.StructType([T.StructField("total_revenue", T.DecimalType(28, 2)),
                                T.StructField("payers", T.LongType()),
                                T.StructField("revenue_date", T.DateType())])
+PAYER_DAY_SCHEMA = T.StructType([T.StructField("user_id", T.StringType()),
+                                 T.StructField("_rev", T.DecimalType(28, 2)),
+                                 T.StructField("revenue_date", T.DateType())])
 
 
-def live_revenue(events: DataFrame, target: str):
+def live_revenue(spark: SparkSession, events: DataFrame, target: str):
     """Streaming writer: daily purchase revenue and payers, each purchase counted once.
 
-    Purchases are deduplicated by event_id in state; per date the state holds the
-    revenue sum and the set of paying users (payers are a small share of users).
+    State holds the purchase ids seen (de-duplication) and one revenue total per
+    (date, user), so no state value grows with the number of payers. Each batch
+    replaces the touched (date, user) rows in a payer-day table and re-totals only
+    the touched dates from it; replaying a batch rewrites the same rows.
     """
     purchases = (events.where((F.col("event_type") == IAP) & F.col("event_ts").isNotNull())
                  .dropDuplicates(["event_id"]))
-    daily = purchases.groupBy(F.to_date("event_ts").alias("revenue_date")).agg(
-        F.sum("revenue_usd").alias("_rev"), F.collect_set("user_id").alias("_payers"))
+    per_user = purchases.groupBy(F.to_date("event_ts").alias("revenue_date"), "user_id").agg(
+        F.sum("revenue_usd").alias("_rev"))
+    payer_days, daily_path = f"{target}/payer_days", f"{target}/daily"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        out = batch.select(F.coalesce(F.col("_rev"), F.lit(0)).cast("decimal(28,2)").alias("total_revenue"),
-                           F.size("_payers").cast("long").alias("payers"), "revenue_date")
-        overwrite_partitions(out, target, ["revenue_date"])
-
-    return daily.writeStream.outputMode("update").foreachBatch(sink)
+        fresh = batch.select("user_id", F.col("_rev").cast("decimal(28,2)").alias("_rev"), "revenue_date")
+        fresh = fresh.checkpoint(eager=True)
+        dates = [r[0] for r in fresh.select("revenue_date").distinct().collect()]
+        if not dates:
+            return
+        old = (read_or_empty(spark, payer_days, PAYER_DAY_SCHEMA)
+               .where(F.col("revenue_date").isin(*dates))
+               .join(fresh.select("revenue_date", "user_id"), ["revenue_date", "user_id"], "left_anti"))
+        merged = old.unionByName(fresh).checkpoint(eager=True)
+        overwrite_partitions(merged, payer_days, ["revenue_date"])
+        daily = merged.groupBy("revenue_date").agg(
+            F.coalesce(F.sum("_rev"), F.lit(0)).cast("decimal(28,2)").alias("total_revenue"),
+            F.count("user_id").alias("payers"))
+        overwrite_partitions(daily.select("total_revenue", "payers", "revenue_date"), daily_path,
+                             ["revenue_date"])
+
+    return per_user.writeStream.outputMode("update").foreachBatch(sink)
 
 
 def streaming_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Maintain daily purchase revenue and payer counts from the event feed read as a stream."""
     use_rocksdb_state(spark)
     target = output_for(Warehouse(spark).root, "daily_revenue", root)
-    run_available(live_revenue(stream_table(spark, root, "economy_events"), target),
+    run_available(live_revenue(spark, stream_table(spark, root, "economy_events"), target),
                   checkpoint_for(spark, "streaming_daily_revenue", root, target))
-    return read_or_empty(spark, target, REVENUE_SCHEMA).select("revenue_date", "total_revenue", "payers")
+    return read_or_empty(spark, f"{target}/daily", REVENUE_SCHEMA).select(
+        "revenue_date", "total_revenue", "payers")
