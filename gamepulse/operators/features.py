@@ -184,6 +184,8 @@ def rule_flags(features: DataFrame) -> DataFrame:
 
 #: Players with more matches than this get their rolling window split into chunks.
 HOT_PLAYER_ROWS = 50_000
+#: At most this many players are treated as hot (each holds > 1/MAX_HOT_KEYS of all rows).
+MAX_HOT_KEYS = 1000
 
 
 def _chunked_trailing_window(rows: DataFrame, n: int, part: str, order_date: str, order_id: str,
@@ -191,17 +193,21 @@ def _chunked_trailing_window(rows: DataFrame, n: int, part: str, order_date: str
     """Attach each row's trailing-``n`` frame partition without one task per heavy key.
 
     Rows are ordered per ``part`` by ``order_date`` ascending, then ``order_id``
-    descending. Keys with more than ``hot_rows`` rows (found by a counting
-    aggregate; there are at most total/hot_rows of them, a bounded broadcast)
-    are cut into chunks, one per date and two-character id prefix, which
+    descending. Keys with more than ``hot_rows`` rows and more than a
+    1/``MAX_HOT_KEYS`` share of all rows (found by a counting aggregate; at most
+    ``MAX_HOT_KEYS`` of them, a bounded broadcast) are cut into chunks, one per date and two-character id prefix, which
     respects that order; every other key stays one chunk. Each chunk of a hot
     key gets a halo of the ``n - 1`` rows preceding it, taken from the tails of
     the previous ``n - 1`` non-empty chunks. Returns the rows plus halo rows
     (``_halo`` true) keyed by ``(part, _cd, _cp)`` for a window partitioned by them.
     """
     k = n - 1
-    hot = (rows.groupBy(part).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > hot_rows)
-           .select(part, F.lit(True).alias("_hot")))
+    counts = rows.groupBy(part).agg(F.count(F.lit(1)).alias("_rows"))
+    # A key is hot above max(hot_rows, total / MAX_HOT_KEYS) rows, so at most
+    # MAX_HOT_KEYS keys qualify and the broadcast list has a fixed size bound.
+    total = counts.select(F.sum("_rows")).scalar()
+    limit = F.greatest(F.lit(hot_rows).cast("double"), total.cast("double") / F.lit(float(MAX_HOT_KEYS)))
+    hot = counts.where(F.col("_rows") > limit).select(part, F.lit(True).alias("_hot"))
     flagged = rows.join(F.broadcast(hot), part, "left")
     is_hot = F.coalesce(F.col("_hot"), F.lit(False))
     keyed = (flagged.withColumn("_cd", F.when(is_hot, F.col(order_date)))

@@ -26,16 +26,29 @@ def test_no_python_in_plan(spark, job):
     assert not [n for n in PYTHON_NODES if n in plan]
 
 
+def window_partitions(df) -> list[str]:
+    """The partition spec of every window operator in the physical plan (as text)."""
+    import json
+    nodes = json.loads(df._jdf.queryExecution().executedPlan().toJSON())
+    found = []
+    for node in nodes:
+        if node.get("class", "").endswith(".WindowExec"):
+            found.append(json.dumps(node.get("partitionSpec")))
+    return found
+
+
 @pytest.mark.parametrize("job", [A.last_n_matches, A.player_features_last10, A.rolling_rule_flags],
                          ids=["last_n_matches", "player_features_last10", "rolling_rule_flags"])
 def test_player_windows_are_partitioned_by_player(spark, job):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        plan = plan_of(job(spark, data_dir("sf0.001")))
+        df = job(spark, data_dir("sf0.001"))
+        plan = plan_of(df)
+        specs = window_partitions(df)
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "hashpartitioning(player_id" in plan
-    assert "SinglePartition" not in plan
+    assert specs and all("player_id" in spec for spec in specs)
 
 
 def test_latest_ten_limits_before_the_exchange(spark):
