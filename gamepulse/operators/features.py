@@ -188,33 +188,39 @@ HOT_PLAYER_ROWS = 50_000
 MAX_HOT_KEYS = 1000
 
 
+def hot_keys(rows: DataFrame, part: str, hot_rows: int = HOT_PLAYER_ROWS) -> list:
+    """Keys holding more than ``max(hot_rows, total / MAX_HOT_KEYS)`` rows.
+
+    At most ``MAX_HOT_KEYS`` keys can qualify, so the list brought back is
+    bounded whatever the data size.
+    """
+    counts = rows.groupBy(part).agg(F.count(F.lit(1)).alias("_rows"))
+    total = counts.select(F.sum("_rows")).scalar()
+    limit = F.greatest(F.lit(hot_rows).cast("double"), total.cast("double") / F.lit(float(MAX_HOT_KEYS)))
+    return [r[0] for r in counts.where(F.col("_rows") > limit).select(part).limit(MAX_HOT_KEYS).collect()]
+
+
 def _chunked_trailing_window(rows: DataFrame, n: int, part: str, order_date: str, order_id: str,
-                             hot_rows: int = HOT_PLAYER_ROWS) -> DataFrame:
+                             hot: list) -> DataFrame:
     """Attach each row's trailing-``n`` frame partition without one task per heavy key.
 
     Rows are ordered per ``part`` by ``order_date`` ascending, then ``order_id``
-    descending. Keys with more than ``hot_rows`` rows and more than a
-    1/``MAX_HOT_KEYS`` share of all rows (found by a counting aggregate; at most
-    ``MAX_HOT_KEYS`` of them, a bounded broadcast) are cut into chunks, one per date and two-character id prefix, which
-    respects that order; every other key stays one chunk. Each chunk of a hot
-    key gets a halo of the ``n - 1`` rows preceding it, taken from the tails of
-    the previous ``n - 1`` non-empty chunks. Returns the rows plus halo rows
-    (``_halo`` true) keyed by ``(part, _cd, _cp)`` for a window partitioned by them.
+    descending. Keys in ``hot`` are cut into chunks, one per date and
+    two-character id prefix, which respects that order; every other key stays
+    one chunk. Each chunk of a hot key gets a halo of the ``n - 1`` rows
+    preceding it, taken from the tails of the previous ``n - 1`` non-empty
+    chunks. Returns the rows plus halo rows (``_halo`` true) keyed by
+    ``(part, _cd, _cp)`` for a window partitioned by them.
     """
     k = n - 1
-    counts = rows.groupBy(part).agg(F.count(F.lit(1)).alias("_rows"))
-    # A key is hot above max(hot_rows, total / MAX_HOT_KEYS) rows, so at most
-    # MAX_HOT_KEYS keys qualify and the broadcast list has a fixed size bound.
-    total = counts.select(F.sum("_rows")).scalar()
-    limit = F.greatest(F.lit(hot_rows).cast("double"), total.cast("double") / F.lit(float(MAX_HOT_KEYS)))
-    hot = counts.where(F.col("_rows") > limit).select(part, F.lit(True).alias("_hot"))
-    flagged = rows.join(F.broadcast(hot), part, "left")
-    is_hot = F.coalesce(F.col("_hot"), F.lit(False))
-    keyed = (flagged.withColumn("_cd", F.when(is_hot, F.col(order_date)))
-             .withColumn("_cp", F.when(is_hot, F.substring(order_id, 1, 2)).otherwise(F.lit("")))
-             .drop("_hot"))
+    if not hot:
+        return (rows.withColumn("_cd", F.lit(None).cast("date")).withColumn("_cp", F.lit(""))
+                .withColumn("_halo", F.lit(False)))
+    is_hot = F.col(part).isin(*hot)
+    keyed = (rows.withColumn("_cd", F.when(is_hot, F.col(order_date)))
+             .withColumn("_cp", F.when(is_hot, F.substring(order_id, 1, 2)).otherwise(F.lit(""))))
     chunk_cols = [part, "_cd", "_cp"]
-    hot_rows_df = keyed.where(F.col("_cd").isNotNull())
+    hot_rows_df = keyed.where(is_hot)
     # The last k rows of every hot chunk (rank filter -> partial limit before the exchange).
     w_tail = Window.partitionBy(*chunk_cols).orderBy(F.col(order_date).desc(), F.col(order_id).asc())
     tails = hot_rows_df.withColumn("_t", F.row_number().over(w_tail)).where(F.col("_t") <= k).drop("_t")
@@ -237,14 +243,16 @@ def rolling_rule_flags(matches: DataFrame, n: int = 10, hot_rows: int = HOT_PLAY
     """The three-threshold rule after every match, over the trailing N matches.
 
     Each player's matches run in date order (ties by match_id descending); the
-    window holds the match and up to N - 1 earlier ones. Heavy players' windows
-    are split into date/id-prefix chunks with a halo of preceding rows, so a
-    player with a huge history is spread over many tasks; every mean rounds the
-    exact windowed sum half away from zero.
+    window holds the match and up to N - 1 earlier ones. Heavy players (a
+    bounded list found first) have their windows split into date/id-prefix
+    chunks with a halo of preceding rows, so a player with a huge history is
+    spread over many tasks; every mean rounds the exact windowed sum half away
+    from zero.
     """
     m = unique_matches(matches.where(F.col("match_date").isNotNull())).select(
         "match_id", "player_id", "match_date", "accuracy", "headshot_rate", "avg_reaction_time_ms")
-    framed = _chunked_trailing_window(m, n, "player_id", "match_date", "match_id", hot_rows)
+    framed = _chunked_trailing_window(m, n, "player_id", "match_date", "match_id",
+                                      hot_keys(m, "player_id", hot_rows))
     w = (Window.partitionBy("player_id", "_cd", "_cp").orderBy(F.col("match_date").asc(), F.col("match_id").desc())
          .rowsBetween(-(n - 1), 0))
 
