@@ -231,8 +231,11 @@ def monthly_retraining(spark: SparkSession, root: str) -> DataFrame:
     """Retrain the boosted model at each month end on the trailing 90 days; keep every version."""
     wh = Warehouse(spark)
     m = matches(spark, root)
-    months = [r[0] for r in m.where(F.col("match_date").isNotNull())
-              .select(F.last_day("match_date").alias("as_of")).distinct().orderBy("as_of").collect()]
+    # Every month end from the first to the last month with a match (a short, bounded list).
+    span = m.agg(F.trunc(F.min("match_date"), "month").alias("lo"), F.trunc(F.max("match_date"), "month").alias("hi"))
+    months = [r[0] for r in span.where(F.col("lo").isNotNull()).select(
+        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("m"))
+        .select(F.last_day("m").alias("as_of")).orderBy("as_of").collect()]
     rows = []
     for as_of in months:
         eng = FT.engineer(FT.player_features_last_n(FT.training_window(m, as_of, 90), 10))
