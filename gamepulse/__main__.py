@@ -40,6 +40,8 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--master", default=None)
     run.add_argument("--show", type=int, default=20, help="rows to print")
     run.add_argument("--out", default=None, help="write the result as Parquet here instead")
+    run.add_argument("--size-shuffles", action="store_true",
+                     help="size shuffle partitions and scan splits from the input volume")
     args = parser.parse_args(argv)
     registry = jobs()
     if args.cmd == "list":
@@ -49,6 +51,9 @@ def main(argv: list[str] | None = None) -> None:
         return
     from gamepulse.session import build_session
     spark = build_session(args.master)
+    if args.size_shuffles:
+        from gamepulse.session import size_for_input
+        size_for_input(spark, args.root)
     df = registry[args.job](spark, args.root)
     if args.out:
         df.write.mode("overwrite").parquet(args.out)

@@ -68,3 +68,31 @@ def is_local_uri(uri: str) -> bool:
 def ensure_dir(uri: str) -> None:
     if is_local_uri(uri):
         os.makedirs(local_path(uri), exist_ok=True)
+
+
+#: Target bytes of input per shuffle partition and per scan split.
+PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def input_bytes(spark: SparkSession, root: str) -> int:
+    """Total size of the files under a feed folder (any Hadoop-compatible file system)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(path).getLength())
+
+
+def size_for_input(spark: SparkSession, root: str, min_partitions: int = 8,
+                   max_partitions: int = 100_000) -> int:
+    """Size shuffles and scan splits from the input volume; returns the shuffle partitions set.
+
+    One shuffle partition per ~256 MB of input keeps each reduce task's share
+    well inside executor memory (Parquet inflates several-fold once decoded);
+    adaptive execution then merges small partitions and splits skewed ones
+    against the same advisory size.
+    """
+    parts = max(min_partitions, min(max_partitions, -(-input_bytes(spark, root) // PARTITION_BYTES)))
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(PARTITION_BYTES))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(PARTITION_BYTES // 2))
+    return parts
