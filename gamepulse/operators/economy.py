@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from gamepulse.functions.histogram import equal_width_histogram
 from gamepulse.functions.quantiles import exact_quantiles, approx_quantiles
 from gamepulse.functions.rounding import round_ratio_half_even
+from gamepulse.session import materialize
 
 IAP = "iap_purchase"
 SPEND = "spend_soft"
@@ -287,17 +288,17 @@ def iap_revenue_values(events: DataFrame) -> DataFrame:
     return purchases(events.where(F.col("revenue_usd") > 0), ["revenue_usd"]).select("revenue_usd")
 
 
-def iap_revenue_summary(events: DataFrame, materialize: bool = False) -> DataFrame:
+def iap_revenue_summary(events: DataFrame, reuse_values: bool = False) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles, max of positive purchase amounts.
 
     Mean and quartiles are computed exactly in decimal and rounded halves-to-even to
-    2 decimals; the deviation is a double rounded the same way. ``materialize``
+    2 decimals; the deviation is a double rounded the same way. ``reuse_values``
     checkpoints the (small) purchase amounts once, since the exact quartiles take
     several passes over them.
     """
     vals = iap_revenue_values(events).withColumn("_k", F.lit(1))
-    if materialize:
-        vals = vals.checkpoint(eager=True)
+    if reuse_values:
+        vals = materialize(vals)
     basic = vals.groupBy("_k").agg(
         F.count("revenue_usd").alias("count"),
         F.sum("revenue_usd").alias("_sum"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gamepulse.operators import evaluation as V
 from gamepulse.operators import features as FT
 from gamepulse.operators import profiling as P
+from gamepulse.session import materialize
 from gamepulse.sources.tables import read_table
 from gamepulse.sources.warehouse import Warehouse, write_csv
 
@@ -50,12 +51,12 @@ def _last10(spark: SparkSession, root: str) -> DataFrame:
     brackets, running sums); reading a checkpoint avoids re-aggregating the
     match feed for each pass and cuts the lineage.
     """
-    return player_features_last10(spark, root).checkpoint(eager=True)
+    return materialize(player_features_last10(spark, root))
 
 
 def _engineered(spark: SparkSession, root: str) -> DataFrame:
     """Engineered features materialised once in the shared checkpoint folder."""
-    return FT.engineer(_last10(spark, root)).checkpoint(eager=True)
+    return materialize(FT.engineer(_last10(spark, root)))
 
 
 def build_player_features(match_rows: DataFrame, warehouse: Warehouse,
@@ -116,7 +117,7 @@ def suspicion_trend(spark: SparkSession, root: str) -> DataFrame:
 
 def score_drift(spark: SparkSession, root: str) -> DataFrame:
     """Weekly 95th percentile of suspicion scores and its week-over-week change."""
-    trend = suspicion_trend(spark, root).where(F.col("suspicion_score").isNotNull()).checkpoint(eager=True)
+    trend = materialize(suspicion_trend(spark, root).where(F.col("suspicion_score").isNotNull()))
     q = P.grouped_quantile(trend, ["week_start"], "suspicion_score", 0.95)
     w = Window.orderBy("week_start")
     return q.select("week_start", F.col("n").cast("long").alias("players"),
@@ -193,7 +194,7 @@ def suspicion_scored(spark: SparkSession, root: str) -> DataFrame:
 
 def _points(spark: SparkSession, root: str) -> DataFrame:
     """Per-distinct-score counts and running totals, materialised for the curve reports."""
-    return V.score_points(suspicion_scored(spark, root)).checkpoint(eager=True)
+    return materialize(V.score_points(suspicion_scored(spark, root)))
 
 
 def suspicion_roc_curve(spark: SparkSession, root: str) -> DataFrame:

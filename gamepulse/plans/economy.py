@@ -280,7 +280,7 @@ SELECT item_type, n, 100.0 * n / sum(n) OVER () AS pct FROM t
 
 def iap_revenue_summary(spark: SparkSession, root: str) -> DataFrame:
     """Count, mean, deviation, extremes and quartiles of positive purchase amounts."""
-    return E.iap_revenue_summary(_t(spark, root, "economy_events"), materialize=True)
+    return E.iap_revenue_summary(_t(spark, root, "economy_events"), reuse_values=True)
 
 
 IAP_REVENUE_SUMMARY_SQL = """

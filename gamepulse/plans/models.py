@@ -15,6 +15,7 @@ from gamepulse.operators import features as FT
 from gamepulse.operators import models as M
 from gamepulse.operators import policy
 from gamepulse.plans.anticheat import build_player_features, engineered_features, matches
+from gamepulse.session import materialize
 from gamepulse.sources.tables import read_table
 from gamepulse.sources.warehouse import TableMissing, Warehouse, read_csv
 
@@ -47,10 +48,10 @@ def prepared(engineered: DataFrame, seed: int = 42) -> DataFrame:
     Training iterates over this table many times, so it is materialised once in
     the shared checkpoint folder (lineage cut, safe against executor loss).
     """
-    fm = M.feature_matrix(engineered).checkpoint(eager=True)
+    fm = materialize(M.feature_matrix(engineered))
     split = M.stratified_split(fm, 0.2, seed)
     data = fm.join(split.select("player_id", "in_test"), "player_id")
-    return M.wide_features(data).checkpoint(eager=True)
+    return materialize(M.wide_features(data))
 
 
 def _weights(wide: DataFrame) -> DataFrame:
@@ -78,7 +79,7 @@ def held_out_scores(model: PipelineModel, wide: DataFrame, name: str) -> DataFra
 
 def _engineered(spark: SparkSession, root: str) -> DataFrame:
     """Engineered features materialised in the checkpoint folder (reused by several steps)."""
-    return engineered_features(spark, root).checkpoint(eager=True)
+    return materialize(engineered_features(spark, root))
 
 
 def feature_matrix(spark: SparkSession, root: str) -> DataFrame:
@@ -306,7 +307,7 @@ def model_roc_curves(spark: SparkSession, root: str) -> DataFrame:
 
 def model_pr_curves(spark: SparkSession, root: str) -> DataFrame:
     """Held-out precision-recall curve of each saved model, with its average precision."""
-    pts = _saved_points(spark).checkpoint(eager=True)
+    pts = materialize(_saved_points(spark))
     ap = V.average_precision(pts, ["model"])
     return V.pr_curve(pts, ["model"]).join(ap, "model", "left")
 

@@ -96,3 +96,13 @@ def size_for_input(spark: SparkSession, root: str, min_partitions: int = 8,
     spark.conf.set("spark.sql.files.maxPartitionBytes", str(PARTITION_BYTES))
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(PARTITION_BYTES // 2))
     return parts
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used where several passes read the same intermediate; recomputation after an
+    executor loss starts from the checkpoint files instead of the raw feeds.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

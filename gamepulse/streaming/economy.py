@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gamepulse.session import materialize
 from gamepulse.sources.schemas import ECONOMY_EVENTS
 from gamepulse.sources.warehouse import Warehouse
 from gamepulse.streaming.common import (checkpoint_for, output_for, overwrite_partitions, read_or_empty,
@@ -93,14 +94,14 @@ def live_revenue(spark: SparkSession, events: DataFrame, target: str):
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.select("user_id", F.col("_rev").cast("decimal(28,2)").alias("_rev"), "revenue_date")
-        fresh = fresh.checkpoint(eager=True)
+        fresh = materialize(fresh)
         dates = [r[0] for r in fresh.select("revenue_date").distinct().collect()]
         if not dates:
             return
         old = (read_or_empty(spark, payer_days, PAYER_DAY_SCHEMA)
                .where(F.col("revenue_date").isin(*dates))
                .join(fresh.select("revenue_date", "user_id"), ["revenue_date", "user_id"], "left_anti"))
-        merged = old.unionByName(fresh).checkpoint(eager=True)
+        merged = materialize(old.unionByName(fresh))
         overwrite_partitions(merged, payer_days, ["revenue_date"])
         daily = merged.groupBy("revenue_date").agg(
             F.coalesce(F.sum("_rev"), F.lit(0)).cast("decimal(28,2)").alias("total_revenue"),

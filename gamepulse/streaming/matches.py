@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from gamepulse.operators import features as FT
 from gamepulse.operators import models as M
 from gamepulse.operators import uploads as U
+from gamepulse.session import materialize
 from gamepulse.sources.schemas import MATCH_COLUMNS, MATCH_EVENTS
 from gamepulse.sources.tables import read_table
 from gamepulse.sources.warehouse import Warehouse
@@ -63,7 +64,7 @@ def merge_batch(spark: SparkSession, accepted: DataFrame, table: str) -> DataFra
     Returns the batch's distinct player ids (for re-scoring). The merged
     partitions are checkpointed before they replace the ones they were read from.
     """
-    acc = accepted.checkpoint(eager=True)
+    acc = materialize(accepted)
     current = spark.read.schema(TABLE_SCHEMA).parquet(table)
     stored_dates = (current.select("match_id", "match_date")
                     .join(acc.select("match_id").distinct(), "match_id", "left_semi")
@@ -75,7 +76,7 @@ def merge_batch(spark: SparkSession, accepted: DataFrame, table: str) -> DataFra
         keep = keep | F.col("match_date").isNull()
     touched = current.where(keep)
     merged = _pick(touched.select(*MATCH_COLUMNS, "_prio").unionByName(_with_priority(acc, True)))
-    merged = merged.select(*[f.name for f in TABLE_SCHEMA.fields]).checkpoint(eager=True)
+    merged = materialize(merged.select(*[f.name for f in TABLE_SCHEMA.fields]))
     overwrite_partitions(merged, table, ["match_date"])
     return acc.select("player_id").distinct()
 
@@ -85,7 +86,7 @@ def upload_stream_writer(spark: SparkSession, uploads: DataFrame, table: str, qu
     """Streaming writer: each micro-batch is parsed, quarantined and merged by match_id."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        parsed = U.parse_upload_lines(batch).checkpoint(eager=True)
+        parsed = materialize(U.parse_upload_lines(batch))
         write_batch_folder(U.quarantined_rows(parsed), quarantine, batch_id)
         players = merge_batch(spark, U.accepted_rows(parsed, with_upload_time=True), table)
         if on_merged is not None:
@@ -150,11 +151,11 @@ def rescore_players(spark: SparkSession, root: str, model: PipelineModel, stats:
     """Stream uploads into a match table and keep every player's boosted-model score current."""
     base = output_for(Warehouse(spark).root, "player_rescore", root)
     table, quarantine, scores = f"{base}/match_events", f"{base}/quarantine", f"{base}/scores"
-    stats = stats.checkpoint(eager=True)
+    stats = materialize(stats)
     if not path_exists(spark, table):
         init_match_table(read_table(spark, root, "match_events"), table)
         initial = score_players_from_matches(read_match_table(spark, table), None, model, stats)
-        overwrite_partitions(initial.checkpoint(eager=True), scores, ["bucket"])
+        overwrite_partitions(materialize(initial), scores, ["bucket"])
 
     def on_merged(players: DataFrame, batch_id: int) -> None:
         # Fresh scores are staged per batch id (a replay overwrites its own folder)
@@ -171,7 +172,7 @@ def rescore_players(spark: SparkSession, root: str, model: PipelineModel, stats:
             F.coalesce(F.col("f.probability"), F.col("o.probability")).alias("probability"),
             F.coalesce(F.col("f.prediction"), F.col("o.prediction")).alias("prediction"),
             F.coalesce(F.col("f.bucket"), F.col("o.bucket")).alias("bucket"))
-        overwrite_partitions(merged.checkpoint(eager=True), scores, ["bucket"])
+        overwrite_partitions(materialize(merged), scores, ["bucket"])
 
     writer = upload_stream_writer(spark, stream_table(spark, root, "match_uploads"), table, quarantine,
                                   on_merged)
