@@ -346,3 +346,20 @@ SELECT cutoff, q AS queue_size, CASE WHEN q > 0 THEN tpc / q ELSE 0.0 END AS pre
          AS meets_target
 FROM s, tot
 """
+
+CLASS_WEIGHTS_SQL = f"""
+WITH {engineered_cte()},
+c AS (SELECT cheater_flag AS label, count(*) AS n_c FROM eng WHERE cheater_flag IS NOT NULL GROUP BY 1),
+t AS (SELECT *, sum(n_c) OVER () AS n, CAST(ceil(0.2 * sum(n_c) OVER ()) AS BIGINT) AS test FROM c),
+b AS (SELECT *, (n_c * test) // n AS base, n_c * test - ((n_c * test) // n) * n AS rem FROM t),
+q AS (SELECT *, test - sum(base) OVER () AS leftover,
+             row_number() OVER (ORDER BY rem DESC, label) AS r FROM b),
+k AS (SELECT label, n_c - (base + CASE WHEN r <= leftover THEN 1 ELSE 0 END) AS n_train FROM q),
+g AS (SELECT l.label, coalesce(k.n_train, 0) AS n_train FROM (VALUES (0), (1)) l(label) LEFT JOIN k USING (label)),
+tot AS (SELECT sum(n_train) AS n, sum(n_train) FILTER (WHERE label = 0) AS n0,
+               sum(n_train) FILTER (WHERE label = 1) AS n1 FROM g)
+SELECT CAST(g.label AS INTEGER) AS label, CAST(g.n_train AS BIGINT) AS n_train,
+       CASE WHEN g.n_train > 0 THEN tot.n / (2.0 * g.n_train) END AS balanced,
+       CASE WHEN g.label = 0 THEN 1.0 WHEN tot.n1 > 0 THEN tot.n0 / tot.n1 END AS pos_ratio
+FROM g, tot
+"""

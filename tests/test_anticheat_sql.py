@@ -4,6 +4,7 @@ import pytest
 
 from gamepulse.plans import anticheat as J
 from gamepulse.plans import anticheat_sql as S
+from gamepulse.plans import models as MJ
 from tests.conftest import data_dir
 from tests.oracle import compare
 
@@ -34,6 +35,7 @@ CASES = [
     (J.suspicion_pr_curve, S.SUSPICION_PR_CURVE_SQL),
     (J.suspicion_average_precision, S.SUSPICION_AVERAGE_PRECISION_SQL),
     (J.suspicion_threshold_sweep, S.SUSPICION_THRESHOLD_SWEEP_SQL),
+    (MJ.class_weights, S.CLASS_WEIGHTS_SQL),
 ]
 
 
