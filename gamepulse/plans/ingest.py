@@ -113,7 +113,6 @@ def economy_kpi_refresh(spark: SparkSession, root: str) -> DataFrame:
     return refresh_economy_kpis(spark, root, Warehouse(spark))
 
 
-ECONOMY_KPI_REFRESH_SQL = None  # assigned below from the economy reference SQL
 
 
 def export_daily_kpis(daily: DataFrame, path: str, spark: SparkSession) -> DataFrame:
