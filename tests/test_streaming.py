@@ -54,3 +54,34 @@ def test_upload_stream_restart_matches_batch_upsert(spark, feed_dir):
     write_parts(odd, "match_uploads", feed_dir, range(1, 3), 3, sort_by="uploaded_at")
     result = MS.match_upload_stream_ingest(spark, feed_dir)
     compare(result, IJ.MATCH_EVENTS_UPSERT_SQL, odd)
+
+
+def test_failed_batch_replays_exactly_once(spark, feed_dir):
+    from gamepulse.operators import uploads as U
+    from gamepulse.sources.tables import read_table
+    from gamepulse.streaming.common import run_available, stream_table
+
+    odd = data_dir("odd")
+    write_parts(odd, "match_uploads", feed_dir, range(0, 2), 2, sort_by="uploaded_at")
+    base = tempfile.mkdtemp(prefix="run-out-")
+    table, quarantine, ckpt = f"{base}/matches", f"{base}/quarantine", f"{base}/checkpoint"
+    MS.init_match_table(read_table(spark, odd, "match_events"), table)
+    calls = []
+
+    def fail_first(players, batch_id):
+        calls.append(batch_id)
+        if len(calls) == 1:
+            raise RuntimeError("simulated executor loss after the merge")  # made up for the test
+
+    writer = MS.upload_stream_writer(spark, stream_table(spark, feed_dir, "match_uploads"), table, quarantine,
+                                     fail_first)
+    with pytest.raises(Exception):
+        run_available(writer, ckpt)
+    writer = MS.upload_stream_writer(spark, stream_table(spark, feed_dir, "match_uploads"), table, quarantine,
+                                     fail_first)
+    run_available(writer, ckpt)
+    assert calls[0] == calls[1]  # the failed batch was replayed
+    compare(MS.read_match_table(spark, table), IJ.MATCH_EVENTS_UPSERT_SQL, odd)
+    rejected = U.quarantined_rows(U.parse_upload_lines(read_table(spark, odd, "match_uploads")))
+    got = MS.read_quarantine(spark, quarantine).select("upload_id", "line_no", "line", "reason")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, rejected.collect()))
