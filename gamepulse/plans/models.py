@@ -6,6 +6,8 @@ Models and held-out sets are stored under ``<warehouse>/models`` and
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +60,18 @@ def _weights(wide: DataFrame) -> DataFrame:
     return M.class_weights(wide.select("player_id", "label", "in_test"))
 
 
+def fit_models(names, wide: DataFrame) -> dict[str, PipelineModel]:
+    """Fit several models concurrently from driver threads.
+
+    Each fit is a long chain of small Spark jobs; submitting them side by side
+    lets the scheduler fill the cluster instead of running one chain at a time.
+    """
+    names = list(names)
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        fitted = list(pool.map(lambda n: fit_model(n, wide), names))
+    return dict(zip(names, fitted))
+
+
 def fit_model(name: str, wide: DataFrame) -> PipelineModel:
     train = wide.where(~F.col("in_test"))
     stats = M.training_stats(train)
@@ -130,16 +144,17 @@ def train_boosted_trees(spark: SparkSession, root: str) -> DataFrame:
 def feature_importances(spark: SparkSession, root: str) -> DataFrame:
     """Normalised importances of the forest and boosted-tree models, top three marked."""
     wide = prepared(engineered_features(spark, root))
-    rf = fit_model("random_forest", wide)
-    gbt = fit_model("boosted_trees", wide)
-    return M.importances(rf, "random_forest", spark).unionByName(M.importances(gbt, "boosted_trees", spark))
+    fitted = fit_models(["random_forest", "boosted_trees"], wide)
+    return M.importances(fitted["random_forest"], "random_forest", spark).unionByName(
+        M.importances(fitted["boosted_trees"], "boosted_trees", spark))
 
 
 def _all_held_out(spark: SparkSession, root: str) -> DataFrame:
     wide = prepared(engineered_features(spark, root))
+    fitted = fit_models(M.MODEL_NAMES, wide)
     out = None
     for name in M.MODEL_NAMES:
-        part = held_out_scores(fit_model(name, wide), wide, name)
+        part = held_out_scores(fitted[name], wide, name)
         out = part if out is None else out.unionByName(part)
     return out
 
@@ -186,9 +201,10 @@ def train_cheat_models(spark: SparkSession, root: str, warehouse: Warehouse) ->
                             "curated", "cheat_test_set")
     stats = FT.population_stats(warehouse.read_table("curated", "player_features_last10"))
     stats.write.mode("overwrite").parquet(f"{model_dir(warehouse, 'boosted_trees')}_population_stats")
+    fitted = fit_models(M.MODEL_NAMES, wide)
     out = None
     for name in M.MODEL_NAMES:
-        model = fit_model(name, wide)
+        model = fitted[name]
         save_model(model, model_dir(warehouse, name))
         part = held_out_scores(model, wide, name)
         out = part if out is None else out.unionByName(part)
@@ -237,8 +253,8 @@ def monthly_retraining(spark: SparkSession, root: str) -> DataFrame:
     months = [r[0] for r in span.where(F.col("lo").isNotNull()).select(
         F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("m"))
         .select(F.last_day("m").alias("as_of")).orderBy("as_of").collect()]
-    rows = []
-    for as_of in months:
+
+    def version(as_of):
         eng = FT.engineer(FT.player_features_last_n(FT.training_window(m, as_of, 90), 10))
         wide = prepared(eng)
         counts = wide.agg(F.count(F.lit(1)).alias("players"),
@@ -250,7 +266,11 @@ def monthly_retraining(spark: SparkSession, root: str) -> DataFrame:
             scored = held_out_scores(model, wide, "boosted_trees")
             auc = V.roc_auc(V.score_points(scored.select("label", F.col("probability").alias("score")))) \
                 .first()["auc"]
-        rows.append((as_of, int(counts["players"]), int(counts["cheaters"]), auc))
+        return (as_of, int(counts["players"]), int(counts["cheaters"]), auc)
+
+    # Month versions are independent fits, submitted side by side (a few per run).
+    with ThreadPoolExecutor(max_workers=max(1, min(4, len(months)))) as pool:
+        rows = list(pool.map(version, months))
     return spark.createDataFrame(rows, "as_of date, players long, cheaters long, held_out_auc double")
 
 
