@@ -120,13 +120,13 @@ def export_daily_kpis(daily: DataFrame, path: str, spark: SparkSession) -> DataF
     out = daily.select(F.col("activity_date").alias("date"), "dau", "total_revenue", "payers", "arpu",
                        F.when(F.col("payers") == 0, F.lit(None).cast("double")).otherwise(F.col("arppu"))
                        .alias("arppu"), "payer_conversion")
-    write_csv(out, path)
+    written = write_csv(out, path)
     schema = T.StructType([T.StructField("date", T.DateType()), T.StructField("dau", T.LongType()),
                            T.StructField("total_revenue", T.DecimalType(28, 2)),
                            T.StructField("payers", T.LongType()), T.StructField("arpu", T.DoubleType()),
                            T.StructField("arppu", T.DoubleType()),
                            T.StructField("payer_conversion", T.DoubleType())])
-    return read_csv(spark, path, schema)
+    return read_csv(spark, written, schema)
 
 
 def daily_kpi_export(spark: SparkSession, root: str) -> DataFrame:

@@ -19,7 +19,7 @@ from gamepulse.operators import policy
 from gamepulse.plans.anticheat import build_player_features, engineered_features, matches
 from gamepulse.session import materialize
 from gamepulse.sources.tables import read_table
-from gamepulse.sources.warehouse import TableMissing, Warehouse, read_csv
+from gamepulse.sources.warehouse import TableMissing, Warehouse, latest_export, read_csv
 
 SWEEP_CUTOFFS = [round(0.05 * i, 2) for i in range(1, 20)]
 
@@ -32,15 +32,38 @@ def model_dir(warehouse: Warehouse, name: str) -> str:
     return f"{warehouse.root}/models/{name}"
 
 
-def save_model(model: PipelineModel, path: str) -> None:
-    model.write().overwrite().save(path)
+COMMITTED = "_COMMITTED"
+
+
+def save_model(model: PipelineModel, warehouse: Warehouse, name: str,
+               stats: DataFrame | None = None) -> str:
+    """Save a fitted pipeline as a new version ``models/<name>/<version>``.
+
+    Optional population statistics are stored inside the version; a marker file
+    written last makes the version visible to :func:`load_model`, so a reader
+    never loads a half-written model and earlier versions stay loadable.
+    """
+    path = f"{model_dir(warehouse, name)}/{Warehouse.new_version()}"
+    model.write().save(path)
+    if stats is not None:
+        stats.write.parquet(f"{path}/population_stats")
+    warehouse.write_text(f"{path}/{COMMITTED}", "committed\n")
+    return path
+
+
+def latest_model_path(warehouse: Warehouse, name: str) -> str | None:
+    base = model_dir(warehouse, name)
+    versions = [v for v in warehouse.list_dirs(base)
+                if v.startswith("v") and warehouse.exists(f"{base}/{v}/{COMMITTED}")]
+    return f"{base}/{versions[-1]}" if versions else None
 
 
 def load_model(warehouse: Warehouse, name: str, path: str | None = None) -> PipelineModel:
-    """Load a saved pipeline; fail with a clear message when it was never trained."""
-    target = path or model_dir(warehouse, name)
-    if not warehouse.exists(f"{target}/metadata"):
-        raise ModelMissing(f"saved model '{name}' not found at {target}; run cheat_model_training first")
+    """Load the newest saved version of a pipeline; fail clearly when it was never trained."""
+    target = path or latest_model_path(warehouse, name)
+    if target is None or not warehouse.exists(f"{target}/metadata"):
+        raise ModelMissing(f"saved model '{name}' not found under {model_dir(warehouse, name)}; "
+                           "run cheat_model_training first")
     return PipelineModel.load(target)
 
 
@@ -119,10 +142,10 @@ def standardized_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _train_one(spark: SparkSession, root: str, name: str) -> DataFrame:
-    wide = prepared(engineered_features(spark, root))
+    engineered = materialize(engineered_features(spark, root))
+    wide = prepared(engineered)
     model = fit_model(name, wide)
-    wh = Warehouse(spark)
-    save_model(model, model_dir(wh, name))
+    save_model(model, Warehouse(spark), name, FT.population_stats(engineered))
     return held_out_scores(model, wide, name).drop("model")
 
 
@@ -186,10 +209,11 @@ def load_training_features(spark: SparkSession, warehouse: Warehouse, csv_path:
     try:
         return warehouse.read_table("curated", "player_features_engineered")
     except TableMissing:
-        if not warehouse.exists(csv_path):
+        latest = latest_export(spark, csv_path)
+        if latest is None:
             raise
         from gamepulse.sources.schemas import ENGINEERED_FEATURES
-        return read_csv(spark, csv_path, ENGINEERED_FEATURES)
+        return read_csv(spark, latest, ENGINEERED_FEATURES)
 
 
 def train_cheat_models(spark: SparkSession, root: str, warehouse: Warehouse) -> DataFrame:
@@ -200,12 +224,11 @@ def train_cheat_models(spark: SparkSession, root: str, warehouse: Warehouse) ->
     warehouse.replace_table(wide.where(F.col("in_test")).select("player_id", "label", "features"),
                             "curated", "cheat_test_set")
     stats = FT.population_stats(warehouse.read_table("curated", "player_features_last10"))
-    stats.write.mode("overwrite").parquet(f"{model_dir(warehouse, 'boosted_trees')}_population_stats")
     fitted = fit_models(M.MODEL_NAMES, wide)
     out = None
     for name in M.MODEL_NAMES:
         model = fitted[name]
-        save_model(model, model_dir(warehouse, name))
+        save_model(model, warehouse, name, stats)
         part = held_out_scores(model, wide, name)
         out = part if out is None else out.unionByName(part)
     q = held_out_quality(out)
@@ -262,7 +285,7 @@ def monthly_retraining(spark: SparkSession, root: str) -> DataFrame:
         auc = None
         if counts["players"] > 0:
             model = fit_model("boosted_trees", wide)
-            save_model(model, f"{model_dir(wh, 'boosted_trees_monthly')}/as_of={as_of.isoformat()}")
+            save_model(model, wh, f"boosted_trees_monthly/as_of={as_of.isoformat()}")
             scored = held_out_scores(model, wide, "boosted_trees")
             auc = V.roc_auc(V.score_points(scored.select("label", F.col("probability").alias("score")))) \
                 .first()["auc"]
@@ -275,10 +298,11 @@ def monthly_retraining(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_population_stats(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
-    """Z-score statistics saved with the boosted model at training time."""
-    path = f"{model_dir(warehouse, 'boosted_trees')}_population_stats"
-    if not warehouse.exists(path):
-        raise ModelMissing(f"population statistics not found at {path}; run cheat_model_training first")
+    """Z-score statistics saved with the newest boosted model at training time."""
+    version = latest_model_path(warehouse, "boosted_trees")
+    path = f"{version}/population_stats" if version else None
+    if path is None or not warehouse.exists(path):
+        raise ModelMissing("population statistics of the boosted model not found; run cheat_model_training first")
     return spark.read.parquet(path)
 
 

@@ -138,19 +138,30 @@ class Warehouse:
 
 def write_csv(df: DataFrame, path: str, columns: Sequence[str] | None = None,
               single_file: bool = True) -> str:
-    """Export CSV with a header (no index column), replacing the previous export.
+    """Export CSV with a header (no index column) as a new version under ``path``.
 
+    Each export lands in a fresh ``<path>/<version>`` folder and supersedes the
+    earlier ones (readers take the newest committed version, see
+    :func:`latest_export`); nothing already under ``path`` is touched.
     ``single_file`` gathers the rows into one file for report-sized tables (one
     row per day); larger exports (one row per player) keep one file per task,
-    each with its own header, and read back as one table.
+    each with its own header. Returns the version folder.
     """
     out = df.select(*columns) if columns else df
     if single_file:
         out = out.coalesce(1)
-    (out.write.mode("overwrite").option("header", True)
+    target = f"{path.rstrip('/')}/{Warehouse.new_version()}"
+    (out.write.mode("errorifexists").option("header", True)
         .option("emptyValue", "").option("nullValue", "")
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(path))
-    return path
+        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(target))
+    return target
+
+
+def latest_export(spark: SparkSession, path: str) -> str | None:
+    """The newest committed export version under ``path`` (None if there is none)."""
+    wh = Warehouse(spark, path)
+    versions = [v for v in wh.list_dirs(path) if v.startswith("v") and wh.exists(f"{path}/{v}/_SUCCESS")]
+    return f"{path.rstrip('/')}/{versions[-1]}" if versions else None
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

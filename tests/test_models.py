@@ -53,7 +53,7 @@ def test_saved_model_scores_the_same_after_reload(spark, trained):
         os.path.join(data_dir("odd"), "match_events.parquet")), 10))
     before = {r["player_id"]: r["probability"]
               for r in MJ.score_players(spark, eng, wh, ("boosted_trees",)).collect()}
-    reloaded = PipelineModel.load(MJ.model_dir(wh, "boosted_trees"))
+    reloaded = PipelineModel.load(MJ.latest_model_path(wh, "boosted_trees"))
     wide = M.wide_features(eng.select("player_id", F.col("cheater_flag").alias("label"),
                                       F.array(*[F.col(c).cast("double") for c in M.MODEL_FEATURES])
                                       .alias("features")))
