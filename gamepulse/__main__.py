@@ -39,7 +39,7 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("root", help="folder holding <table>.parquet feed files")
     run.add_argument("--master", default=None)
     run.add_argument("--show", type=int, default=20, help="rows to print")
-    run.add_argument("--out", default=None, help="write the result as Parquet here instead")
+    run.add_argument("--out", default=None, help="write the result as Parquet to this new folder instead")
     run.add_argument("--size-shuffles", action="store_true",
                      help="size shuffle partitions and scan splits from the input volume")
     args = parser.parse_args(argv)
@@ -56,7 +56,7 @@ def main(argv: list[str] | None = None) -> None:
         size_for_input(spark, args.root)
     df = registry[args.job](spark, args.root)
     if args.out:
-        df.write.mode("overwrite").parquet(args.out)
+        df.write.mode("errorifexists").parquet(args.out)
     else:
         df.show(args.show, truncate=False)
 

@@ -108,7 +108,7 @@ class Warehouse:
             out = out.hint("rebalance", *partition_by)
         if partition_by or sort_within:
             out = out.sortWithinPartitions(*partition_by, *sort_within)
-        writer = out.write.mode("overwrite").format("parquet")
+        writer = out.write.mode("errorifexists").format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
