@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import SparkSession
 
 
@@ -52,24 +50,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def local_path(uri: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can open a local path."""
-    if uri.startswith("file://"):
-        return uri[len("file://"):]
-    if uri.startswith("file:"):
-        return uri[len("file:"):]
-    return uri
-
-
-def is_local_uri(uri: str) -> bool:
-    return "://" not in uri or uri.startswith("file:")
-
-
-def ensure_dir(uri: str) -> None:
-    if is_local_uri(uri):
-        os.makedirs(local_path(uri), exist_ok=True)
-
-
 #: Target bytes of input per shuffle partition and per scan split.
 PARTITION_BYTES = 256 * 1024 * 1024
 

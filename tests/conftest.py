@@ -23,7 +23,3 @@ def spark():
     yield s
     s.stop()
 
-
-@pytest.fixture()
-def scratch_dir():
-    return tempfile.mkdtemp(prefix="gamepulse-case-")
