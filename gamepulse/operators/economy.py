@@ -296,36 +296,30 @@ def iap_revenue_summary(events: DataFrame, reuse_values: bool = False) -> DataFr
     checkpoints the (small) purchase amounts once, since the exact quartiles take
     several passes over them.
     """
-    vals = iap_revenue_values(events).withColumn("_k", F.lit(1))
+    vals = iap_revenue_values(events)
     if reuse_values:
         vals = materialize(vals)
-    basic = vals.groupBy("_k").agg(
+    # A global aggregate always yields exactly one row (count 0 on empty input).
+    basic = vals.agg(
         F.count("revenue_usd").alias("count"),
         F.sum("revenue_usd").alias("_sum"),
         F.stddev_samp(F.col("revenue_usd").cast("double")).alias("_std"),
-        F.min("revenue_usd").alias("_min"), F.max("revenue_usd").alias("_max"))
-    q = exact_quantiles(vals, ["_k"], "revenue_usd", [0.25, 0.5, 0.75])
-    qv = q.select("_k", "q", ((F.col("lower") + (F.col("upper") - F.col("lower")) * F.col("frac"))
+        F.min("revenue_usd").alias("_min"), F.max("revenue_usd").alias("_max")).withColumn("_g", F.lit(0))
+    q = exact_quantiles(vals.withColumn("_g", F.lit(0)), ["_g"], "revenue_usd", [0.25, 0.5, 0.75])
+    qv = q.select("_g", "q", ((F.col("lower") + (F.col("upper") - F.col("lower")) * F.col("frac"))
                               .cast("decimal(38,12)")).alias("_qv"))
-    qw = qv.groupBy("_k").pivot("q", [0.25, 0.5, 0.75]).agg(F.first("_qv"))
-    qw = qw.toDF("_k", "_p25", "_p50", "_p75")
-    j = F.broadcast(basic).join(qw, "_k", "left")
+    qw = qv.groupBy("_g").pivot("q", [0.25, 0.5, 0.75]).agg(F.first("_qv")).toDF("_g", "_p25", "_p50", "_p75")
+    j = basic.join(qw, "_g", "left")
 
     def r2(c):
         return round_ratio_half_even(F.col(c) * F.lit(10 ** 12), F.lit(10 ** 12), 2)
 
     mean = round_ratio_half_even((F.col("_sum") * F.lit(100)).cast("decimal(38,0)"),
                                  F.col("count") * F.lit(100), 2)
-    out = j.select(F.col("count"), mean.alias("mean"), F.bround("_std", 2).alias("std"),
-                   F.col("_min").cast("double").alias("min"), r2("_p25").alias("p25"),
-                   r2("_p50").alias("p50"), r2("_p75").alias("p75"),
-                   F.col("_max").cast("double").alias("max"))
-    # An empty input still yields the one summary row, with a zero count.
-    empty = events.sparkSession.createDataFrame(
-        [(0,)], "count long").select(
-        F.col("count"), *[F.lit(None).cast("double").alias(c)
-                          for c in ["mean", "std", "min", "p25", "p50", "p75", "max"]])
-    return out.unionByName(empty).orderBy(F.col("count").desc()).limit(1)
+    return j.select(F.col("count"), mean.alias("mean"), F.bround("_std", 2).alias("std"),
+                    F.col("_min").cast("double").alias("min"), r2("_p25").alias("p25"),
+                    r2("_p50").alias("p50"), r2("_p75").alias("p75"),
+                    F.col("_max").cast("double").alias("max"))
 
 
 def lifetime_payer_conversion(users: DataFrame, events: DataFrame) -> DataFrame:

@@ -220,3 +220,10 @@ def test_escalation_policies(spark):
                      "f": "ban_candidate"}
     two = {r["player_id"]: r["tier"] for r in policy.escalation_tiers(scored, hits, policy.TWO_TIER).collect()}
     assert two == {"a": "ban_candidate", "b": "review", "c": "review", "d": "none", "e": "review", "f": "review"}
+
+
+def test_revenue_summary_of_no_purchases_is_one_empty_row(spark):
+    ev = spark.createDataFrame([("e1", "u", "s", T(2024, 1, 1), "earn_soft", None, 10, 0, Decimal("0.00"), None)],
+                               ECONOMY_EVENTS)
+    rows_ = E.iap_revenue_summary(ev).collect()
+    assert len(rows_) == 1 and rows_[0]["count"] == 0 and rows_[0]["mean"] is None and rows_[0]["p50"] is None
