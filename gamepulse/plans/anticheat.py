@@ -115,14 +115,21 @@ def suspicion_trend(spark: SparkSession, root: str) -> DataFrame:
     return FT.suspicion_trend(FT.rolling_rule_flags(m, 10), stats)
 
 
-def score_drift(spark: SparkSession, root: str) -> DataFrame:
-    """Weekly 95th percentile of suspicion scores and its week-over-week change."""
+def score_drift(spark: SparkSession, root: str, tolerance: float | None = None) -> DataFrame:
+    """Weekly 95th percentile of suspicion scores and its week-over-week change.
+
+    With ``tolerance``, a ``drift_alert`` column marks weeks whose change exceeds it
+    in either direction (a retraining trigger).
+    """
     trend = materialize(suspicion_trend(spark, root).where(F.col("suspicion_score").isNotNull()))
     q = P.grouped_quantile(trend, ["week_start"], "suspicion_score", 0.95)
     w = Window.orderBy("week_start")
-    return q.select("week_start", F.col("n").cast("long").alias("players"),
-                    F.col("value_q").alias("p95"),
-                    (F.col("value_q") - F.lag("value_q").over(w)).alias("change"))
+    out = q.select("week_start", F.col("n").cast("long").alias("players"),
+                   F.col("value_q").alias("p95"),
+                   (F.col("value_q") - F.lag("value_q").over(w)).alias("change"))
+    if tolerance is not None:
+        out = out.withColumn("drift_alert", F.coalesce(F.abs(F.col("change")) > tolerance, F.lit(False)))
+    return out
 
 
 def training_window_features(spark: SparkSession, root: str, as_of=None) -> DataFrame:

@@ -44,3 +44,10 @@ CASES = [
 def test_job_matches_sql(spark, job, sql, folder):
     root = data_dir(folder)
     compare(job(spark, root), sql, root)
+
+
+def test_drift_alert_marks_large_changes(spark):
+    root = data_dir("sf0.001")
+    rows = J.score_drift(spark, root, tolerance=0.0).orderBy("week_start").collect()
+    for r in rows:
+        assert r["drift_alert"] == (r["change"] is not None and abs(r["change"]) > 0.0)

@@ -227,3 +227,9 @@ def test_revenue_summary_of_no_purchases_is_one_empty_row(spark):
                                ECONOMY_EVENTS)
     rows_ = E.iap_revenue_summary(ev).collect()
     assert len(rows_) == 1 and rows_[0]["count"] == 0 and rows_[0]["mean"] is None and rows_[0]["p50"] is None
+
+
+def test_table_preview_takes_first_rows_by_key(spark):
+    t = spark.createDataFrame([("b", 2), ("a", 1), ("c", 3), ("d", 4)], "k string, v int")
+    got = [(r["row"], r["row_json"]) for r in P.table_preview({"t": t}, 3).orderBy("row").collect()]
+    assert got == [(1, '{"k":"a","v":1}'), (2, '{"k":"b","v":2}'), (3, '{"k":"c","v":3}')]
