@@ -100,3 +100,18 @@ c AS (SELECT column_name, value, count(*) AS n FROM long WHERE value IS NOT NULL
 SELECT column_name, value, n,
        CAST(row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value) AS INTEGER) AS rank FROM c
 """
+
+
+TABLE_PROFILE_SQL = f"""
+WITH cols AS (
+  SELECT table_name, column_name, CAST(ordinal_position AS INTEGER) AS ordinal,
+         CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int' WHEN 'BIGINT' THEN 'bigint'
+              WHEN 'TIMESTAMP' THEN 'timestamp_ntz' WHEN 'DATE' THEN 'date' WHEN 'BOOLEAN' THEN 'boolean'
+              ELSE lower(data_type) END AS data_type
+  FROM information_schema.columns
+  WHERE table_name IN ({", ".join(f"'{t}'" for t in ALL_TABLES)})),
+n AS ({" UNION ALL ".join(f"SELECT '{t}' AS table_name, count(*) AS n_rows FROM {t}" for t in ALL_TABLES)})
+SELECT c.table_name, c.column_name, c.ordinal, c.data_type, n.n_rows,
+       CAST(count(*) OVER (PARTITION BY c.table_name) AS INTEGER) AS n_columns
+FROM cols c JOIN n USING (table_name)
+"""

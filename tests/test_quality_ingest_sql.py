@@ -12,6 +12,7 @@ CASES = [
     (Q.orphan_reference_report, Q.ORPHAN_REFERENCE_REPORT_SQL),
     (Q.match_contract_violations, Q.MATCH_CONTRACT_VIOLATIONS_SQL),
     (Q.null_profile, Q.NULL_PROFILE_SQL),
+    (Q.table_profile, Q.TABLE_PROFILE_SQL),
     (Q.attribute_value_counts, Q.ATTRIBUTE_VALUE_COUNTS_SQL),
     (I.economy_raw_load, I.ECONOMY_RAW_LOAD_SQL),
     (I.economy_kpi_refresh, I.ECONOMY_KPI_REFRESH_SQL),
