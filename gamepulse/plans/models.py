@@ -262,7 +262,7 @@ def cheat_model_scoring(spark: SparkSession, root: str) -> DataFrame:
 
 def escalation_tiers(spark: SparkSession, root: str) -> DataFrame:
     """Moderation tier per player from the boosted model's probability and the rule."""
-    eng = engineered_features(spark, root)
+    eng = materialize(engineered_features(spark, root))
     scored = score_players(spark, eng, Warehouse(spark), ("boosted_trees",))
     return policy.escalation_tiers(scored, FT.rule_flags(eng))
 
