@@ -31,7 +31,7 @@ def _tokens(docs: DataFrame, ids: DataFrame, ranks, words: int) -> DataFrame:
                 sets = W.ordered_sets(*W.shingles(words)(part), ranks.value)
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(part)), W.lists(*sets)], ["id", "tokens"])
 
-    return docs.join(small(store(ids)), "id", "left_semi").mapInArrow(split, "id long, tokens array<long>")
+    return docs.join(small(ids), "id", "left_semi").mapInArrow(split, "id long, tokens array<long>")
 
 
 def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80,
@@ -52,16 +52,16 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80,
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     ranks = spark.sparkContext.broadcast(W.rarity(texts.select("text"), W.shingles(words)))
     described = store(_described(texts, ranks, words, percent))
-    sets = store(J.distinct_sets(described))
-    rows = J.shared_prefix_tokens(sets)
+    sets = J.distinct_sets(described)
+    rarest = F.shiftrightunsigned(F.element_at("prefix", 1), int(W.LOW_BITS)).cast("int")
+    rows = J.shared_prefix_tokens(described, sets, rarest.alias("rarest"))
 
     def links(pairs: DataFrame) -> DataFrame:
-        ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        return store(J.verified(pairs, store(_tokens(texts, ids, ranks, words)), percent))
+        return store(J.verified(pairs, store(_tokens(texts, J.members(pairs), ranks, words)), percent))
 
-    typical = F.struct(F.shiftrightunsigned("rarest", 1), -F.col("id"))
-    centres = rows.groupBy("token").agg(F.max_by(F.struct(*[c for c in rows.columns if c != "token"]), typical).alias("row"))
-    first_pairs = store(J.candidates(rows, centres.select("token", "row.*"), percent, F.lit(True)))
+    typical = F.max(F.struct("rarest", -F.col("id"), "id", "n", "position")).alias("row")
+    centres = rows.groupBy("token").agg(typical).select("token", "row.id", "row.n", "row.position")
+    first_pairs = store(J.candidates(rows, centres, described, percent, F.lit(True)))
     found = links(first_pairs)
 
     grouped = (rows.join(J.components(found), "id", "left")
@@ -70,7 +70,7 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80,
             .agg(F.max_by("group", F.struct("count", "group")).alias("main"), F.count("*").alias("groups"))
             .where("groups > 1").select("token", "main"))
     apart = store(grouped.join(main, "token"))
-    rest = (J.candidates(apart.where("group != main"), apart, percent, F.expr("l.group != r.group"))
+    rest = (J.candidates(apart.where("group != main"), apart, described, percent, F.expr("l.group != r.group"))
             .join(first_pairs, ["a", "b"], "left_anti"))
     found = found.unionByName(links(store(rest)))
 

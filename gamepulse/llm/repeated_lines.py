@@ -14,17 +14,17 @@ from gamepulse.llm.tables import read, small, store
 _LINE = "id struct<doc_id: long, line: int>"
 
 
-def _line_sets(texts: DataFrame, ranks, min_words: int):
-    """Batches of (line ids, bounds, tokens) for the lines with at least ``min_words`` distinct words."""
+def _line_sets(texts: DataFrame, ranks, words: int, least: int):
+    """Batches of (line ids, bounds, tokens) for the lines with at least ``least`` distinct tokens."""
 
     def sets(batches):
         for batch in batches:
             for start, part in W.slices(W.text_bytes(batch.column(1))):
                 lines = [t.split(b"\n") for t in part]
                 counts = [len(x) for x in lines]
-                bounds, tokens = W.ordered_sets(*W.words([line for x in lines for line in x]), ranks.value)
+                bounds, tokens = W.ordered_sets(*W.shingles(words)([line for x in lines for line in x]), ranks.value)
                 n = np.diff(bounds)
-                keep = n >= min_words
+                keep = n >= least
                 ids = pa.StructArray.from_arrays(
                     [pa.array(np.repeat(batch.column(0).slice(start, len(part)).to_numpy(), counts)[keep]),
                      pa.array(np.concatenate([np.arange(c, dtype=np.int32) for c in counts])[keep])], ["doc_id", "line"])
@@ -33,21 +33,22 @@ def _line_sets(texts: DataFrame, ranks, min_words: int):
     return sets
 
 
-def repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 8,
+def repeated_lines(docs: DataFrame, percent: int = 80, words: int = 3, least: int = 6,
                    id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Lines (``doc_id``, ``line`` from 0) that match an earlier line.
 
-    Lines are ordered by document id, then position. Two lines match when the Jaccard
-    similarity of their sets of distinct words is at least ``percent``; of each matching
-    pair the later line is returned. Lines with fewer than ``min_words`` distinct words
-    take no part, nor do texts that are null or have no id. Rows under one id count as
-    one document.
+    Lines are ordered by document id, then position. A line's tokens are its distinct runs
+    of ``words`` words; single words would be shared by too many lines of a large corpus.
+    Two lines match when the Jaccard similarity of their tokens is at least ``percent``; of
+    each matching pair the later line is returned. Lines with fewer than ``least`` tokens
+    take no part, nor do texts that are null or have no id. Rows under one id count as one
+    document.
     """
     spark = docs.sparkSession
     texts = (docs.where(F.col(id_column).isNotNull() & F.col(text_column).isNotNull())
              .select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")))
-    ranks = spark.sparkContext.broadcast(W.rarity(texts.select("text"), W.words))
-    line_sets = _line_sets(texts, ranks, min_words)
+    ranks = spark.sparkContext.broadcast(W.rarity(texts.select("text"), W.shingles(words)))
+    line_sets = _line_sets(texts, ranks, words, least)
 
     def describe(batches):
         for ids, bounds, tokens in line_sets(batches):
@@ -58,20 +59,20 @@ def repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 8,
             yield pa.RecordBatch.from_arrays([ids, W.lists(bounds, tokens)], ["id", "tokens"])
 
     described = store(texts.mapInArrow(describe, f"{_LINE}, {W.DESCRIBED}"))
-    sets = store(J.distinct_sets(described))
-    rows = J.shared_prefix_tokens(sets)
+    sets = J.distinct_sets(described)
+    rows = J.shared_prefix_tokens(described, sets)
 
     def later(pairs: DataFrame) -> DataFrame:
         """Later line of each verified pair."""
-        ids = store(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+        ids = J.members(pairs)
         found = texts.join(small(store(ids.select("id.doc_id").distinct())), "doc_id", "left_semi")
         tokens = store(found.mapInArrow(split, f"{_LINE}, tokens array<long>").join(small(ids), "id", "left_semi"))
-        return store(J.verified(pairs, tokens, percent).select(F.greatest("a", "b").alias("id")).distinct())
+        return store(J.verified(pairs, tokens, percent).select(F.col("a").alias("id")).distinct())
 
-    first = rows.groupBy("token").agg(F.min_by(F.struct(*[c for c in rows.columns if c != "token"]), "id").alias("row"))
-    first_pairs = store(J.candidates(rows, first.select("token", "row.*"), percent, F.expr("l.id > r.id")))
+    first = rows.groupBy("token").agg(F.min(F.struct("id", "n", "position")).alias("row")).select("token", "row.*")
+    first_pairs = store(J.candidates(rows, first, described, percent, F.expr("l.id > r.id")))
     matched = later(first_pairs)
-    rest = (J.candidates(rows.join(small(matched), "id", "left_anti"), rows, percent, F.expr("l.id > r.id"))
+    rest = (J.candidates(rows.join(small(matched), "id", "left_anti"), rows, described, percent, F.expr("l.id > r.id"))
             .join(first_pairs, ["a", "b"], "left_anti"))
     matched = matched.unionByName(later(store(rest))).withColumn("matched", F.lit(True))
 
@@ -81,14 +82,14 @@ def repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 8,
             .where("matched or id != first").select("id.doc_id", "id.line").distinct())
 
 
-def drop_repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 8) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, percent: int = 80, words: int = 3, least: int = 6) -> DataFrame:
     """``docs`` without the lines that ``repeated_lines`` finds, plus ``lines_removed``.
 
     ``n_chars``, where present, is counted anew. Null texts stay null. A column named
     ``lines_removed`` is replaced.
     """
-    gone = (repeated_lines(docs, percent, min_words).groupBy("doc_id")
-            .agg(F.collect_list("line").alias("gone")).withColumnRenamed("doc_id", "gone_id"))
+    gone = store(repeated_lines(docs, percent, words, least).groupBy("doc_id")
+                 .agg(F.collect_list("line").alias("gone")).withColumnRenamed("doc_id", "gone_id"))
     row, old = F.col("row"), F.col("row.text")
     kept = F.array_join(F.filter(F.split(old, "\n"), lambda line, i: ~F.array_contains("gone", i)), "\n")
     text = F.when(F.col("gone").isNull(), old).otherwise(kept)
@@ -99,5 +100,5 @@ def drop_repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 8)
 
 
 def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
-    """All documents without lines that repeat at least 80% of an earlier line's words."""
+    """All documents without lines that are at least 80% similar to an earlier line."""
     return drop_repeated_lines(read(spark, root, "documents"))

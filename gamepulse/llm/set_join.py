@@ -1,9 +1,9 @@
 """Exact Jaccard similarity join over large collections of token sets.
 
 Sets come as a table with ``id`` (any orderable type) and the columns of
-``word_sets.described_sets``. Two similar sets always share a token of their rare
-prefixes; length, positional and parity filters then drop most pairs that cannot
-reach the threshold before any full set is read.
+``word_sets.described_sets``. Two different sets with a similarity above one half always
+share two tokens of their rare prefixes; length, positional and parity filters then drop
+most pairs that cannot reach the threshold before any full set is read.
 """
 
 from __future__ import annotations
@@ -17,19 +17,21 @@ _BITS = ["bits1", "bits2", "bits3", "bits4"]
 
 
 def distinct_sets(sets: DataFrame) -> DataFrame:
-    """One row per distinct set, under the smallest ``id`` that has it; empty sets go."""
-    rest = [*_BITS, "prefix"]
-    return (sets.where("n > 0 and id is not null").groupBy("n", "sum1", "sum2")
-            .agg(F.min("id").alias("id"), *[F.first(c).alias(c) for c in rest]))
+    """One row (n, sum1, sum2, id) per distinct set: the smallest ``id`` that has it."""
+    return store(sets.where("n > 0 and id is not null").groupBy("n", "sum1", "sum2").agg(F.min("id").alias("id")))
 
 
-def shared_prefix_tokens(sets: DataFrame) -> DataFrame:
-    """Rows (token, position, set) for the prefix tokens that at least two sets share."""
-    shared = store(sets.select(F.explode("prefix").alias("token")).groupBy("token").count()
-                   .where("count > 1").select("token"))
-    rows = sets.select("id", "n", *_BITS, F.element_at("prefix", 1).alias("rarest"),
-                       F.posexplode("prefix").alias("position", "token"))
-    return store(rows.join(small(shared), "token"))
+def shared_prefix_tokens(sets: DataFrame, distinct: DataFrame, *columns: Column) -> DataFrame:
+    """Rows (token, position, id, n, ``columns``) for the prefix tokens that several distinct sets share."""
+    shared = sets.select(F.explode("prefix").alias("token")).groupBy("token").count().where("count > 1").select("token")
+    rows = (sets.join(distinct.select("id"), "id", "left_semi")
+            .select("id", "n", *columns, F.posexplode("prefix").alias("position", "token")))
+    return store(rows.join(shared, "token"))
+
+
+def members(pairs: DataFrame) -> DataFrame:
+    """The distinct ids in ``pairs`` (a, b)."""
+    return store(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
 
 
 def overlap_needed(n1: Column, n2: Column, percent: int) -> Column:
@@ -37,19 +39,24 @@ def overlap_needed(n1: Column, n2: Column, percent: int) -> Column:
     return F.ceil((n1 + n2) * percent / (100 + percent))
 
 
-def candidates(left: DataFrame, right: DataFrame, percent: int, condition: Column) -> DataFrame:
-    """Distinct pairs (a, b) of ids of ``left`` and ``right`` rows that pass all filters.
+def candidates(left: DataFrame, right: DataFrame, sets: DataFrame, percent: int, condition: Column) -> DataFrame:
+    """Distinct pairs of ids (a > b) of ``left`` and ``right`` rows that pass all filters.
 
     ``condition`` may refer to the two sides as ``l`` and ``r``.
     """
     c = F.col
-    need = overlap_needed(c("l.n"), c("r.n"), percent)
     after = F.least(c("l.n") - c("l.position"), c("r.n") - c("r.position"))
-    odd = sum((F.bit_count(c(f"l.{b}").bitwiseXOR(c(f"r.{b}"))) for b in _BITS), F.lit(0))
-    return (left.alias("l").join(right.alias("r"), F.expr("l.token = r.token and l.id != r.id") & condition
-                                 & (F.least("l.n", "r.n") * 100 >= F.greatest("l.n", "r.n") * percent)
-                                 & (after >= need) & (odd <= c("l.n") + c("r.n") - need * 2))
-            .select(c("l.id").alias("a"), c("r.id").alias("b")).distinct())
+    pairs = store(left.alias("l").join(right.alias("r"), F.expr("l.token = r.token and l.id != r.id") & condition
+                                  & (F.least("l.n", "r.n") * 100 >= F.greatest("l.n", "r.n") * percent)
+                                  & (after + 1 >= overlap_needed(c("l.n"), c("r.n"), percent)))
+             .groupBy(F.greatest("l.id", "r.id").alias("a"), F.least("l.id", "r.id").alias("b"))
+             .agg(F.count("*").alias("common")).where("common > 1"))
+    described = store(sets.select("id", "n", *_BITS).join(small(members(pairs)), "id", "left_semi"))
+    for side in ("a", "b"):
+        pairs = pairs.join(described.toDF(side, *[f"{side}_{x}" for x in ("n", *_BITS)]), side)
+    odd = sum((F.bit_count(c(f"a_{x}").bitwiseXOR(c(f"b_{x}"))) for x in _BITS), F.lit(0))
+    most = c("a_n") + c("b_n") - overlap_needed(c("a_n"), c("b_n"), percent) * 2
+    return pairs.where(odd <= most).select("a", "b").distinct()
 
 
 def verified(pairs: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:

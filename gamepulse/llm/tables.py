@@ -11,6 +11,7 @@ from gamepulse.session import checkpoint_root
 
 #: Rows up to which a counted side of a join may be broadcast (a few dozen bytes each).
 BROADCAST_ROWS = 1_000_000
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -21,11 +22,17 @@ def store(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back.
 
     Later steps restart from these files if executors are lost, and the planner
-    knows the size of what was written.
+    knows the size of what was written. The shuffle files behind ``df`` go at once.
     """
-    path = f"{checkpoint_root(df.sparkSession)}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/{uuid.uuid4().hex}"
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:

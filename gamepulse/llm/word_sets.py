@@ -2,7 +2,7 @@
 
 Texts are hashed a slice at a time with numpy inside Spark tasks. A word is a run of
 bytes other than ASCII white space, with A-Z in lower case. Each word or shingle
-becomes a 64-bit token. Its upper 20 bits name a bucket; buckets are numbered by how
+becomes a 64-bit token. Its upper 22 bits name a bucket; buckets are numbered by how
 often the corpus uses them, so that sorting tokens as unsigned integers sorts them
 from rare to common. The renumbering is one to one, so tokens stay full hashes.
 """
@@ -17,11 +17,12 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-BUCKET_BITS = 20
+BUCKET_BITS = 22
 LOW_BITS = np.uint64(64 - BUCKET_BITS)
 LOW_MASK = np.uint64((1 << (64 - BUCKET_BITS)) - 1)
 SLICE_BYTES = 1 << 20
 PART = 1 << 14
+MOST_PER_TASK = (1 << 16) - 1
 
 _BASE = 0x9E3779B97F4A7C15
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -104,25 +105,31 @@ def text_bytes(column: pa.Array) -> list[bytes]:
 def rarity(texts: DataFrame, tokenizer: Tokenizer) -> np.ndarray:
     """Number the token buckets by their count in the single column ``texts``, rarest first.
 
-    Counts cover every text. Each task returns one fixed-size table of counts, and the
-    sum, 2**20 numbers whatever the corpus size, is all that reaches the driver.
+    Counts cover every text; a task's share of one count ends at ``MOST_PER_TASK``, beyond
+    which no order is needed. Each task returns one fixed-size table of counts. Their sum,
+    2**22 numbers whatever the corpus size, is all that reaches the driver.
     """
 
     def count(batches):
-        table = np.zeros(1 << BUCKET_BITS, np.int64)
+        table, waiting, held = np.zeros(1 << BUCKET_BITS, np.int64), [], 0
         for batch in batches:
             for _, part in slices(text_bytes(batch.column(0))):
-                table += np.bincount((tokenizer(part)[1] >> LOW_BITS).astype(np.int64), minlength=len(table))
-        parts = table.reshape(-1, PART)
+                waiting.append((tokenizer(part)[1] >> LOW_BITS).astype(np.int32))
+                held += len(waiting[-1])
+                if held > len(table):
+                    table += np.bincount(np.concatenate(waiting), minlength=len(table))
+                    waiting, held = [], 0
+        table += np.bincount(np.concatenate([np.zeros(0, np.int32), *waiting]), minlength=len(table))
+        parts = np.minimum(table, MOST_PER_TASK).astype(np.uint16).reshape(-1, PART)
         yield pa.RecordBatch.from_pydict({"part": np.arange(len(parts)), "counts": [p.tobytes() for p in parts]})
 
     def add(frame: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(c, np.int64) for c in frame["counts"])
+        total = sum(np.frombuffer(c, np.uint16).astype(np.int64) for c in frame["counts"])
         return pd.DataFrame({"part": frame["part"].iloc[:1], "counts": [total.tobytes()]})
 
     schema = "part long, counts binary"
     sums = texts.mapInArrow(count, schema).groupBy("part").applyInPandas(add, schema).toPandas()
-    table = np.zeros((1 << BUCKET_BITS) // PART * PART, np.int64)
+    table = np.zeros(1 << BUCKET_BITS, np.int64)
     for part, counts in zip(sums["part"], sums["counts"]):
         table[part * PART:(part + 1) * PART] = np.frombuffer(counts, np.int64)
     ranks = np.empty(len(table), np.uint64)
@@ -150,7 +157,7 @@ def described_sets(bounds: np.ndarray, tokens: np.ndarray, percent: int) -> dict
 
     n: size. sum1, sum2: equal for equal sets. bits1..bits4: for each of 256 token
     classes, whether the set holds an odd number. prefix: the rarest tokens, of which
-    any two similar sets share at least one.
+    any two similar but different sets share at least two, for a ``percent`` above 50.
     """
     n = np.diff(bounds)
     owner = np.repeat(np.arange(len(n)), n)
@@ -160,7 +167,7 @@ def described_sets(bounds: np.ndarray, tokens: np.ndarray, percent: int) -> dict
     for values in (tokens, _mix(tokens)):
         total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values)))
         sums.append((total[bounds[1:]] - total[bounds[:-1]]).view(np.int64))
-    length = np.where(n > 0, n - (n * percent + 99) // 100 + 1, 0)
+    length = np.minimum(n, n - (n * percent + 99) // 100 + 2)
     in_prefix = np.arange(len(tokens)) - np.repeat(bounds[:-1], n) < np.repeat(length, n)
     return {"n": n, "sum1": sums[0], "sum2": sums[1], "bits1": bits[:, 0], "bits2": bits[:, 1],
             "bits3": bits[:, 2], "bits4": bits[:, 3],

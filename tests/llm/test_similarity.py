@@ -80,19 +80,19 @@ def test_one_document_of_each_class_stays(documents):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(wanted)
 
 
-@pytest.mark.parametrize("seed, percent, least", [(5, 80, 8), (6, 60, 1)])
-def test_repeated_lines_match_all_pairs(documents, seed, percent, least):
+@pytest.mark.parametrize("seed, percent, size, least", [(5, 80, 3, 6), (6, 60, 1, 1)])
+def test_repeated_lines_match_all_pairs(documents, seed, percent, size, least):
     rows = corpus(seed, 50)
-    lines = [((i, k), set(ascii_words(line))) for i, t in rows if t is not None for k, line in enumerate(t.split("\n"))]
+    lines = [((i, k), runs(line, size)) for i, t in rows if t is not None for k, line in enumerate(t.split("\n"))]
     lines = sorted((at, s) for at, s in lines if len(s) >= least)
     wanted = {at for n, (at, s) in enumerate(lines) if any(similar(s, t, percent) for _, t in lines[:n])}
-    found = {(r.doc_id, r.line) for r in repeated_lines(documents(rows).repartition(4), percent, least).collect()}
+    found = {(r.doc_id, r.line) for r in repeated_lines(documents(rows).repartition(4), percent, size, least).collect()}
     assert found == wanted
 
 
 def test_repeated_lines_leave_the_rest_as_it_was(documents):
     line = "one two three four five six seven eight nine"
-    rows = [(1, f"First.\n{line}\n\nend"), (2, f"{line} ten\n  kept  as is\t\n"), (3, None), (None, line), (4, line), (5, "")]
+    rows = [(1, f"First.\n{line}\n\nend"), (2, f"{line}  ten\n  kept  as is\t\n"), (3, None), (None, line), (4, line), (5, "")]
     extra = documents(rows).selectExpr("*", "1 as gone", "2 as lines_removed", "3 as line", "'x' as id")
     found = {r.doc_id: (r.text, r.lines_removed, r.n_chars) for r in drop_repeated_lines(extra).collect()}
     assert found == {1: (rows[0][1], 0, len(rows[0][1])), 2: ("  kept  as is\t\n", 1, 15), 3: (None, 0, None),
