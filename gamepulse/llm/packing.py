@@ -2,50 +2,51 @@
 
 from __future__ import annotations
 
+import base64
 import os
 import zlib
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamepulse.llm.tables import read
-from gamepulse.llm.word_sets import slices
 
 END_ID = 0
+#: Splits a text into the parts that byte-level BPE merges within.
+SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 OPEN_SEQUENCES = 65_536
 
 
-def tokenized_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, with_ids: bool = False,
+def tokenized_pieces(docs: DataFrame, ranks_file: str, capacity: int = 2048, with_ids: bool = False,
                      id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Token pieces of every document: id, ``piece``, ``start``, ``length`` and ``ids_crc32``.
 
     A document is its text's tokens followed by id 0; a null text counts as empty. Only
     documents longer than ``capacity`` are cut. All their pieces are full but the first,
-    which takes the remainder. ``with_ids`` adds the ids as little-endian 32-bit numbers.
+    which takes the remainder. ``ranks_file`` lists a byte-level BPE vocabulary, one Base64
+    token and its id per line. ``with_ids`` adds the ids as little-endian 32-bit numbers.
     """
-    with open(tokenizer_file, encoding="utf-8") as file:
-        model = docs.sparkSession.sparkContext.broadcast(file.read())
+    with open(ranks_file, "rb") as file:
+        ranks = docs.sparkSession.sparkContext.broadcast(
+            {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)})
 
     def encode(batches):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-        tokenizer = Tokenizer.from_str(model.value)
-        tokenizer.encode_special_tokens = True
+        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks.value, special_tokens={})
         for batch in batches:
-            doc_ids, texts = batch.column(0).to_pylist(), [t or "" for t in batch.column(1).to_pylist()]
-            for first, part in slices(texts):
-                rows = []
-                for doc_id, found in zip(doc_ids[first:], tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                    ids = np.array([*found.ids, END_ID], "<u4")
-                    cut = len(ids) % capacity or capacity
-                    for piece, end in enumerate(range(cut, len(ids) + 1, capacity)):
-                        start = end - capacity if piece else 0
-                        data = ids[start:end].tobytes()
-                        rows.append((doc_id, piece, start, end - start, zlib.crc32(data), data if with_ids else None))
+            rows = []
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                ids = np.array([*encoding.encode_ordinary(text or ""), END_ID], "<u4")
+                cut = len(ids) % capacity or capacity
+                for piece, end in enumerate(range(cut, len(ids) + 1, capacity)):
+                    start = end - capacity if piece else 0
+                    data = ids[start:end].tobytes()
+                    rows.append((doc_id, piece, start, end - start, zlib.crc32(data), data if with_ids else None))
+            if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
     names = ["id", "piece", "start", "length", "ids_crc32", "ids"]
@@ -126,7 +127,7 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     return pack_documents(read(spark, root, "documents"))
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+def pack_documents(docs: DataFrame, ranks_file: str | None = None) -> DataFrame:
     """Tokenize and pack ``docs``; by default with the byte-level BPE file in TOKENIZER_DIR."""
-    path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return packed(tokenized_pieces(docs, path))

@@ -56,19 +56,19 @@ def revealing_words(found: DataFrame, generalise_at: float = 0.9, remove_at: flo
     are returned. Only words near the value in ``support`` different surroundings qualify,
     so copies of a text add no evidence.
     """
-    value = found.select("text", F.explode("base").alias("v")).select(
-        F.lower(F.regexp_replace(F.substring("text", F.col("v.start") + 1, F.col("v.end") - F.col("v.start")), r"[ ().-]", "")).alias("value"),
-        F.lower(F.substring("text", F.greatest(F.col("v.start") - NEAR, F.lit(0)) + 1, F.least(F.col("v.start"), F.lit(NEAR)))).alias("before"),
-        F.lower(F.substring("text", F.col("v.end") + 1, F.lit(NEAR))).alias("after"))
+    start, end = F.col("v.start"), F.col("v.end")
+    value = store(found.select("text", F.explode("base").alias("v")).select(
+        F.lower(F.regexp_replace(F.substring("text", start + 1, end - start), r"[ ().-]", "")).alias("value"),
+        F.lower(F.substring("text", F.greatest(start - NEAR, F.lit(0)) + 1, F.least(start, F.lit(NEAR)))).alias("before"),
+        F.lower(F.substring("text", end + 1, F.lit(NEAR))).alias("after")))
     near = value.select("value", F.xxhash64("before", "after").alias("place"), F.explode(F.array_distinct(
         F.regexp_extract_all(F.concat_ws(" ", "before", "after"), F.lit(WORD), F.lit(0)))).alias("word"))
     pairs = store(near.groupBy("value", "word").agg(F.count_distinct("place").alias("places"), F.count("*").alias("together"))
                   .where(F.col("places") >= support))
-    uses = store(value.groupBy("value").agg(F.count("*").alias("uses")).join(small(store(pairs.select("value").distinct())), "value"))
-    known = small(store(pairs.select("word").distinct()))
+    uses = value.groupBy("value").agg(F.count("*").alias("uses"))
     words = F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))
-    totals = found.select(F.explode(words).alias("word")).join(known, "word").groupBy("word").agg(F.count("*").alias("total"))
-    length = found.agg(F.sum(F.size(F.split("text", " "))).alias("n")).first().n if not pairs.isEmpty() else 1
+    totals = store(found.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("total")))
+    length = totals.agg(F.sum("total").alias("n")).first().n or 1
     told = 1 + F.log(F.least(F.lit(1.0), F.col("together") / F.col("total"))) / F.log(F.lit(float(length)) / F.col("uses"))
     return store(pairs.join(uses, "value").join(totals, "word").groupBy("word").agg(F.max(told).alias("told"))
                  .where(F.col("told") >= generalise_at)
