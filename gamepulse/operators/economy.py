@@ -270,13 +270,12 @@ def daily_sessions(sessions: DataFrame) -> DataFrame:
 def item_type_mix(events: DataFrame, items: DataFrame) -> DataFrame:
     """Events carrying a known item, by item type, with their percentage share.
 
-    The catalogue is tiny and fixed-size, so it joins by broadcast; events are
-    counted per item first so the join sees one row per item.
+    Events are counted per item first, so the join sees one row per item.
     """
     ev = unique_rows(events.where(F.col("item_id").isNotNull()), "event_id", ["item_id"])
     per_item = ev.groupBy("item_id").agg(F.count(F.lit(1)).alias("_n"))
     cat = items.where(F.col("item_type").isNotNull()).select("item_id", "item_type")
-    typed = per_item.join(F.broadcast(cat), "item_id", "inner")
+    typed = per_item.join(cat, "item_id", "inner")
     by_type = typed.groupBy("item_type").agg(F.sum("_n").cast("long").alias("n"))
     w = Window.partitionBy(F.lit(1))
     return by_type.select("item_type", "n",

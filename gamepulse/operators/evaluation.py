@@ -182,7 +182,7 @@ def pr_curve(points: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 def average_precision(points: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Step-sum average precision: sum of recall increments times precision."""
     keys = list(keys)
-    term = F.col("pos") / F.col("P") * (F.col("tp") / (F.col("tp") + F.col("fp")))
+    term = F.try_divide("pos", "P") * (F.col("tp") / (F.col("tp") + F.col("fp")))
     aggs = [F.sum(term).alias("_ap"), F.first("P").alias("_P")]
     a = points.groupBy(*keys).agg(*aggs) if keys else points.agg(*aggs)
     return a.select(*keys, F.when(F.col("_P") > 0, F.col("_ap")).alias("ap"))

@@ -182,91 +182,53 @@ def rule_flags(features: DataFrame) -> DataFrame:
                                       "avg_reaction_time_ms", "matches_played", "cheater_flag")
 
 
-#: Players with more matches than this get their rolling window split into chunks.
-HOT_PLAYER_ROWS = 50_000
-#: At most this many players are treated as hot (each holds > 1/MAX_HOT_KEYS of all rows).
-MAX_HOT_KEYS = 1000
+#: Matches of one player that a task frames together.
+SLICE_ROWS = 10_000
 
 
-def hot_keys(rows: DataFrame, part: str, hot_rows: int = HOT_PLAYER_ROWS) -> list:
-    """Keys holding more than ``max(hot_rows, total / MAX_HOT_KEYS)`` rows.
+def _sliced(rows: DataFrame, n: int, slice_rows: int) -> DataFrame:
+    """Number each player's matches and cut them into slices of ``slice_rows``.
 
-    At most ``MAX_HOT_KEYS`` keys can qualify, so the list brought back is
-    bounded whatever the data size.
+    A match's number is the count of the player's matches on earlier dates plus its place
+    on its own date. Each slice also gets the ``n - 1`` matches before it (``_before``), so
+    windows over ``player_id`` and ``_slice`` see whole frames.
     """
-    counts = rows.groupBy(part).agg(F.count(F.lit(1)).alias("_rows"))
-    total = counts.select(F.sum("_rows")).scalar()
-    limit = F.greatest(F.lit(hot_rows).cast("double"), total.cast("double") / F.lit(float(MAX_HOT_KEYS)))
-    return [r[0] for r in counts.where(F.col("_rows") > limit).select(part).limit(MAX_HOT_KEYS).collect()]
-
-
-def _chunked_trailing_window(rows: DataFrame, n: int, part: str, order_date: str, order_id: str,
-                             hot: list) -> DataFrame:
-    """Attach each row's trailing-``n`` frame partition without one task per heavy key.
-
-    Rows are ordered per ``part`` by ``order_date`` ascending, then ``order_id``
-    descending. Keys in ``hot`` are cut into chunks, one per date and
-    two-character id prefix, which respects that order; every other key stays
-    one chunk. Each chunk of a hot key gets a halo of the ``n - 1`` rows
-    preceding it, taken from the tails of the previous ``n - 1`` non-empty
-    chunks. Returns the rows plus halo rows (``_halo`` true) keyed by
-    ``(part, _cd, _cp)`` for a window partitioned by them.
-    """
-    k = n - 1
-    if not hot:
-        return (rows.withColumn("_cd", F.lit(None).cast("date")).withColumn("_cp", F.lit(""))
-                .withColumn("_halo", F.lit(False)))
-    is_hot = F.col(part).isin(*hot)
-    keyed = (rows.withColumn("_cd", F.when(is_hot, F.col(order_date)))
-             .withColumn("_cp", F.when(is_hot, F.substring(order_id, 1, 2)).otherwise(F.lit(""))))
-    chunk_cols = [part, "_cd", "_cp"]
-    hot_rows_df = keyed.where(is_hot)
-    # The last k rows of every hot chunk (rank filter -> partial limit before the exchange).
-    w_tail = Window.partitionBy(*chunk_cols).orderBy(F.col(order_date).desc(), F.col(order_id).asc())
-    tails = hot_rows_df.withColumn("_t", F.row_number().over(w_tail)).where(F.col("_t") <= k).drop("_t")
-    # For every non-empty hot chunk, the previous k non-empty chunks of the same key.
-    chunks = hot_rows_df.groupBy(*chunk_cols).agg(F.count(F.lit(1)).alias("_n"))
-    w_prev = (Window.partitionBy(part).orderBy(F.col("_cd").asc(), F.col("_cp").desc())
-              .rowsBetween(-k, -1))
-    prev = chunks.select(*chunk_cols, F.collect_list(F.struct(F.col("_cd").alias("pd"), F.col("_cp").alias("pp")))
-                         .over(w_prev).alias("_prev"))
-    links = prev.select(*chunk_cols, F.explode("_prev").alias("_pv")).select(
-        *chunk_cols, F.col("_pv.pd").alias("_pd"), F.col("_pv.pp").alias("_pp"))
-    halo = links.join(tails.withColumnRenamed("_cd", "_pd").withColumnRenamed("_cp", "_pp"),
-                      [part, "_pd", "_pp"]).drop("_pd", "_pp")
-    w_halo = Window.partitionBy(*chunk_cols).orderBy(F.col(order_date).desc(), F.col(order_id).asc())
-    halo = halo.withColumn("_h", F.row_number().over(w_halo)).where(F.col("_h") <= k).drop("_h")
-    return keyed.withColumn("_halo", F.lit(False)).unionByName(halo.withColumn("_halo", F.lit(True)))
-
-
-def rolling_rule_flags(matches: DataFrame, n: int = 10, hot_rows: int = HOT_PLAYER_ROWS) -> DataFrame:
+    days = rows.groupBy("player_id", "match_date").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("player_id").orderBy("match_date").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("player_id", "match_date", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_earlier"))
+    place = F.row_number().over(Window.partitionBy("player_id", "match_date").orderBy(F.col("match_id").desc()))
+    number = F.col("_earlier") + place - 1
+    home = F.floor(F.col("_number") / slice_rows)
+    last = F.floor((F.col("_number") + n - 1) / slice_rows)
+    return (rows.join(days, ["player_id", "match_date"]).withColumn("_number", number).drop("_earlier")
+            .withColumn("_home", home).withColumn("_slice", F.explode(F.sequence("_home", last)))
+            .withColumn("_before", F.col("_slice") != F.col("_home")).drop("_home"))
+
+
+def rolling_rule_flags(matches: DataFrame, n: int = 10, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """The three-threshold rule after every match, over the trailing N matches.
 
     Each player's matches run in date order (ties by match_id descending); the
-    window holds the match and up to N - 1 earlier ones. Heavy players (a
-    bounded list found first) have their windows split into date/id-prefix
-    chunks with a halo of preceding rows, so a player with a huge history is
-    spread over many tasks; every mean rounds the exact windowed sum half away
-    from zero.
+    window holds the match and up to N - 1 earlier ones. Histories are framed in
+    slices of ``slice_rows`` matches, so a player with a very long one is spread
+    over many tasks. Every mean rounds the exact windowed sum half away from zero.
     """
     m = unique_matches(matches.where(F.col("match_date").isNotNull())).select(
         "match_id", "player_id", "match_date", "accuracy", "headshot_rate", "avg_reaction_time_ms")
-    framed = _chunked_trailing_window(m, n, "player_id", "match_date", "match_id",
-                                      hot_keys(m, "player_id", hot_rows))
-    w = (Window.partitionBy("player_id", "_cd", "_cp").orderBy(F.col("match_date").asc(), F.col("match_id").desc())
-         .rowsBetween(-(n - 1), 0))
+    w = Window.partitionBy("player_id", "_slice").orderBy("_number").rowsBetween(-(n - 1), 0)
 
     def wmean(col: str, scale: int, digits: int) -> Column:
         s = (F.sum(F.col(col)).over(w) * F.lit(10 ** scale)).cast("decimal(38,0)")
         c = F.count(F.col(col)).over(w) * F.lit(10 ** scale)
         return round_ratio_half_up(s, c, digits)
 
-    out = framed.select("match_id", "player_id", "match_date", "_halo",
-                        F.count(F.lit(1)).over(w).cast("int").alias("window_matches"),
-                        wmean("accuracy", 4, 4).alias("mean_accuracy"),
-                        wmean("headshot_rate", 4, 4).alias("mean_headshot_rate"),
-                        wmean("avg_reaction_time_ms", 1, 2).alias("mean_reaction_time_ms"))
-    out = out.where(~F.col("_halo")).drop("_halo")
+    out = _sliced(m, n, slice_rows).select(
+        "match_id", "player_id", "match_date", "_before",
+        F.count(F.lit(1)).over(w).cast("int").alias("window_matches"),
+        wmean("accuracy", 4, 4).alias("mean_accuracy"),
+        wmean("headshot_rate", 4, 4).alias("mean_headshot_rate"),
+        wmean("avg_reaction_time_ms", 1, 2).alias("mean_reaction_time_ms"))
+    out = out.where(~F.col("_before")).drop("_before")
     return out.withColumn("flagged", rule_hit(F.col("mean_accuracy"), F.col("mean_headshot_rate"),
                                               F.col("mean_reaction_time_ms")))
 

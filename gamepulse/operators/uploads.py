@@ -20,9 +20,9 @@ DEC_COLS = {"accuracy": (6, 4), "headshot_rate": (6, 4), "avg_reaction_time_ms":
 #: Field spellings uploaders use for a missing value.
 MISSING_TOKENS = ["", "n/a", "nan", "-", "null"]
 
-_INT_RE = r"^[+-]?[0-9]+$"
-_DEC_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-_DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_INT_RE = r"^[+-]?[0-9]+\z"
+_DEC_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+_DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _field(i: int) -> Column:
@@ -36,7 +36,7 @@ def parse_upload_lines(uploads: DataFrame) -> DataFrame:
     ``reason``: null for an accepted line, else why it was rejected.
     """
     data = uploads.where(F.col("line_no") != 1)
-    body = F.regexp_replace(F.col("line"), "\r$", "")
+    body = F.regexp_replace(F.col("line"), r"\r\z", "")
     parts = F.transform(F.split(body, ",", -1), lambda x: F.trim(x))
     d = data.select("upload_id", "line_no", "line", "uploaded_at", parts.alias("_f"))
     idx = {c: i for i, c in enumerate(MATCH_COLUMNS)}

@@ -89,7 +89,8 @@ def refresh_economy_kpis(spark: SparkSession, root: str, warehouse: Warehouse) -
     sessions = read_table(spark, root, "sessions")
     events = read_table(spark, root, "economy_events")
     warehouse.create_layers("curated")
-    arpu = E.daily_arpu_arppu(E.daily_active_users(sessions), E.daily_revenue(events))
+    warehouse.replace_table(E.daily_revenue(events), "curated", "daily_revenue")
+    arpu = E.daily_arpu_arppu(E.daily_active_users(sessions), warehouse.read_table("curated", "daily_revenue"))
     warehouse.replace_table(E.daily_kpis(arpu), "curated", "daily_kpis")
     daily = warehouse.read_table("curated", "daily_kpis")
     warehouse.replace_table(E.retention_cohorts(users, sessions), "curated", "retention_cohorts")
@@ -98,7 +99,7 @@ def refresh_economy_kpis(spark: SparkSession, root: str, warehouse: Warehouse) -
     warehouse.replace_table(E.engagement_funnel(users, sessions, events), "curated", "engagement_funnel")
     views = {
         "v_daily_active_users": "SELECT activity_date, dau FROM curated.daily_kpis",
-        "v_daily_revenue": "SELECT activity_date AS revenue_date, total_revenue, payers FROM curated.daily_kpis",
+        "v_daily_revenue": "SELECT revenue_date, total_revenue, payers FROM curated.daily_revenue",
         "v_daily_arpu_arppu": "SELECT activity_date, dau, total_revenue, payers, arpu, arppu FROM curated.daily_kpis",
         "v_retention_cohorts": "SELECT * FROM curated.retention_cohorts",
         "v_engagement_funnel": "SELECT * FROM curated.engagement_funnel",

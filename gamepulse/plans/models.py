@@ -40,7 +40,7 @@ def save_model(model: PipelineModel, warehouse: Warehouse, name: str,
     """Save a fitted pipeline as a new version ``models/<name>/<version>``.
 
     Optional population statistics are stored inside the version; a marker file
-    written last makes the version visible to :func:`load_model`, so a reader
+    written last shows that the version is complete, so a reader
     never loads a half-written model and earlier versions stay loadable.
     """
     path = f"{model_dir(warehouse, name)}/{Warehouse.new_version()}"
@@ -51,20 +51,35 @@ def save_model(model: PipelineModel, warehouse: Warehouse, name: str,
     return path
 
 
-def latest_model_path(warehouse: Warehouse, name: str) -> str | None:
-    base = model_dir(warehouse, name)
+MODEL_SET = "cheat_models"
+
+
+def save_model_set(fitted: dict[str, PipelineModel], warehouse: Warehouse, stats: DataFrame) -> str:
+    """Save models trained together, with their population statistics, as one new version.
+
+    The marker comes last, so readers see all of a version or an earlier one.
+    """
+    path = f"{model_dir(warehouse, MODEL_SET)}/{Warehouse.new_version()}"
+    for name, model in fitted.items():
+        model.write().save(f"{path}/{name}")
+    stats.write.parquet(f"{path}/population_stats")
+    warehouse.write_text(f"{path}/{COMMITTED}", "committed\n")
+    return path
+
+
+def latest_model_set(warehouse: Warehouse) -> str:
+    """Folder of the newest complete model set; fail clearly when none was trained."""
+    base = model_dir(warehouse, MODEL_SET)
     versions = [v for v in warehouse.list_dirs(base)
                 if v.startswith("v") and warehouse.exists(f"{base}/{v}/{COMMITTED}")]
-    return f"{base}/{versions[-1]}" if versions else None
+    if not versions:
+        raise ModelMissing(f"no saved cheat models under {base}; run cheat_model_training first")
+    return f"{base}/{versions[-1]}"
 
 
-def load_model(warehouse: Warehouse, name: str, path: str | None = None) -> PipelineModel:
-    """Load the newest saved version of a pipeline; fail clearly when it was never trained."""
-    target = path or latest_model_path(warehouse, name)
-    if target is None or not warehouse.exists(f"{target}/metadata"):
-        raise ModelMissing(f"saved model '{name}' not found under {model_dir(warehouse, name)}; "
-                           "run cheat_model_training first")
-    return PipelineModel.load(target)
+def load_model(warehouse: Warehouse, name: str, model_set: str | None = None) -> PipelineModel:
+    """Load one model of a set, by default of the newest."""
+    return PipelineModel.load(f"{model_set or latest_model_set(warehouse)}/{name}")
 
 
 def prepared(engineered: DataFrame, seed: int = 42) -> DataFrame:
@@ -145,7 +160,7 @@ def _train_one(spark: SparkSession, root: str, name: str) -> DataFrame:
     engineered = materialize(engineered_features(spark, root))
     wide = prepared(engineered)
     model = fit_model(name, wide)
-    save_model(model, Warehouse(spark), name, FT.population_stats(engineered))
+    save_model(model, Warehouse(spark), f"single/{name}", FT.population_stats(engineered))
     return held_out_scores(model, wide, name).drop("model")
 
 
@@ -225,11 +240,10 @@ def train_cheat_models(spark: SparkSession, root: str, warehouse: Warehouse) ->
                             "curated", "cheat_test_set")
     stats = FT.population_stats(warehouse.read_table("curated", "player_features_last10"))
     fitted = fit_models(M.MODEL_NAMES, wide)
+    save_model_set(fitted, warehouse, stats)
     out = None
     for name in M.MODEL_NAMES:
-        model = fitted[name]
-        save_model(model, warehouse, name, stats)
-        part = held_out_scores(model, wide, name)
+        part = held_out_scores(fitted[name], wide, name)
         out = part if out is None else out.unionByName(part)
     q = held_out_quality(out)
     order = spark.createDataFrame([(n, i) for i, n in enumerate(M.MODEL_NAMES)], "model string, _o int")
@@ -244,7 +258,8 @@ def cheat_model_training(spark: SparkSession, root: str) -> DataFrame:
 def score_players(spark: SparkSession, engineered: DataFrame, warehouse: Warehouse,
                   names=tuple(M.MODEL_NAMES)) -> DataFrame:
     """Score every player with each saved model (fails clearly if one is missing)."""
-    models = {n: load_model(warehouse, n) for n in names}
+    model_set = latest_model_set(warehouse)
+    models = {n: load_model(warehouse, n, model_set) for n in names}
     wide = M.wide_features(engineered.select(
         "player_id", F.col("cheater_flag").cast("int").alias("label"),
         F.array(*[F.col(c).cast("double") for c in M.MODEL_FEATURES]).alias("features")))
@@ -297,66 +312,40 @@ def monthly_retraining(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "as_of date, players long, cheaters long, held_out_auc double")
 
 
-def load_population_stats(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
-    """Z-score statistics saved with the newest boosted model at training time."""
-    version = latest_model_path(warehouse, "boosted_trees")
-    path = f"{version}/population_stats" if version else None
-    if path is None or not warehouse.exists(path):
-        raise ModelMissing("population statistics of the boosted model not found; run cheat_model_training first")
-    return spark.read.parquet(path)
-
-
 def streaming_player_rescore(spark: SparkSession, root: str) -> DataFrame:
     """Keep player cheat probabilities current as match uploads stream in."""
     from gamepulse.streaming.matches import rescore_players
     wh = Warehouse(spark)
-    model = load_model(wh, "boosted_trees")
-    return rescore_players(spark, root, model, load_population_stats(spark, wh))
-
-
-def saved_held_out_scores(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
-    """Score the saved held-out players with each saved model (evaluation after training).
-
-    Reads the held-out set and the three models written by
-    :func:`train_cheat_models`; fails clearly when either is missing.
-    """
-    try:
-        test = warehouse.read_table("curated", "cheat_test_set")
-    except TableMissing as exc:
-        raise ModelMissing(f"{exc}; run cheat_model_training first") from exc
-    wide = M.wide_features(test)
-    out = None
-    for name in M.MODEL_NAMES:
-        part = M.score(load_model(warehouse, name), wide, name)
-        out = part if out is None else out.unionByName(part)
-    return out
+    model_set = latest_model_set(wh)
+    return rescore_players(spark, root, load_model(wh, "boosted_trees", model_set),
+                           spark.read.parquet(f"{model_set}/population_stats"), model_set)
 
 
 def model_classification_reports(spark: SparkSession, root: str) -> DataFrame:
-    """Held-out per-class precision, recall, F1 and support of each saved model."""
-    s = saved_held_out_scores(spark, Warehouse(spark)).select(
+    """Held-out per-class precision, recall, F1 and support of each cheat model."""
+    s = _all_held_out(spark, root).select(
         "model", F.col("label").alias("actual"), F.col("prediction").alias("predicted"))
     return V.classification_report(V.confusion_matrix(s, ["model"]), ["model"])
 
 
-def _saved_points(spark: SparkSession) -> DataFrame:
-    s = saved_held_out_scores(spark, Warehouse(spark))
+def _held_out_points(spark: SparkSession, root: str) -> DataFrame:
+    s = _all_held_out(spark, root)
     return V.score_points(s.select("model", "label", F.col("probability").alias("score")), ["model"])
 
 
 def model_roc_curves(spark: SparkSession, root: str) -> DataFrame:
-    """Held-out ROC curve points of each saved model."""
-    return V.roc_curve(_saved_points(spark), ["model"])
+    """Held-out ROC curve points of each cheat model."""
+    return V.roc_curve(_held_out_points(spark, root), ["model"])
 
 
 def model_pr_curves(spark: SparkSession, root: str) -> DataFrame:
-    """Held-out precision-recall curve of each saved model, with its average precision."""
-    pts = materialize(_saved_points(spark))
+    """Held-out precision-recall curve of each cheat model, with its average precision."""
+    pts = materialize(_held_out_points(spark, root))
     ap = V.average_precision(pts, ["model"])
     return V.pr_curve(pts, ["model"]).join(ap, "model", "left")
 
 
 def model_comparison(spark: SparkSession, root: str) -> DataFrame:
-    """One row per saved model: held-out cheater precision, recall, F1 and ROC AUC at 4 decimals."""
-    q = held_out_quality(saved_held_out_scores(spark, Warehouse(spark)))
+    """One row per cheat model: held-out cheater precision, recall, F1 and ROC AUC at 4 decimals."""
+    q = held_out_quality(_all_held_out(spark, root))
     return q.select("model", *[F.bround(c, 4).alias(c) for c in ["precision", "recall", "f1", "roc_auc"]])

@@ -112,15 +112,12 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
-        self._publish(layer, name, path, partition_by)
+        self._publish(layer, name, path)
         return path
 
-    def _publish(self, layer: str, name: str, path: str, partition_by: Sequence[str]) -> None:
-        qualified = f"{layer}.{name}"
-        self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-        self.spark.catalog.createTable(qualified, path=path, source="parquet")
-        if partition_by:
-            self.spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
+    def _publish(self, layer: str, name: str, path: str) -> None:
+        # One statement, so SQL readers see the old version or the new one.
+        self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} AS SELECT * FROM parquet.`{path}`")
 
     def read_table(self, layer: str, name: str, schema: T.StructType | None = None) -> DataFrame:
         """Read the newest committed version of a derived table."""

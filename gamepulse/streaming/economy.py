@@ -98,9 +98,10 @@ def live_revenue(spark: SparkSession, events: DataFrame, target: str):
         dates = [r[0] for r in fresh.select("revenue_date").distinct().collect()]
         if not dates:
             return
+        # Purchases without a user are a payer-day row of their own, replaced like any other.
+        same = (F.col("o.revenue_date") == F.col("f.revenue_date")) & F.col("o.user_id").eqNullSafe(F.col("f.user_id"))
         old = (read_or_empty(spark, payer_days, PAYER_DAY_SCHEMA)
-               .where(F.col("revenue_date").isin(*dates))
-               .join(fresh.select("revenue_date", "user_id"), ["revenue_date", "user_id"], "left_anti"))
+               .where(F.col("revenue_date").isin(*dates)).alias("o").join(fresh.alias("f"), same, "left_anti"))
         merged = materialize(old.unionByName(fresh))
         overwrite_partitions(merged, payer_days, ["revenue_date"])
         daily = merged.groupBy("revenue_date").agg(

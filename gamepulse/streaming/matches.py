@@ -106,12 +106,17 @@ def read_match_table(spark: SparkSession, table: str, players: DataFrame | None
     return _pick(rows.select(*MATCH_COLUMNS, "_prio")).select(*MATCH_COLUMNS)
 
 
+#: Written once the initial tables are complete; without it, a restart writes them again.
+SEEDED = "_SEEDED"
+
+
 def match_upload_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Ingest match upload lines as a stream into the match table, surviving restarts."""
     base = output_for(Warehouse(spark).root, "match_ingest", root)
     table, quarantine = f"{base}/match_events", f"{base}/quarantine"
-    if not path_exists(spark, table):
+    if not path_exists(spark, f"{base}/{SEEDED}"):
         init_match_table(read_table(spark, root, "match_events"), table)
+        Warehouse(spark).write_text(f"{base}/{SEEDED}", "")
     writer = upload_stream_writer(spark, stream_table(spark, root, "match_uploads"), table, quarantine)
     run_available(writer, checkpoint_for(spark, "match_upload_stream_ingest", root, base))
     return read_match_table(spark, table)
@@ -147,15 +152,20 @@ def score_players_from_matches(match_rows: DataFrame, players: DataFrame | None,
                     _bucket().alias("bucket"))
 
 
-def rescore_players(spark: SparkSession, root: str, model: PipelineModel, stats: DataFrame) -> DataFrame:
-    """Stream uploads into a match table and keep every player's boosted-model score current."""
-    base = output_for(Warehouse(spark).root, "player_rescore", root)
+def rescore_players(spark: SparkSession, root: str, model: PipelineModel, stats: DataFrame,
+                    model_version: str = "") -> DataFrame:
+    """Stream uploads into a match table and keep every player's boosted-model score current.
+
+    Each ``model_version`` has an output of its own, so no score of an older model remains.
+    """
+    base = output_for(Warehouse(spark).root, "player_rescore", f"{root}|{model_version}")
     table, quarantine, scores = f"{base}/match_events", f"{base}/quarantine", f"{base}/scores"
     stats = materialize(stats)
-    if not path_exists(spark, table):
+    if not path_exists(spark, f"{base}/{SEEDED}"):
         init_match_table(read_table(spark, root, "match_events"), table)
         initial = score_players_from_matches(read_match_table(spark, table), None, model, stats)
         overwrite_partitions(materialize(initial), scores, ["bucket"])
+        Warehouse(spark).write_text(f"{base}/{SEEDED}", "")
 
     def on_merged(players: DataFrame, batch_id: int) -> None:
         # Fresh scores are staged per batch id (a replay overwrites its own folder)

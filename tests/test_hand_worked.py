@@ -192,13 +192,13 @@ def test_rolling_rule_on_a_hot_player_matches_brute_force(spark):
         acc = Decimal(f"{rng.uniform(0.5, 0.9):.4f}")
         hs = None if rng.random() < 0.02 else Decimal(f"{rng.uniform(0.4, 0.8):.4f}")
         rt = Decimal(f"{rng.uniform(50, 150):.1f}")
-        rows_.append(_match(f"{rng.getrandbits(64):016x}", player, day, 1, 1, f"{acc}", f"{hs}" if hs else "0", f"{rt}"))
+        rows_.append(_match(f"M{rng.getrandbits(64):020d}", player, day, 1, 1, f"{acc}", f"{hs}" if hs else "0", f"{rt}"))
         if hs is None:
             r = list(rows_[-1])
             r[7] = None
             rows_[-1] = tuple(r)
     m = _matches(spark, rows_)
-    got = {r["match_id"]: r for r in FT.rolling_rule_flags(m, 10, hot_rows=500).collect()}
+    got = {r["match_id"]: r for r in FT.rolling_rule_flags(m, 10, slice_rows=500).collect()}
     pdf = pd.DataFrame(rows_, columns=[f.name for f in MATCH_EVENTS.fields])
     pdf = pdf.sort_values(["player_id", "match_date", "match_id"], ascending=[True, True, False])
     for _, g in pdf.groupby("player_id"):

@@ -53,7 +53,7 @@ def test_saved_model_scores_the_same_after_reload(spark, trained):
         os.path.join(data_dir("odd"), "match_events.parquet")), 10))
     before = {r["player_id"]: r["probability"]
               for r in MJ.score_players(spark, eng, wh, ("boosted_trees",)).collect()}
-    reloaded = PipelineModel.load(MJ.latest_model_path(wh, "boosted_trees"))
+    reloaded = MJ.load_model(wh, "boosted_trees")
     wide = M.wide_features(eng.select("player_id", F.col("cheater_flag").alias("label"),
                                       F.array(*[F.col(c).cast("double") for c in M.MODEL_FEATURES])
                                       .alias("features")))
@@ -86,7 +86,7 @@ def test_live_rescore_equals_scoring_final_table(spark, trained, tmp_path):
     live = {r["player_id"]: (r["probability"], r["prediction"])
             for r in MJ.streaming_player_rescore(spark, feed).collect()}
     final = IJ.match_events_upsert(spark, odd)
-    stats = MJ.load_population_stats(spark, wh)
+    stats = spark.read.parquet(f"{MJ.latest_model_set(wh)}/population_stats")
     batch = MS.score_players_from_matches(final, None, MJ.load_model(wh, "boosted_trees"), stats)
     want = {r["player_id"]: (r["probability"], r["prediction"]) for r in batch.collect()}
     assert set(live) == set(want)

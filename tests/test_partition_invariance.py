@@ -29,7 +29,7 @@ def feeds(spark):
     lambda f: E.retention_cohorts(f["sessions"].select("user_id").distinct().withColumn(
         "install_date", F.lit("2024-01-01").cast("date")), f["sessions"]),
     lambda f: FT.player_features_last_n(f["match_events"], 10),
-    lambda f: FT.rolling_rule_flags(f["match_events"], 10, hot_rows=50),
+    lambda f: FT.rolling_rule_flags(f["match_events"], 10, slice_rows=50),
     lambda f: M.stratified_split(M.feature_matrix(FT.engineer(FT.player_features_last_n(f["match_events"], 10)))),
     lambda f: V.roc_curve(V.score_points(FT.engineer(FT.player_features_last_n(f["match_events"], 10))
                                         .where(F.col("cheater_flag").isNotNull() & F.col("suspicion_score").isNotNull())
