@@ -21,6 +21,9 @@ BUCKET_BITS = 22
 LOW_BITS = np.uint64(64 - BUCKET_BITS)
 LOW_MASK = np.uint64((1 << (64 - BUCKET_BITS)) - 1)
 SLICE_BYTES = 1 << 20
+#: Bytes hashed, and sets described, at once; they bound the working memory of long texts.
+PIECE_BYTES = 1 << 18
+PIECE_SETS = 1 << 12
 PART = 1 << 14
 MOST_PER_TASK = (1 << 16) - 1
 
@@ -48,17 +51,25 @@ def _mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
+def _hashed(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    power, inverse = _powers(max(PIECE_BYTES, 1 << (len(data) - 1).bit_length()))
+    total = np.cumsum(_CODES[data] * power[:len(data)])
+    before = np.where(starts > 0, total[starts - 1], np.uint64(0))
+    return _mix((total[ends - 1] - before) * inverse[starts])
+
+
 def words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word of every text (a ``Tokenizer``)."""
     data = np.frombuffer(b"\n".join([*texts, b""]), np.uint8)
-    if not len(data):
-        return np.zeros(len(texts) + 1, np.int64), np.zeros(0, np.uint64)
-    power, inverse = _powers(1 << int(len(data) - 1).bit_length())
     change = np.diff(_SPACE[data].astype(np.int8), prepend=np.int8(1))
     starts, ends = np.flatnonzero(change < 0), np.flatnonzero(change > 0)
-    total = np.cumsum(_CODES[data] * power[:len(data)])
-    before = np.where(starts > 0, total[starts - 1], np.uint64(0))
-    tokens = _mix((total[ends - 1] - before) * inverse[starts])
+    tokens = np.empty(len(starts), np.uint64)
+    a = 0
+    while a < len(starts):
+        first = starts[a]
+        b = max(a + 1, int(np.searchsorted(ends, first + PIECE_BYTES, "right")))
+        tokens[a:b] = _hashed(data[first:ends[b - 1]], starts[a:b] - first, ends[a:b] - first)
+        a = b
     offsets = np.cumsum([0, *(len(t) + 1 for t in texts)])
     return np.searchsorted(starts, offsets), tokens
 
@@ -132,14 +143,14 @@ def rarity(texts: DataFrame, tokenizer: Tokenizer) -> np.ndarray:
     table = np.zeros(1 << BUCKET_BITS, np.int64)
     for part, counts in zip(sums["part"], sums["counts"]):
         table[part * PART:(part + 1) * PART] = np.frombuffer(counts, np.int64)
-    ranks = np.empty(len(table), np.uint64)
-    ranks[np.argsort(table, kind="stable")] = np.arange(len(table), dtype=np.uint64)
+    ranks = np.empty(len(table), np.uint32)
+    ranks[np.argsort(table, kind="stable")] = np.arange(len(table), dtype=np.uint32)
     return ranks
 
 
 def ordered_sets(bounds: np.ndarray, tokens: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct tokens of each owner, rarest first, as new (bounds, tokens)."""
-    tokens = (ranks[(tokens >> LOW_BITS).astype(np.int64)] << LOW_BITS) | (tokens & LOW_MASK)
+    tokens = (ranks[(tokens >> LOW_BITS).astype(np.int64)].astype(np.uint64) << LOW_BITS) | (tokens & LOW_MASK)
     for a, b in zip(bounds[:-1], bounds[1:]):
         tokens[a:b].sort()
     new = np.ones(len(tokens), bool)
@@ -152,6 +163,18 @@ def lists(bounds: np.ndarray, tokens: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(tokens.view(np.int64)))
 
 
+def _parity(bounds: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """Four numbers per set whose 256 bits tell which token classes it holds an odd number of."""
+    parts = [np.zeros((0, 4), np.int64)]
+    for a in range(0, len(bounds) - 1, PIECE_SETS):
+        b = bounds[a:a + PIECE_SETS + 1]
+        owner = np.repeat(np.arange(len(b) - 1), np.diff(b))
+        classes = owner * 256 + (tokens[b[0]:b[-1]] & np.uint64(255)).astype(np.int64)
+        odd = np.bincount(classes, minlength=(len(b) - 1) * 256) & 1
+        parts.append(np.packbits(odd.astype(np.uint8).reshape(-1, 256), axis=1).view(np.int64))
+    return np.concatenate(parts)
+
+
 def described_sets(bounds: np.ndarray, tokens: np.ndarray, percent: int) -> dict[str, pa.Array | np.ndarray]:
     """Columns that describe each ordered set to a similarity join at ``percent`` Jaccard.
 
@@ -160,9 +183,7 @@ def described_sets(bounds: np.ndarray, tokens: np.ndarray, percent: int) -> dict
     any two similar but different sets share at least two, for a ``percent`` above 50.
     """
     n = np.diff(bounds)
-    owner = np.repeat(np.arange(len(n)), n)
-    odd = np.bincount(owner * 256 + (tokens & np.uint64(255)).astype(np.int64), minlength=len(n) * 256) & 1
-    bits = np.packbits(odd.astype(np.uint8).reshape(-1, 256), axis=1).view(np.int64)
+    bits = _parity(bounds, tokens)
     sums = []
     for values in (tokens, _mix(tokens)):
         total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values)))
