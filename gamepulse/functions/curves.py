@@ -1,10 +1,9 @@
-"""Running counts over scores, in descending score order, without one-task windows.
+"""Running totals over ordered values, without one-task windows.
 
-ROC and precision-recall curves need, for every distinct score, how many
-positives and negatives score at least that much. A window ordered over the
-whole table would run in a single task. Instead, distinct scores are cut into
-ranges by sketch quantiles; each range is summed in its own window partition,
-and range totals (one row per range) are turned into offsets and joined back.
+Curves and quantiles need, for every distinct value, how many rows lie on one side of
+it. A window ordered over the whole table would run in a single task. Instead, values
+are cut into ranges by sketch quantiles; each range is summed in its own window
+partition, and range totals (one row per range) are turned into offsets and joined back.
 """
 
 from __future__ import annotations
@@ -14,60 +13,30 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_RANGES = 64
 
+def with_group_row(rows: DataFrame, stats: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the columns of ``stats``, which has one row per ``keys`` group, to ``rows``.
 
-def score_counts_desc(df: DataFrame, score: str, label: str,
-                      keys: Sequence[str] = ()) -> DataFrame:
-    """Per distinct score (and ``keys`` group): ``pos``, ``neg`` and the running totals.
-
-    ``label`` is 1 for positives and 0 for negatives. Returns ``keys..., score,
-    pos, neg, tp, fp`` where ``tp``/``fp`` count positives/negatives scoring
-    ``>= score``; rows come unordered.
+    Without keys, the only row of ``stats`` enters as a scalar subquery instead of a join.
     """
-    keys = list(keys)
-    if not keys:
-        out = score_counts_desc(df.withColumn("_g", F.lit(0)), score, label, ["_g"])
-        return out.drop("_g")
-    counts = df.groupBy(*keys, F.col(score).alias("score")).agg(
-        F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).cast("long").alias("pos"),
-        F.sum(F.when(F.col(label) == 0, 1).otherwise(0)).cast("long").alias("neg"))
-    probs = [i / _RANGES for i in range(1, _RANGES)]
-    cuts = counts.groupBy(*keys).agg(F.percentile_approx("score", probs, 1000).alias("_cuts"))
-    ranged = counts.join(cuts, keys, "inner")
-    # Higher scores get lower range numbers: count the cut points above the score.
-    ranged = ranged.withColumn(
-        "_r", F.size(F.filter(F.col("_cuts"), lambda c: c > F.col("score")))).drop("_cuts")
-    w = (Window.partitionBy(*keys, "_r").orderBy(F.col("score").desc())
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ranged = (ranged.withColumn("_tp_in", F.sum("pos").over(w))
-                    .withColumn("_fp_in", F.sum("neg").over(w)))
-    totals = ranged.groupBy(*keys, "_r").agg(F.sum("pos").alias("_rp"), F.sum("neg").alias("_rn"))
-    wo = (Window.partitionBy(*keys).orderBy("_r")
-          .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = totals.select(*keys, "_r",
-                            F.coalesce(F.sum("_rp").over(wo), F.lit(0)).alias("_op"),
-                            F.coalesce(F.sum("_rn").over(wo), F.lit(0)).alias("_on"))
-    out = ranged.join(offsets, keys + ["_r"], "inner")
-    return out.select(*keys, "score", "pos", "neg",
-                      (F.col("_tp_in") + F.col("_op")).cast("long").alias("tp"),
-                      (F.col("_fp_in") + F.col("_on")).cast("long").alias("fp"))
+    if keys:
+        return rows.join(stats, list(keys))
+    return rows.withColumn("_row", stats.select(F.struct("*").alias("s")).scalar()).select("*", "_row.*").drop("_row")
 
 
 def running_totals_desc(df: DataFrame, order_col: str, cols: Sequence[str],
                         keys: Sequence[str] = ()) -> DataFrame:
     """Add ``cum_<c>``: the sum of ``c`` over rows whose ``order_col`` is >= this row's.
 
-    ``order_col`` must be unique within each ``keys`` group (e.g. distinct
-    scores). Same range-partitioned plan as :func:`score_counts_desc`.
+    ``order_col`` must be unique within each ``keys`` group (e.g. distinct scores).
+    There is one range per shuffle partition, so tasks keep their size as the data grows.
     """
     keys = list(keys)
-    if not keys:
-        out = running_totals_desc(df.withColumn("_g", F.lit(0)), order_col, cols, ["_g"])
-        return out.drop("_g")
-    probs = [i / _RANGES for i in range(1, _RANGES)]
-    cuts = df.groupBy(*keys).agg(F.percentile_approx(order_col, probs, 1000).alias("_cuts"))
-    ranged = df.join(cuts, keys, "inner").withColumn(
+    ranges = max(2, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    probs = [i / ranges for i in range(1, ranges)]
+    cuts = df.groupBy(*keys).agg(F.percentile_approx(order_col, probs, max(1000, 10 * ranges)).alias("_cuts"))
+    # Higher values get lower range numbers: count the cut points above the value.
+    ranged = with_group_row(df, cuts, keys).withColumn(
         "_r", F.size(F.filter(F.col("_cuts"), lambda c: c > F.col(order_col)))).drop("_cuts")
     w = (Window.partitionBy(*keys, "_r").orderBy(F.col(order_col).desc())
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -78,5 +47,4 @@ def running_totals_desc(df: DataFrame, order_col: str, cols: Sequence[str],
     offsets = totals.select(*keys, "_r", *[F.coalesce(F.sum(f"_t_{c}").over(wo), F.lit(0))
                                            .alias(f"_o_{c}") for c in cols])
     out = ranged.join(offsets, keys + ["_r"], "inner")
-    base = [c for c in df.columns]
-    return out.select(*base, *[(F.col(f"_in_{c}") + F.col(f"_o_{c}")).alias(f"cum_{c}") for c in cols])
+    return out.select(*df.columns, *[(F.col(f"_in_{c}") + F.col(f"_o_{c}")).alias(f"cum_{c}") for c in cols])

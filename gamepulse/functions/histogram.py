@@ -13,17 +13,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gamepulse.functions.curves import with_group_row
+
 
 def equal_width_histogram(df: DataFrame, keys: Sequence[str], value: str,
                           bins: int) -> DataFrame:
     """Return ``keys..., bin, lo, hi, n, group_n`` with one row per bin, empty bins included."""
     keys = list(keys)
-    if not keys:
-        out = equal_width_histogram(df.withColumn("_g", F.lit(0)), ["_g"], value, bins)
-        return out.drop("_g")
     vals = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
     stats = vals.groupBy(*keys).agg(F.min("_v").alias("_mn"), F.max("_v").alias("_mx"),
-                                    F.count("_v").alias("group_n"))
+                                    F.count("_v").alias("group_n")).where("group_n > 0")
     same = F.col("_mn") == F.col("_mx")
     stats = (stats
              .withColumn("_start", F.when(same, F.col("_mn") - 0.5).otherwise(F.col("_mn")))
@@ -37,7 +36,7 @@ def equal_width_histogram(df: DataFrame, keys: Sequence[str], value: str,
         return F.when(b == bins, F.col("_stop")).otherwise(
             F.col("_start") + b.cast("double") * F.col("_step"))
 
-    joined = vals.join(stats, keys, "inner")
+    joined = with_group_row(vals, stats, keys)
     raw = F.least(F.greatest(
         F.floor((F.col("_v") - F.col("_start")) / F.col("_step")).cast("int") + 1, F.lit(1)),
         F.lit(bins))

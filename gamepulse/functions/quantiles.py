@@ -2,20 +2,20 @@
 
 Spark's exact ``percentile`` keeps every value of a group in one aggregation
 buffer, which breaks when one group holds a large share of a big table. The exact
-form here never does: a sketch (``percentile_approx``) brackets each target rank,
-one pass counts the values below the bracket, and only the distinct values
-inside the bracket (a few per ten thousand rows, ties collapsed to one row with a
-count) are sorted to find the exact order statistics. Linear interpolation
-between them then follows the usual ``q * (n - 1)`` position rule.
+form here never does: it counts each distinct value once, adds the counts up in
+value order over many tasks, and picks the values at the wanted positions. Linear
+interpolation between them then follows the usual ``q * (n - 1)`` position rule.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gamepulse.functions.curves import running_totals_desc, with_group_row
+
 _ACCURACY = 10000
 # The sketch's rank error is at most n / _ACCURACY; the target position
 # q * (n - 1) sits up to two ranks from the sketch's q * n. Groups smaller than
@@ -34,70 +34,31 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
     :func:`interpolate`. Groups without non-null values produce no rows.
     """
     keys = list(keys)
-    if not keys:
-        # A constant key keeps the global case an equi-join against one stats row.
-        out = exact_quantiles(df.withColumn("_g", F.lit(0)), ["_g"], value, qs)
-        return out.drop("_g")
-    qs = [float(q) for q in qs]
-    vals = df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-    lows = [q - _MARGIN for q in qs]
-    highs = [q + _MARGIN for q in qs]
-    stats = vals.groupBy(*keys).agg(
-        F.count("_v").alias("_n"),
-        F.percentile_approx("_v", [max(x, 0.0) for x in lows], _ACCURACY).alias("_lo"),
-        F.percentile_approx("_v", [min(x, 1.0) for x in highs], _ACCURACY).alias("_hi"),
-    )
-    # A bracket reaching past either end of the distribution is left open there.
-    big = F.col("_n") >= _ACCURACY
-    lo_b = [F.when(F.lit(lows[i] > 0) & big, F.col("_lo")[i]) for i in range(len(qs))]
-    hi_b = [F.when(F.lit(highs[i] < 1) & big, F.col("_hi")[i]) for i in range(len(qs))]
-    joined = vals.join(stats, keys, "inner")
-
-    below = joined.groupBy(*keys).agg(
-        F.first("_n").alias("_n"),
-        *[F.count_if(F.col("_v") < lo_b[i]).alias(f"_below{i}") for i in range(len(qs))],
-    )
-    below_long = below.select(
-        *keys, "_n",
-        F.explode(F.array(*[
-            F.struct(F.lit(i).alias("_qi"), F.col(f"_below{i}").alias("_below"))
-            for i in range(len(qs))])).alias("_b"),
-    ).select(*keys, "_n", "_b._qi", "_b._below")
-
-    def inside(i: int):
-        lo_ok = lo_b[i].isNull() | (F.col("_v") >= lo_b[i])
-        hi_ok = hi_b[i].isNull() | (F.col("_v") <= hi_b[i])
-        return lo_ok & hi_ok
-
-    in_bracket = joined.select(
-        *keys, "_v",
-        F.explode(F.filter(
-            F.array(*[F.when(inside(i), F.lit(i)) for i in range(len(qs))]),
-            lambda x: x.isNotNull())).alias("_qi"),
-    )
-    counted = in_bracket.groupBy(*keys, "_qi", "_v").agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*keys, "_qi").orderBy("_v").rowsBetween(
-        Window.unboundedPreceding, -1)
-    counted = counted.withColumn("_cum", F.coalesce(F.sum("_c").over(w), F.lit(0)))
-
-    qtab = below_long.withColumn(
-        "q", F.element_at(F.array(*[F.lit(q) for q in qs]), F.col("_qi") + 1))
-    qdec = F.element_at(F.array(*[F.lit(str(q)).cast("decimal(20,10)") for q in qs]),
-                        F.col("_qi") + 1)
-    pos = qdec * (F.col("_n") - 1).cast("decimal(20,0)")
-    qtab = (qtab.withColumn("_p0", F.floor(pos).cast("long"))
-                .withColumn("frac", (pos - F.floor(pos)).cast("decimal(20,10)"))
-                .withColumn("_p1", F.least(F.col("_p0") + 1, F.col("_n") - 1)))
-
-    cand = counted.join(qtab.select(*keys, "_qi", "_below", "_p0", "_p1"), keys + ["_qi"])
-    start = F.col("_below") + F.col("_cum")
-    end = start + F.col("_c")
-    picked = cand.groupBy(*keys, "_qi").agg(
-        F.max(F.when((start <= F.col("_p0")) & (F.col("_p0") < end), F.col("_v"))).alias("lower"),
-        F.max(F.when((start <= F.col("_p1")) & (F.col("_p1") < end), F.col("_v"))).alias("upper"),
-    )
-    out = qtab.join(picked, keys + ["_qi"], "left")
-    return out.select(*keys, "q", F.col("_n").alias("n"), "lower", "upper", "frac")
+    counts = (df.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).alias("_v"))
+              .agg(F.count(F.lit(1)).alias("_c")))
+    sizes = counts.groupBy(*keys).agg(F.sum("_c").alias("n"))
+    last = F.col("n") - 1
+
+    def target(q: float) -> Column:
+        place = F.lit(str(q)).cast("decimal(20,10)") * last.cast("decimal(20,0)")
+        whole = F.floor(place).cast("long")
+        return F.struct(F.lit(q).alias("q"), whole.alias("p0"), F.least(whole + 1, last).alias("p1"),
+                        (place - F.floor(place)).cast("decimal(20,10)").alias("frac"))
+
+    start = F.col("n") - F.col("cum__c")
+    placed = with_group_row(running_totals_desc(counts, "_v", ["_c"], keys), sizes, keys).select(
+        *keys, "_v", "n", start.alias("_start"), (start + F.col("_c")).alias("_end"),
+        F.array(*[target(float(q)) for q in qs]).alias("_targets"))
+    hits = placed.select(*keys, "_v", "n", "_start", "_end", F.explode(F.filter(
+        "_targets", lambda t: (t["p1"] >= F.col("_start")) & (t["p0"] < F.col("_end")))).alias("_t"))
+
+    def at(place: str) -> Column:
+        inside = (F.col("_start") <= F.col(place)) & (F.col(place) < F.col("_end"))
+        return F.max(F.when(inside, F.col("_v")))
+
+    return (hits.groupBy(*keys, "n", F.col("_t.q").alias("q"), F.col("_t.frac").alias("frac"))
+            .agg(at("_t.p0").alias("lower"), at("_t.p1").alias("upper"))
+            .select(*keys, "q", "n", "lower", "upper", "frac"))
 
 
 def interpolate(lower: str = "lower", upper: str = "upper", frac: str = "frac"):

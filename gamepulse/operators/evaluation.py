@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gamepulse.functions.curves import running_totals_desc
+from gamepulse.functions.curves import running_totals_desc, with_group_row
 
 CELLS = [(0, 0), (0, 1), (1, 0), (1, 1)]
 
@@ -107,13 +107,8 @@ def score_points(scored: DataFrame, keys: Sequence[str] = (), score: str = "scor
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"),
         F.lit(1).alias("one"))
     cum = running_totals_desc(counts, "score", ["pos", "neg", "one"], keys)
-    totals = counts.groupBy(*keys).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N")) if keys \
-        else counts.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N")).withColumn("_g", F.lit(0))
-    if not keys:
-        cum = cum.withColumn("_g", F.lit(0))
-        out = cum.join(totals, ["_g"]).drop("_g")
-    else:
-        out = cum.join(totals, keys)
+    totals = counts.groupBy(*keys).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
+    out = with_group_row(cum, totals, keys)
     return out.select(*keys, "score", F.col("pos").cast("long").alias("pos"),
                       F.col("neg").cast("long").alias("neg"),
                       F.col("cum_pos").cast("long").alias("tp"), F.col("cum_neg").cast("long").alias("fp"),

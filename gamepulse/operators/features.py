@@ -137,12 +137,6 @@ def engineer(features: DataFrame, stats: DataFrame | None = None) -> DataFrame:
     return out.select("*", score.alias("suspicion_score"), flag.cast("int").alias("consistency_flag"))
 
 
-def consistency_flag(features: DataFrame, accuracy_sd: float = 0.05,
-                     reaction_sd: float = 20.0) -> Column:
-    return F.when((F.col("stddev_accuracy") < accuracy_sd)
-                  & (F.col("stddev_reaction_time_ms") < reaction_sd), 1).otherwise(0)
-
-
 def top_by_accuracy(features: DataFrame, k: int = 10) -> DataFrame:
     """The k players with the highest recent accuracy (a top-k report)."""
     ordered = (features.where(F.col("avg_accuracy").isNotNull())
