@@ -23,10 +23,10 @@ def distinct_sets(sets: DataFrame) -> DataFrame:
 
 def shared_prefix_tokens(sets: DataFrame, distinct: DataFrame, *columns: Column) -> DataFrame:
     """Rows (token, position, id, n, ``columns``) for the prefix tokens that several distinct sets share."""
-    shared = sets.select(F.explode("prefix").alias("token")).groupBy("token").count().where("count > 1").select("token")
-    rows = (sets.join(distinct.select("id"), "id", "left_semi")
-            .select("id", "n", *columns, F.posexplode("prefix").alias("position", "token")))
-    return store(rows.join(shared, "token"))
+    shared = store(sets.select(F.explode("prefix").alias("token")).groupBy("token").count()
+                   .where("count > 1").select("token"))
+    rows = sets.select("id", "n", *columns, F.posexplode("prefix").alias("position", "token")).join(small(shared), "token")
+    return store(rows.join(distinct.select("id"), "id", "left_semi"))
 
 
 def members(pairs: DataFrame) -> DataFrame:
