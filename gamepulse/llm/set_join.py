@@ -8,11 +8,15 @@ most pairs that cannot reach the threshold before any full set is read.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gamepulse.llm.tables import small, store
 
+#: Passes over all prefix tokens; more of them need less disk at a time.
+PASSES = 4
 _BITS = ["bits1", "bits2", "bits3", "bits4"]
 
 
@@ -22,11 +26,17 @@ def distinct_sets(sets: DataFrame) -> DataFrame:
 
 
 def shared_prefix_tokens(sets: DataFrame, distinct: DataFrame, *columns: Column) -> DataFrame:
-    """Rows (token, position, id, n, ``columns``) for the prefix tokens that several distinct sets share."""
-    shared = store(sets.select(F.explode("prefix").alias("token")).groupBy("token").count()
-                   .where("count > 1").select("token"))
-    rows = sets.select("id", "n", *columns, F.posexplode("prefix").alias("position", "token")).join(small(shared), "token")
-    return store(rows.join(distinct.select("id"), "id", "left_semi"))
+    """Rows (token, position, id, n, ``columns``) for the prefix tokens that several distinct sets share.
+
+    Tokens are dealt over ``PASSES`` passes, so that only a part of them is in a shuffle at a time.
+    """
+    every = sets.select("id", "n", *columns, F.posexplode("prefix").alias("position", "token"))
+    passes = []
+    for k in range(PASSES):
+        rows = every.where(F.pmod("token", F.lit(PASSES)) == k)
+        shared = store(rows.groupBy("token").count().where("count > 1").select("token"))
+        passes.append(store(rows.join(small(shared), "token")))
+    return store(reduce(DataFrame.unionAll, passes).join(distinct.select("id"), "id", "left_semi"))
 
 
 def members(pairs: DataFrame) -> DataFrame:
