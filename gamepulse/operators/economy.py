@@ -357,6 +357,32 @@ def revenue_by_segment(users: DataFrame, events: DataFrame,
                       (F.col("revenue").cast("double") / F.col("users")).alias("arpu"))
 
 
+def cohort_spend_curve(users: DataFrame, events: DataFrame) -> DataFrame:
+    """Cumulative payers and revenue of each install cohort, for every day up to the last event.
+
+    Purchases are summed per user and day before they meet the users. Those dated before
+    the install count from day 0. Cohorts after the last event have no rows.
+    """
+    cohorts = users.where(F.col("install_date").isNotNull()).select("user_id", F.col("install_date").alias("cohort_date"))
+    last_day = events.select(F.to_date(F.max("event_ts"))).scalar()
+    spend = (purchases(events.where(F.col("event_ts").isNotNull()), ["user_id", "event_ts", "revenue_usd"])
+             .groupBy("user_id", F.to_date("event_ts").alias("_date")).agg(F.sum("revenue_usd").alias("_spent"))
+             .join(cohorts, "user_id")
+             .withColumn("day", F.greatest(F.datediff("_date", "cohort_date"), F.lit(0))))
+    revenue = spend.groupBy("cohort_date", "day").agg(F.sum("_spent").alias("_spent"))
+    first = (spend.groupBy("cohort_date", "user_id").agg(F.min("day").alias("day"))
+             .groupBy("cohort_date", "day").agg(F.count(F.lit(1)).alias("_new")))
+    days = (cohorts.groupBy("cohort_date").agg(F.count(F.lit(1)).alias("installs"))
+            .withColumn("_last", F.datediff(last_day, "cohort_date")).where("_last >= 0")
+            .select("cohort_date", "installs", F.explode(F.sequence(F.lit(0), "_last")).alias("day")))
+    so_far = Window.partitionBy("cohort_date").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return (days.join(first, ["cohort_date", "day"], "left").join(revenue, ["cohort_date", "day"], "left")
+            .select("cohort_date", "day", "installs",
+                    F.coalesce(F.sum("_new").over(so_far), F.lit(0)).cast("long").alias("payers"),
+                    F.coalesce(F.sum("_spent").over(so_far), _zero_money()).cast(MONEY).alias("revenue"))
+            .withColumn("revenue_per_install", F.col("revenue").cast("double") / F.col("installs")))
+
+
 def item_performance(items: DataFrame, events: DataFrame) -> DataFrame:
     """Uses, users, soft currency spent and revenue per catalogue item (zeros when unused)."""
     ev = unique_rows(events.where(F.col("event_type").isin(SPEND, IAP) & F.col("item_id").isNotNull()),

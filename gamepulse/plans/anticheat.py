@@ -132,6 +132,11 @@ def score_drift(spark: SparkSession, root: str, tolerance: float | None = None)
     return out
 
 
+def score_drift_alerts(spark: SparkSession, root: str, tolerance: float = 0.25) -> DataFrame:
+    """Weeks whose 95th percentile of suspicion scores moved by more than ``tolerance``."""
+    return score_drift(spark, root).where(F.abs("change") > tolerance)
+
+
 def training_window_features(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Engineered features over the trailing 90 days of labelled matches."""
     window = FT.training_window(matches(spark, root), as_of, 90)

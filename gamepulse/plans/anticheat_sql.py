@@ -161,6 +161,8 @@ wk AS (SELECT week_start, count(*) AS players, quantile_cont(suspicion_score, 0.
 SELECT week_start, players, p95, p95 - lag(p95) OVER (ORDER BY week_start) AS change FROM wk
 """
 
+SCORE_DRIFT_ALERTS_SQL = f"SELECT * FROM ({SCORE_DRIFT_SQL}) WHERE abs(change) > 0.25"
+
 TRAINING_WINDOW_FEATURES_SQL = f"""
 WITH win AS (SELECT * FROM match_events
              WHERE match_date > (SELECT max(match_date) FROM match_events) - 90

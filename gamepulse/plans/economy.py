@@ -331,6 +331,26 @@ FROM long GROUP BY 1, 2
 """
 
 
+def cohort_spend_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Cumulative revenue per installed user, by install cohort and day since install."""
+    return E.cohort_spend_curve(_t(spark, root, "users"), _t(spark, root, "economy_events"))
+
+
+COHORT_SPEND_CURVE_SQL = f"""
+WITH {_PURCHASES_SQL},
+c AS (SELECT install_date AS cohort_date, count(*) AS installs FROM users WHERE install_date IS NOT NULL GROUP BY 1),
+l AS (SELECT CAST(max(event_ts) AS DATE) AS last_day FROM economy_events),
+g AS (SELECT cohort_date, installs, unnest(range(0, last_day - cohort_date + 1)) AS day FROM c, l),
+b AS (SELECT u.install_date AS cohort_date, p.user_id, CAST(p.event_ts AS DATE) AS d, p.revenue_usd
+      FROM purchases p JOIN users u USING (user_id) WHERE p.event_ts IS NOT NULL)
+SELECT g.cohort_date, CAST(g.day AS INTEGER) AS day, g.installs, count(DISTINCT b.user_id) AS payers,
+       CAST(coalesce(sum(b.revenue_usd), 0) AS DECIMAL(28,2)) AS revenue,
+       CAST(coalesce(sum(b.revenue_usd), 0) AS DOUBLE) / g.installs AS revenue_per_install
+FROM g LEFT JOIN b ON b.cohort_date = g.cohort_date AND b.d <= g.cohort_date + CAST(g.day AS INTEGER)
+GROUP BY 1, 2, 3
+"""
+
+
 def item_performance(spark: SparkSession, root: str) -> DataFrame:
     """Uses, users, soft currency spent and revenue for every catalogue item."""
     return E.item_performance(_t(spark, root, "shop_items"), _t(spark, root, "economy_events"))

@@ -20,6 +20,7 @@ CASES = [
     (J.legit_bounds, S.LEGIT_BOUNDS_SQL),
     (J.suspicion_trend, S.SUSPICION_TREND_SQL),
     (J.score_drift, S.SCORE_DRIFT_SQL),
+    (J.score_drift_alerts, S.SCORE_DRIFT_ALERTS_SQL),
     (J.training_window_features, S.TRAINING_WINDOW_FEATURES_SQL),
     (J.class_balance, S.CLASS_BALANCE_SQL),
     (J.feature_describe, S.FEATURE_DESCRIBE_SQL),

@@ -26,6 +26,7 @@ CASES = [
     (J.iap_revenue_summary, J.IAP_REVENUE_SUMMARY_SQL),
     (J.lifetime_payer_conversion, J.LIFETIME_PAYER_CONVERSION_SQL),
     (J.revenue_by_segment, J.REVENUE_BY_SEGMENT_SQL),
+    (J.cohort_spend_curve, J.COHORT_SPEND_CURVE_SQL),
     (J.item_performance, J.ITEM_PERFORMANCE_SQL),
     (J.offer_targets, J.OFFER_TARGETS_SQL),
     (J.sessions_per_user_histogram, J.SESSIONS_PER_USER_HISTOGRAM_SQL),
