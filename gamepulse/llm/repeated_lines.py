@@ -33,7 +33,7 @@ def _line_sets(texts: DataFrame, ranks, words: int, least: int):
     return sets
 
 
-def repeated_lines(docs: DataFrame, percent: int = 80, words: int = 3, least: int = 6,
+def repeated_lines(docs: DataFrame, percent: int = 80, words: int = 3, least: int = 1,
                    id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Lines (``doc_id``, ``line`` from 0) that match an earlier line.
 
@@ -41,8 +41,8 @@ def repeated_lines(docs: DataFrame, percent: int = 80, words: int = 3, least: in
     of ``words`` words; single words would be shared by too many lines of a large corpus.
     Two lines match when the Jaccard similarity of their tokens is at least ``percent``; of
     each matching pair the later line is returned. Lines with fewer than ``least`` tokens
-    take no part, nor do texts that are null or have no id. Rows under one id count as one
-    document.
+    take no part, so blank lines always stay; nor do texts that are null or have no id. Rows
+    under one id count as one document.
     """
     spark = docs.sparkSession
     texts = (docs.where(F.col(id_column).isNotNull() & F.col(text_column).isNotNull())
@@ -82,7 +82,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80, words: int = 3, least: in
             .where("matched or id != first").select("id.doc_id", "id.line").distinct())
 
 
-def drop_repeated_lines(docs: DataFrame, percent: int = 80, words: int = 3, least: int = 6) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, percent: int = 80, words: int = 3, least: int = 1) -> DataFrame:
     """``docs`` without the lines that ``repeated_lines`` finds, plus ``lines_removed``.
 
     ``n_chars``, where present, is counted anew. Null texts stay null. A column named

@@ -100,6 +100,12 @@ def test_repeated_lines_leave_the_rest_as_it_was(documents):
     assert drop_repeated_lines(documents([])).count() == 0
 
 
+def test_short_lines_repeat_too(documents):
+    rows = [(1, "All rights reserved.\n\nOne"), (2, "Two\nall  rights reserved.\n"), (3, "\none\nAll rights kept."), (4, "Two")]
+    found = {(r.doc_id, r.line) for r in repeated_lines(documents(rows)).collect()}
+    assert found == {(2, 1), (3, 1), (4, 0)}
+
+
 @pytest.mark.parametrize("keep, best", [("largest", max), ("smallest", min)])
 def test_exact_copies_match_grouping(spark, documents, keep, best):
     rng = random.Random(7)
