@@ -33,12 +33,13 @@ def _line_sets(texts: DataFrame, ranks, words: int, least: int):
     return sets
 
 
-def repeated_lines(docs: DataFrame, percent: int = 80, words: int = 3, least: int = 1,
+def repeated_lines(docs: DataFrame, percent: int = 80, words: int = 1, least: int = 1,
                    id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Lines (``doc_id``, ``line`` from 0) that match an earlier line.
 
     Lines are ordered by document id, then position. A line's tokens are its distinct runs
-    of ``words`` words; single words would be shared by too many lines of a large corpus.
+    of ``words`` words. Lines are compared if they share two rare tokens that are neighbours in
+    both when sorted by rarity, as single words would be shared by too many lines.
     Two lines match when the Jaccard similarity of their tokens is at least ``percent``; of
     each matching pair the later line is returned. Lines with fewer than ``least`` tokens
     take no part, so blank lines always stay; nor do texts that are null or have no id. Rows
@@ -52,7 +53,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80, words: int = 3, least: in
 
     def describe(batches):
         for ids, bounds, tokens in line_sets(batches):
-            yield pa.RecordBatch.from_pydict({"id": ids, **W.described_sets(bounds, tokens, percent)})
+            yield pa.RecordBatch.from_pydict({"id": ids, **W.described_sets(bounds, tokens, percent, paired=True)})
 
     def split(batches):
         for ids, bounds, tokens in line_sets(batches):
@@ -70,9 +71,9 @@ def repeated_lines(docs: DataFrame, percent: int = 80, words: int = 3, least: in
         return store(J.verified(pairs, tokens, percent).select(F.col("a").alias("id")).distinct())
 
     first = rows.groupBy("token").agg(F.min(F.struct("id", "n", "position")).alias("row")).select("token", "row.*")
-    first_pairs = store(J.candidates(rows, first, described, percent, F.expr("l.id > r.id")))
+    first_pairs = store(J.candidates(rows, first, described, percent, F.expr("l.id > r.id"), paired=True))
     matched = later(first_pairs)
-    rest = (J.candidates(rows.join(small(matched), "id", "left_anti"), rows, described, percent, F.expr("l.id > r.id"))
+    rest = (J.candidates(rows.join(small(matched), "id", "left_anti"), rows, described, percent, F.expr("l.id > r.id"), paired=True)
             .join(first_pairs, ["a", "b"], "left_anti"))
     matched = matched.unionByName(later(store(rest))).withColumn("matched", F.lit(True))
 
@@ -82,7 +83,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80, words: int = 3, least: in
             .where("matched or id != first").select("id.doc_id", "id.line").distinct())
 
 
-def drop_repeated_lines(docs: DataFrame, percent: int = 80, words: int = 3, least: int = 1) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, percent: int = 80, words: int = 1, least: int = 1) -> DataFrame:
     """``docs`` without the lines that ``repeated_lines`` finds, plus ``lines_removed``.
 
     ``n_chars``, where present, is counted anew. Null texts stay null. A column named

@@ -2,8 +2,8 @@
 
 Sets come as a table with ``id`` (any orderable type) and the columns of
 ``word_sets.described_sets``. Two different sets with a similarity above one half always
-share two tokens of their rare prefixes; length, positional and parity filters then drop
-most pairs that cannot reach the threshold before any full set is read.
+share two tokens of their rare prefixes, or one key of paired tokens; length, positional and
+parity filters then drop most pairs that cannot reach the threshold before any full set is read.
 """
 
 from __future__ import annotations
@@ -49,18 +49,20 @@ def overlap_needed(n1: Column, n2: Column, percent: int) -> Column:
     return F.ceil((n1 + n2) * percent / (100 + percent))
 
 
-def candidates(left: DataFrame, right: DataFrame, sets: DataFrame, percent: int, condition: Column) -> DataFrame:
+def candidates(left: DataFrame, right: DataFrame, sets: DataFrame, percent: int, condition: Column,
+               paired: bool = False) -> DataFrame:
     """Distinct pairs of ids (a > b) of ``left`` and ``right`` rows that pass all filters.
 
-    ``condition`` may refer to the two sides as ``l`` and ``r``.
+    ``condition`` may refer to the two sides as ``l`` and ``r``. ``paired`` tells that the
+    rows hold keys of paired tokens, whose positions bound nothing.
     """
     c = F.col
     after = F.least(c("l.n") - c("l.position"), c("r.n") - c("r.position"))
+    near = F.lit(True) if paired else after + 1 >= overlap_needed(c("l.n"), c("r.n"), percent)
     pairs = store(left.alias("l").join(right.alias("r"), F.expr("l.token = r.token and l.id != r.id") & condition
-                                  & (F.least("l.n", "r.n") * 100 >= F.greatest("l.n", "r.n") * percent)
-                                  & (after + 1 >= overlap_needed(c("l.n"), c("r.n"), percent)))
+                                  & (F.least("l.n", "r.n") * 100 >= F.greatest("l.n", "r.n") * percent) & near)
              .groupBy(F.greatest("l.id", "r.id").alias("a"), F.least("l.id", "r.id").alias("b"))
-             .agg(F.count("*").alias("common")).where("common > 1"))
+             .agg(F.count("*").alias("common")).where(c("common") > (0 if paired else 1)))
     described = store(sets.select("id", "n", *_BITS).join(small(members(pairs)), "id", "left_semi"))
     for side in ("a", "b"):
         pairs = pairs.join(described.toDF(side, *[f"{side}_{x}" for x in ("n", *_BITS)]), side)

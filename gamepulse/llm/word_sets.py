@@ -175,12 +175,32 @@ def _parity(bounds: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     return np.concatenate(parts)
 
 
-def described_sets(bounds: np.ndarray, tokens: np.ndarray, percent: int) -> dict[str, pa.Array | np.ndarray]:
+def neighbours(bounds: np.ndarray, tokens: np.ndarray, percent: int) -> pa.Array:
+    """Keys of tokens that stand side by side among the rarest of each ordered set.
+
+    Two different sets with a Jaccard similarity of ``percent``, above 50, share at least one
+    key: tokens that only one of them has part the shared ones in fewer places than there
+    are. Below 75 percent, keys also join tokens with one other between them. Sets too small
+    for a different one to be similar have no keys.
+    """
+    n, gap = np.diff(bounds), 1 if percent >= 75 else 2
+    own = n * (100 - percent) // 100
+    apart = (n - own) * (100 - percent) // percent
+    length = np.where(n * (100 - percent) >= percent, np.minimum(n, own + apart // gap + 2), 0)
+    left = np.repeat(length, n) - (np.arange(len(tokens)) - np.repeat(bounds[:-1], n))
+    starts = [np.flatnonzero(left > step) for step in range(1, gap + 1)]
+    keys = np.concatenate([_mix(tokens[at] * np.uint64(_BASE) + tokens[at + step]) for step, at in enumerate(starts, 1)])
+    counts = sum(np.maximum(length - step, 0) for step in range(1, gap + 1))
+    return lists(np.concatenate(([0], np.cumsum(counts))), keys[np.argsort(np.concatenate(starts), kind="stable")])
+
+
+def described_sets(bounds: np.ndarray, tokens: np.ndarray, percent: int, paired: bool = False) -> dict[str, pa.Array | np.ndarray]:
     """Columns that describe each ordered set to a similarity join at ``percent`` Jaccard.
 
     n: size. sum1, sum2: equal for equal sets. bits1..bits4: for each of 256 token
     classes, whether the set holds an odd number. prefix: the rarest tokens, of which
-    any two similar but different sets share at least two, for a ``percent`` above 50.
+    any two similar but different sets share at least two, for a ``percent`` above 50; if
+    ``paired``, the keys of ``neighbours`` instead, of which they share at least one.
     """
     n = np.diff(bounds)
     bits = _parity(bounds, tokens)
@@ -188,11 +208,15 @@ def described_sets(bounds: np.ndarray, tokens: np.ndarray, percent: int) -> dict
     for values in (tokens, _mix(tokens)):
         total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values)))
         sums.append((total[bounds[1:]] - total[bounds[:-1]]).view(np.int64))
-    length = np.minimum(n, n - (n * percent + 99) // 100 + 2)
-    in_prefix = np.arange(len(tokens)) - np.repeat(bounds[:-1], n) < np.repeat(length, n)
+    if paired:
+        prefix = neighbours(bounds, tokens, percent)
+    else:
+        length = np.minimum(n, n - (n * percent + 99) // 100 + 2)
+        in_prefix = np.arange(len(tokens)) - np.repeat(bounds[:-1], n) < np.repeat(length, n)
+        prefix = lists(np.concatenate(([0], np.cumsum(length))), tokens[in_prefix])
     return {"n": n, "sum1": sums[0], "sum2": sums[1], "bits1": bits[:, 0], "bits2": bits[:, 1],
             "bits3": bits[:, 2], "bits4": bits[:, 3],
-            "prefix": lists(np.concatenate(([0], np.cumsum(length))), tokens[in_prefix])}
+            "prefix": prefix}
 
 
 DESCRIBED = "n long, sum1 long, sum2 long, bits1 long, bits2 long, bits3 long, bits4 long, prefix array<long>"

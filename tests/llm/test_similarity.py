@@ -3,6 +3,7 @@
 import hashlib
 import random
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 from gamepulse.llm.exact_copies import exact_copies
 from gamepulse.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from gamepulse.llm.repeated_lines import drop_repeated_lines, repeated_lines
-from gamepulse.llm.word_sets import shingles, words
+from gamepulse.llm.word_sets import neighbours, shingles, words
 
 
 def ascii_words(text):
@@ -80,7 +81,7 @@ def test_one_document_of_each_class_stays(documents):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(wanted)
 
 
-@pytest.mark.parametrize("seed, percent, size, least", [(5, 80, 3, 6), (6, 60, 1, 1)])
+@pytest.mark.parametrize("seed, percent, size, least", [(5, 80, 3, 6), (6, 60, 1, 1), (7, 80, 1, 1)])
 def test_repeated_lines_match_all_pairs(documents, seed, percent, size, least):
     rows = corpus(seed, 50)
     lines = [((i, k), runs(line, size)) for i, t in rows if t is not None for k, line in enumerate(t.split("\n"))]
@@ -100,6 +101,21 @@ def test_repeated_lines_leave_the_rest_as_it_was(documents):
     assert drop_repeated_lines(documents([])).count() == 0
 
 
+def test_one_changed_word_in_a_line_still_matches(documents):
+    rows = [(1, "a quick brown fox jumps over the lazy dog near home"), (2, "a quick brown fox jumps over one lazy dog near home")]
+    assert [tuple(r) for r in repeated_lines(documents(rows)).collect()] == [(2, 0)]
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.sets(st.integers(0, 60), min_size=1), st.sets(st.integers(0, 60), max_size=6), st.sampled_from([51, 60, 74, 75, 80, 90]))
+def test_similar_sets_share_a_key(a, changed, percent):
+    b = a ^ changed
+    if a != b and similar(a, b, percent):
+        tokens = np.array([*sorted(a), *sorted(b)], np.uint64)
+        one, other = neighbours(np.array([0, len(a), len(tokens)]), tokens, percent).to_pylist()
+        assert {*one} & {*other}
+
+
 def test_short_lines_repeat_too(documents):
     rows = [(1, "All rights reserved.\n\nOne"), (2, "Two\nall  rights reserved.\n"), (3, "\none\nAll rights kept."), (4, "Two")]
     found = {(r.doc_id, r.line) for r in repeated_lines(documents(rows)).collect()}
