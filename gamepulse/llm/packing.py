@@ -19,6 +19,8 @@ from gamepulse.llm.tables import read
 END_ID = 0
 #: Splits a text into the parts that byte-level BPE merges within.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: Markers that are one token wherever a text has them.
+MARKERS = {"<|endoftext|>": 50256}
 OPEN_SEQUENCES = 65_536
 
 
@@ -29,18 +31,18 @@ def tokenized_pieces(docs: DataFrame, ranks_file: str, capacity: int = 2048, wit
     A document is its text's tokens followed by id 0; a null text counts as empty. Only
     documents longer than ``capacity`` are cut. All their pieces are full but the first,
     which takes the remainder. ``ranks_file`` lists a byte-level BPE vocabulary, one Base64
-    token and its id per line. ``with_ids`` adds the ids as little-endian 32-bit numbers.
+    token and its id per line; ``MARKERS`` come on top. ``with_ids`` adds the ids as little-endian 32-bit numbers.
     """
     with open(ranks_file, "rb") as file:
         ranks = docs.sparkSession.sparkContext.broadcast(
             {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)})
 
     def encode(batches):
-        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks.value, special_tokens={})
+        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks.value, special_tokens=MARKERS)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = np.array([*encoding.encode_ordinary(text or ""), END_ID], "<u4")
+                ids = np.array([*encoding.encode(text or "", allowed_special="all"), END_ID], "<u4")
                 cut = len(ids) % capacity or capacity
                 for piece, end in enumerate(range(cut, len(ids) + 1, capacity)):
                     start = end - capacity if piece else 0

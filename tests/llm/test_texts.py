@@ -98,7 +98,8 @@ def test_pieces_rebuild_documents_and_fill_sequences(documents, tmp_path):
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     rng = random.Random(4)
     rows = [(i, " ".join(rng.choice(["the", "Straße", "été", "12", "\n\n", "x!"]) for _ in range(rng.randrange(1, 300)))) for i in range(120)]
-    rows += [(500, None), (501, ""), (502, "long text " * 4000), (None, "no id")]
+    rows += [(500, None), (501, ""), (502, "long text " * 4000), (None, "no id"),
+             (503, "one<|endoftext|> two <|endoftext|><|endoftext")]
     pieces = packing.tokenized_pieces(documents(rows), os.path.join(folder, "byte_bpe_50k.tiktoken"), 256, with_ids=True)
     packed = packing.packed(pieces, 256)
     found, texts = packed.collect(), dict(rows)
