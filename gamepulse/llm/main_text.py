@@ -32,6 +32,8 @@ FURNITURE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "alert", "
 SIBLINGS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
             "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
             "option": ({"option"}, {"select"})}
+#: Fewest words of a block that can stand for an article in place of a longer, recurring one.
+ARTICLE_WORDS = 5
 WORDS = re.compile(r"[A-Za-z][a-z]*|[A-Z]+")
 
 
@@ -155,23 +157,33 @@ def main_text(html: str, removed: frozenset[int] = frozenset()) -> str:
 def site_templates(pages: DataFrame, min_pages: int = 10, min_share: float = 0.5) -> DataFrame:
     """Per ``host``, hashes of the subtrees on at least ``min_pages`` and ``min_share`` of its pages.
 
-    Pages of a host with the same longest block count once, so that an article under many
-    addresses isn't taken for a template. As every page has few elements, so has a host few
-    templates.
+    Pages of a host with the same article count once, so that an article under many addresses
+    isn't taken for a template. The longest block stands for the article. Blocks on as many
+    pages as a template are passed over for it, unless no other block has ``ARTICLE_WORDS``
+    words. As every page has few elements, so has a host few templates.
     """
 
     def hashes(frames):
+        code = lambda text: xxh3_64_intdigest(text) - (1 << 63)
         for frame in frames:
             rows = []
             for host, html in zip(frame["host"], frame["html"]):
                 root = PageTree(html).root
-                article = xxh3_64_intdigest(max((t for t, _ in blocks(root)), key=len, default="")) - (1 << 63)
-                rows.append((host, article, 0))
-                rows.extend((host, article, h) for h in subtrees(root))
-            yield pd.DataFrame(rows, columns=["host", "article", "subtree"])
-
-    rows = pages.where("host != '' and html is not null").select("host", "html").mapInPandas(
-        hashes, "host string, article long, subtree long").distinct()
+                texts = sorted({t for t, _ in blocks(root)}, key=lambda t: (-len(t), t))
+                rows.append((host, code(texts[0] if texts else ""), [code(t) for t in texts if len(t.split()) >= ARTICLE_WORDS],
+                             [0, *subtrees(root)]))
+            yield pd.DataFrame(rows, columns=["host", "longest", "blocks", "subtrees"])
+
+    parsed = store(pages.where("host != '' and html is not null").select("host", "html").mapInPandas(
+        hashes, "host string, longest long, blocks array<long>, subtrees array<long>"))
+    common = store(parsed.select("host", F.explode("blocks").alias("block")).groupBy("host", "block").count()
+                   .where(F.col("count") >= min_pages).join(parsed.groupBy("host").agg(F.count("*").alias("pages")), "host")
+                   .where(F.col("count") >= F.col("pages") * min_share)
+                   .groupBy("host").agg(F.collect_list("block").alias("common")))
+    own = F.array_except("blocks", F.coalesce("common", F.expr("cast(array() as array<long>)")))
+    rows = (parsed.join(small(common, 100_000), "host", "left")
+            .select("host", F.coalesce(F.get(own, F.lit(0)), "longest").alias("article"), F.explode("subtrees").alias("subtree"))
+            .distinct())
     counts = store(rows.groupBy("host", "subtree").count())
     sizes = counts.where("subtree = 0").select("host", F.col("count").alias("pages"))
     return (counts.where((F.col("subtree") != 0) & (F.col("count") >= min_pages)).join(sizes, "host")

@@ -168,6 +168,14 @@ def test_recurring_subtrees_of_a_site_are_removed(spark):
     assert texts[105] == "Read our daily letter\nSame story at many addresses" and texts[200] == "Read our daily letter" and texts[201] == ""
 
 
+def test_a_template_longer_than_the_articles_is_removed(spark):
+    legal = "<div><p>" + "All of these terms apply to every visitor of this site. " * 5 + "</p></div>"
+    rows = [(i, f"https://c.example/{i}", f"<body>{legal}<p>Story {i} has its own words</p></body>") for i in range(30)]
+    rows += [(100 + i, f"https://d.example/{i}", f"<body><p>Same story at many addresses</p><p>Read {i} times</p></body>") for i in range(30)]
+    texts = {r.page_id: r.text for r in main_text.extracted(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert texts[3] == "Story 3 has its own words" and texts[104] == "Same story at many addresses\nRead 4 times"
+
+
 def test_neighbours_match_all_distances(spark):
     rng = np.random.default_rng(7)
     vectors = {i: rng.normal(size=8).round(1).astype(np.float32) for i in range(1500)}
