@@ -15,10 +15,12 @@ HEX = r"(?<![0-9a-f])[0-9a-f]{16,}+"
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
 WINDOW = 20
 #: Character classes, narrowest first, with the bits per character that a window must reach.
-CLASSES = {r"^[0-9a-fA-F]+$": 3.0, r"^[A-Za-z0-9]+$": 3.6, r"^[A-Za-z0-9+/_=-]+$": 3.8}
+CLASSES = {r"^[0-9a-fA-F]+$": 3.0, r"^[A-Za-z]+$": 3.7, r"^[A-Za-z0-9]+$": 3.6, r"^[A-Za-z0-9+/_=-]+$": 3.8}
+#: Letters that look like words: in one case, or capitalised parts.
+WORDS = r"(?:[A-Z]?[a-z]++|[A-Z]++(?![a-z]))++"
 #: Strings that are never secrets: words, also joined ones; numbers; UUIDs; paths of words.
-ALLOWED = (r"^[A-Za-z=_/+-]+$", r"^[0-9=_/+-]+$", r"^[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-           r"^/?(?:[A-Za-z]+[0-9]*[/_=-])+[A-Za-z]*[0-9]*$")
+ALLOWED = (rf"^(?:{WORDS}|[=_/+-]++)++$", r"^[0-9=_/+-]+$", r"^[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
+           rf"^/?(?:{WORDS}[0-9]*[/_=-])+(?:{WORDS})?[0-9]*$")
 
 
 def window_entropy(value: Column, window: int = WINDOW) -> Column:

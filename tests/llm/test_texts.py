@@ -81,6 +81,14 @@ def test_random_strings_are_secrets_and_words_are_not(documents):
     assert found == {1: ("entropy:4:25", "key [secret] end"), **{i: ("", t or "") for i, t in rows[1:]}}
 
 
+def test_random_letters_are_secrets_and_joined_words_are_not(documents):
+    # Made-up keys.
+    rows = [(1, "key qZXvTRbnKWmLpcGJdHsFyU end"), (2, "numberOfItemsInTheShoppingCart ABSOLUTELY_NO_WARRANTY_GIVEN"),
+            (3, "src/TheParser/unexpected_tokens2/Main"), (4, "key qZXvTRbnKW-mLpcGJdHsFyU")]
+    found = {r.doc_id: r.spans for r in credentials.secrets(documents(rows)).select("doc_id", rendered(F.col("spans")).alias("spans")).collect()}
+    assert found == {1: "entropy:4:26", 2: "", 3: "", 4: "entropy:4:27"}
+
+
 def test_window_entropy_equals_direct_counts(spark):
     rng = random.Random(3)
     values = ["".join(rng.choice("abcdeF123") for _ in range(rng.randrange(20, 60))) for _ in range(50)]
