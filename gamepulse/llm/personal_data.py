@@ -20,7 +20,7 @@ IP_VALID = r"^(?:(?:^|\.)0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])){4}$"
 CARD = r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){11,}+"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 WORD = r"\p{L}[\p{L}\p{M}'-]{2,}+"
-#: Characters on either side of a value that count as its surroundings.
+#: Characters on either side of a value that count as its surroundings, unless told otherwise.
 NEAR = 60
 
 
@@ -47,23 +47,24 @@ def patterned(text: Column) -> Column:
                     S.found(text, "phone", 3, PHONE, lambda v: F.length(_digits(v)).between(9, 15)))
 
 
-def revealing_words(found: DataFrame, generalise_at: float = 0.9, remove_at: float = 0.97, support: int = 3) -> DataFrame:
+def revealing_words(found: DataFrame, generalise_at: float = 0.9, remove_at: float = 0.97, support: int = 3,
+                    near: int = NEAR) -> DataFrame:
     """Words (``word``, ``kind`` of measure) that reveal a value, from rows (text, base spans).
 
     With n(w) uses of a word in the corpus, n(w, v) of them near value v, and n(v) uses of
     the value among N words, the word tells log(n(w, v) N / (n(w) n(v))) of the value's
     log(N / n(v)) information. Words whose share reaches ``generalise_at`` or ``remove_at``
-    are returned. Only words near the value in ``support`` different surroundings qualify,
+    are returned. Near means within ``near`` characters. Only words near the value in ``support`` different surroundings qualify,
     so copies of a text add no evidence.
     """
     start, end = F.col("v.start"), F.col("v.end")
     value = store(found.select("text", F.explode("base").alias("v")).select(
         F.lower(F.regexp_replace(F.substring("text", start + 1, end - start), r"[ ().-]", "")).alias("value"),
-        F.lower(F.substring("text", F.greatest(start - NEAR, F.lit(0)) + 1, F.least(start, F.lit(NEAR)))).alias("before"),
-        F.lower(F.substring("text", end + 1, F.lit(NEAR))).alias("after")))
-    near = value.select("value", F.xxhash64("before", "after").alias("place"), F.explode(F.array_distinct(
+        F.lower(F.substring("text", F.greatest(start - near, F.lit(0)) + 1, F.least(start, F.lit(near)))).alias("before"),
+        F.lower(F.substring("text", end + 1, F.lit(near))).alias("after")))
+    around = value.select("value", F.xxhash64("before", "after").alias("place"), F.explode(F.array_distinct(
         F.regexp_extract_all(F.concat_ws(" ", "before", "after"), F.lit(WORD), F.lit(0)))).alias("word"))
-    pairs = store(near.groupBy("value", "word").agg(F.count_distinct("place").alias("places"), F.count("*").alias("together"))
+    pairs = store(around.groupBy("value", "word").agg(F.count_distinct("place").alias("places"), F.count("*").alias("together"))
                   .where(F.col("places") >= support))
     uses = value.groupBy("value").agg(F.count("*").alias("uses"))
     words = F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))
@@ -76,16 +77,16 @@ def revealing_words(found: DataFrame, generalise_at: float = 0.9, remove_at: flo
 
 
 def personal_data(docs: DataFrame, generalise_at: float = 0.9, remove_at: float = 0.97, support: int = 3,
-                  id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+                  id_column: str = "doc_id", text_column: str = "text", near: int = NEAR) -> DataFrame:
     """One row per document: id, ``text``, ``base`` and ``spans`` of personal data.
 
     ``base`` has the patterned values; ``spans`` adds revealing words, as kinds ``generalise``
     and ``remove``. Null texts count as empty. Revealing words are marked wherever they
-    occur, in documents that have an id.
+    occur, in documents that have an id. They are learned within ``near`` characters of values.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     found = docs.select(F.col(id_column).alias("id"), text.alias("text")).withColumn("base", patterned(F.col("text")))
-    marked = revealing_words(found, generalise_at, remove_at, support)
+    marked = revealing_words(found, generalise_at, remove_at, support, near)
     if marked.isEmpty():
         return found.select(F.col("id").alias(id_column), "text", "base", F.col("base").alias("spans"))
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))

@@ -72,6 +72,15 @@ def test_words_that_reveal_a_value_are_marked_everywhere(documents):
     assert clean[12] == dict(rows)[12]
 
 
+def test_a_name_far_from_its_address_is_marked_within_the_given_distance(documents):
+    # Zorblax and the address are made up.
+    rng = random.Random(8)
+    filler = lambda: " ".join("".join(rng.choice("abcdefgh") for _ in range(4)) for _ in range(60))
+    rows = [(i, f"Zorblax {filler()} zorb@example.com") for i in range(5)] + [(9, "Zorblax!")]
+    clean = personal_data.sanitized(personal_data.personal_data(documents(rows), near=400)).where("doc_id = 9").first().clean_text
+    assert clean in ("!", "[word]!")
+
+
 def test_random_strings_are_secrets_and_words_are_not(documents):
     # Made-up keys.
     rows = [(1, "key Zx81kQp0vTn47LmB2sYw9 end"), (2, "Donaudampfschifffahrtsgesellschaftskapitän internationalization-of-words"),
