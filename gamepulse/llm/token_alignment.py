@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -19,9 +21,14 @@ from pyspark.sql import functions as F
 from gamepulse.llm.tables import read, store
 
 #: Bytes of text whose token pairs are listed together; a longer text is alone.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 32 << 20
 #: A pair of token ids is one number: the first id times this, plus the second.
 PAIR = 1 << 20
+#: A single space between characters that are no spaces; sentencepiece writes a space as U+2581.
+CHUNK_END = re.compile(r"(?<=[^\s\u2581]) (?=[^\s\u2581])")
+#: Chunks that keep their tokens next to any other such chunk.
+JOINABLE = re.compile(r"[^\s\u2581](?:.*[^\s\u2581])?", re.DOTALL)
+CHUNKS_TOGETHER = 4096
 
 
 def byte_level_characters() -> dict[str, int]:
@@ -88,6 +95,19 @@ def _vocabularies(first: bytes, second: bytes) -> tuple[Vocabulary, Vocabulary]:
     return ByteLevelTokens(first), PieceTokens(second)
 
 
+class Alignment(NamedTuple):
+    """Tokens of both sides, groups, the groups as text, and the linked pairs of ids.
+
+    A group ends wherever tokens of both sides end together. Tokens that share a byte are linked.
+    """
+
+    n_a: int
+    n_b: int
+    n_groups: int
+    groups: str | None
+    pairs: np.ndarray
+
+
 class Separated:
     """Decimal ids, each with the sign that follows it in a written alignment."""
 
@@ -108,24 +128,60 @@ class Separated:
         return "".join(self.written[keys].tolist())[:-1]
 
 
-def aligned(text: str, first: Vocabulary, second: Vocabulary, signs: Separated) -> tuple[int, int, int, str, np.ndarray] | None:
-    """Token counts of both sides, number and digest of groups, and the linked pairs of a text.
+def aligned(texts: list[str], first: Vocabulary, second: Vocabulary, signs: Separated) -> list[Alignment | None]:
+    """Alignment of each text with a space before it; None where the tokens don't spell that.
 
-    A group ends wherever tokens of both sides end together. Two tokens are linked if they
-    share a byte. None if the tokens of either side don't spell a space and the text.
+    The texts are tokenized together, with single spaces between them. Those that can't be told
+    apart afterwards, or that a tokenizer changes, are tokenized again in smaller parts.
     """
-    data = (" " + text).encode()
+    data = " ".join(["", *texts]).encode()
     letters = np.frombuffer(data, np.uint8)
     starts = np.append(np.flatnonzero((letters & 0xC0) != 0x80), len(data))
-    (a, ends_a), (b, ends_b) = first.encode(text), second.encode(text)
+    (a, ends_a), (b, ends_b) = (side.encode(" ".join(texts)) for side in (first, second))
     ends_a, ends_b = first.ends(a, ends_a, data, starts), second.ends(b, ends_b, data, starts)
-    if ends_a is None or ends_b is None:
-        return None
+    bounds = np.cumsum([len(t.encode()) + 1 for t in texts])
+    if ends_a is None or ends_b is None or not np.isin(bounds, np.intersect1d(ends_a, ends_b)).all():
+        half = len(texts) // 2
+        return [*aligned(texts[:half], first, second, signs), *aligned(texts[half:], first, second, signs)] if half else [None]
     common = np.intersect1d(ends_a, ends_b, assume_unique=True)
-    written = signs.groups(a, b, np.searchsorted(ends_a, common), np.searchsorted(ends_b, common))
+    groups = signs.groups(a, b, np.searchsorted(ends_a, common), np.searchsorted(ends_b, common)).split(";")
     cuts = np.union1d(ends_a, ends_b)
     pairs = a[np.searchsorted(ends_a, cuts)] * PAIR + b[np.searchsorted(ends_b, cuts)]
-    return len(a), len(b), len(common), hashlib.sha256(written.encode()).hexdigest(), pairs
+    upto = [[0, *(np.searchsorted(ends, bounds) + 1).tolist()] for ends in (ends_a, ends_b, common, cuts)]
+    return [Alignment(n_a - m_a, n_b - m_b, n - m, ";".join(groups[m:n]), pairs[k:end])
+            for m_a, n_a, m_b, n_b, m, n, k, end in zip(*(x for u in upto for x in (u, u[1:])))]
+
+
+class AlignedChunks:
+    """Alignments of texts, put together from those of their distinct chunks.
+
+    Neither tokenizer joins what stands before a single space to what follows it, so a text falls
+    apart there, and a chunk that many texts share is tokenized once.
+    """
+
+    def __init__(self, texts: list[str], first: Vocabulary, second: Vocabulary, signs: Separated):
+        numbers: dict[str, int] = {}
+        self.chunks = [np.array([numbers.setdefault(c, len(numbers)) for c in CHUNK_END.split(t)] if t else [], np.int64) for t in texts]
+        found: dict[str, Alignment | None] = {c: aligned([c], first, second, signs)[0] for c in numbers if not JOINABLE.fullmatch(c)}
+        joinable = [c for c in numbers if c not in found]
+        for k in range(0, len(joinable), CHUNKS_TOGETHER):
+            part = joinable[k:k + CHUNKS_TOGETHER]
+            found.update(zip(part, aligned(part, first, second, signs)))
+        ordered = [found[c] or Alignment(0, 0, 0, None, np.zeros(0, np.int64)) for c in numbers]
+        self.counts = np.array([a[:3] for a in ordered], np.int64).reshape(-1, 3)
+        self.written = [a.groups for a in ordered]
+        self.pairs, places = np.unique(np.concatenate([np.zeros(0, np.int64), *(a.pairs for a in ordered)]), return_inverse=True)
+        self.links = np.split(places, np.cumsum([len(a.pairs) for a in ordered]))
+
+    def __iter__(self) -> Iterator[tuple[int, int, int, str, np.ndarray]]:
+        """Per text: tokens of both sides, groups, their digest, and each link's place in ``pairs``."""
+        for chunks in self.chunks:
+            written = [self.written[c] for c in chunks.tolist()]
+            if not written or None in written:
+                yield 0, 0, 0, "", np.zeros(0, np.int64)
+            else:
+                digest = hashlib.sha256(";".join(written).encode()).hexdigest()
+                yield *self.counts[chunks].sum(0).tolist(), digest, np.concatenate([self.links[c] for c in chunks.tolist()])
 
 
 DOCUMENT = ["id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256"]
@@ -156,8 +212,8 @@ def aligned_documents(docs: DataFrame, byte_level_file: str, piece_file: str, id
     ``count_sum`` adds up the counts. Null and empty texts, and texts that either tokenizer
     changes, have zeros and an empty digest. Rows that share an id stay apart.
 
-    Documents are tokenized once. A slice of them lists its distinct pairs, which are counted over
-    all slices and brought back to the slice, so that links never travel one by one.
+    A slice of documents tokenizes each distinct word once. It lists its distinct pairs, which are
+    counted over all slices and brought back to it, so that links never travel one by one.
     """
     files = []
     for path in (byte_level_file, piece_file):
@@ -169,19 +225,15 @@ def aligned_documents(docs: DataFrame, byte_level_file: str, piece_file: str, id
         first, second = _vocabularies(*shared.value)
         signs = Separated(max(len(first.tokens), len(second.tokens)))
         for number, part in enumerate(_slices(batches)):
-            found = [aligned(text, first, second, signs) if text else None for _, text in part]
-            pairs = [np.zeros(0, np.int64) if f is None else f[4] for f in found]
-            listed, links = np.unique(np.concatenate(pairs), return_inverse=True)
-            holders, at, rows = np.zeros(len(listed), np.int64), 0, []
-            for (doc_id, _), f, p in zip(part, found, pairs):
-                own, times = np.unique(links[at:at + len(p)], return_counts=True)
-                at += len(p)
+            found = AlignedChunks([text for _, text in part], first, second, signs)
+            holders, rows = np.zeros(len(found.pairs), np.int64), []
+            for (doc_id, _), (n_a, n_b, n_groups, digest, links) in zip(part, found):
+                own, times = np.unique(links, return_counts=True)
                 holders[own] += 1
-                n_a, n_b, n_groups, digest = (0, 0, 0, "") if f is None else f[:4]
-                rows.append((doc_id, n_a, n_b, n_groups, len(p), digest, own.astype("<i4").tobytes(), times.astype("<i4").tobytes()))
+                rows.append((doc_id, n_a, n_b, n_groups, len(links), digest, own.astype("<i4").tobytes(), times.astype("<i4").tobytes()))
             columns = [pa.array([TaskContext.get().partitionId() << 32 | number] * len(rows), pa.int64())]
             columns += [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * 5 + [pa.string()] + [pa.binary()] * 2)]
-            columns += [pa.array([values, *[None] * (len(rows) - 1)], pa.list_(pa.int64())) for values in (listed, holders)]
+            columns += [pa.array([values, *[None] * (len(rows) - 1)], pa.list_(pa.int64())) for values in (found.pairs, holders)]
             yield pa.RecordBatch.from_arrays(columns, ["slice", *DOCUMENT, "links", "times", "pairs", "holders"])
 
     found = store(docs.select(F.col(id_column).cast("long"), F.col(text_column)).mapInArrow(align, _ALIGNED))
