@@ -180,22 +180,29 @@ def rule_flags(features: DataFrame) -> DataFrame:
 SLICE_ROWS = 10_000
 
 
-def _sliced(rows: DataFrame, n: int, slice_rows: int) -> DataFrame:
-    """Number each player's matches and cut them into slices of ``slice_rows``.
+def numbered_matches(rows: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """Number each player's matches (``_number``, from 0) and cut them into slices (``_slice``).
 
-    A match's number is the count of the player's matches on earlier dates plus its place
-    on its own date. Each slice also gets the ``n - 1`` matches before it (``_before``), so
-    windows over ``player_id`` and ``_slice`` see whole frames.
+    Matches run by date, then match_id descending. A match's number is the count of the
+    player's matches on earlier dates plus its place on its own date.
     """
     days = rows.groupBy("player_id", "match_date").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("player_id").orderBy("match_date").rowsBetween(Window.unboundedPreceding, -1)
     days = days.select("player_id", "match_date", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_earlier"))
     place = F.row_number().over(Window.partitionBy("player_id", "match_date").orderBy(F.col("match_id").desc()))
     number = F.col("_earlier") + place - 1
-    home = F.floor(F.col("_number") / slice_rows)
-    last = F.floor((F.col("_number") + n - 1) / slice_rows)
     return (rows.join(days, ["player_id", "match_date"]).withColumn("_number", number).drop("_earlier")
-            .withColumn("_home", home).withColumn("_slice", F.explode(F.sequence("_home", last)))
+            .withColumn("_slice", F.floor(F.col("_number") / slice_rows)))
+
+
+def _sliced(rows: DataFrame, n: int, slice_rows: int) -> DataFrame:
+    """Numbered matches where each slice also gets the ``n - 1`` matches before it (``_before``).
+
+    Windows over ``player_id`` and ``_slice`` then see whole frames.
+    """
+    last = F.floor((F.col("_number") + n - 1) / slice_rows)
+    return (numbered_matches(rows, slice_rows).withColumnRenamed("_slice", "_home")
+            .withColumn("_slice", F.explode(F.sequence("_home", last)))
             .withColumn("_before", F.col("_slice") != F.col("_home")).drop("_home"))
 
 

@@ -8,9 +8,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gamepulse.operators import cases
 from gamepulse.operators import evaluation as V
 from gamepulse.operators import features as FT
 from gamepulse.operators import profiling as P
+from gamepulse.operators.clusters import clustered
+from gamepulse.operators.models import MODEL_FEATURES
+from gamepulse.operators.shifts import MATCH_STATISTICS, weekly_shifts
 from gamepulse.session import materialize
 from gamepulse.sources.tables import read_table
 from gamepulse.sources.warehouse import Warehouse, write_csv
@@ -247,3 +251,18 @@ def approx_match_stat_quantiles(spark: SparkSession, root: str) -> DataFrame:
     q = P.approx_stat_quantiles(m, ["accuracy", "headshot_rate", "avg_reaction_time_ms"],
                                 ["is_cheater"], [0.05, 0.25, 0.5, 0.75, 0.95])
     return q.select("column_name", "is_cheater", "q", "value", "n")
+
+
+def match_stat_shift(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly shift of every match statistic's distribution, to spot game changes that call for retraining."""
+    return weekly_shifts(FT.unique_matches(matches(spark, root)), "match_date", MATCH_STATISTICS)
+
+
+def player_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Players grouped by behaviour without labels, to spot-check small groups for unknown cheats."""
+    return clustered(_engineered(spark, root), "player_id", MODEL_FEATURES)
+
+
+def appeal_evidence(spark: SparkSession, root: str) -> DataFrame:
+    """Case file of each player the rolling rule ever flagged."""
+    return cases.appeal_evidence(materialize(rolling_rule_flags(spark, root)), _engineered(spark, root))

@@ -365,3 +365,37 @@ SELECT CAST(g.label AS INTEGER) AS label, CAST(g.n_train AS BIGINT) AS n_train,
        CASE WHEN g.label = 0 THEN 1.0 WHEN tot.n1 > 0 THEN tot.n0 / tot.n1 END AS pos_ratio
 FROM g, tot
 """
+
+ROLLING_RULE_ALERTS_SQL = f"""
+WITH {rolling_cte()}
+SELECT player_id, match_id, match_date, window_matches, mean_accuracy, mean_headshot_rate, mean_reaction_time_ms
+FROM (SELECT *, row_number() OVER (PARTITION BY player_id ORDER BY match_date, match_id DESC) AS rn FROM rolling WHERE flagged) WHERE rn = 1
+"""
+
+APPEAL_EVIDENCE_SQL = f"""
+WITH {engineered_cte()}, {rolling_cte()},
+r AS (SELECT *, row_number() OVER (PARTITION BY player_id ORDER BY match_date, match_id DESC)
+             - row_number() OVER (PARTITION BY player_id, flagged ORDER BY match_date, match_id DESC) AS island FROM rolling),
+s AS (SELECT player_id, island, count(*) AS n, min(match_date) AS lo, max(match_date) AS hi FROM r WHERE flagged GROUP BY player_id, island),
+p AS (SELECT player_id, CAST(sum(n) AS BIGINT) AS flagged_matches, min(lo) AS first_flag_date, max(hi) AS last_flag_date, max(n) AS longest_streak
+      FROM s GROUP BY player_id)
+SELECT p.*, accuracy_z_score, headshot_z_score, reaction_z_score, suspicion_score,
+       CASE greatest(accuracy_z_score, headshot_z_score, reaction_z_score) WHEN accuracy_z_score THEN 'accuracy'
+            WHEN headshot_z_score THEN 'headshot_rate' WHEN reaction_z_score THEN 'reaction_time' END AS top_signal
+FROM p LEFT JOIN eng USING (player_id)
+"""
+
+_SHIFT_STATISTICS = ["kills", "deaths", "assists", "accuracy", "headshot_rate", "avg_reaction_time_ms", "shots_fired", "damage_dealt",
+                     "movement_speed_avg", "play_duration_seconds"]
+
+MATCH_STAT_SHIFT_SQL = """
+WITH m AS (SELECT DISTINCT ON (match_id) *, CAST(date_trunc('week', match_date) AS DATE) AS week FROM match_events WHERE match_date IS NOT NULL),
+w AS (SELECT week, lag(week) OVER (ORDER BY week) AS previous FROM (SELECT DISTINCT week FROM m)),
+v AS (""" + " UNION ALL ".join(f"SELECT week, '{c}' AS statistic, CAST({c} AS DOUBLE) AS x FROM m" for c in _SHIFT_STATISTICS) + """),
+b AS (SELECT w.week, v.statistic, v.x, v.week = w.week AS own FROM w JOIN v ON v.week = w.week OR v.week = w.previous WHERE w.previous IS NOT NULL),
+c AS (SELECT week, statistic, x, count(x) FILTER (own) OVER g AS n, count(x) FILTER (NOT own) OVER g AS previous_n,
+             count(x) FILTER (own) OVER u AS a, count(x) FILTER (NOT own) OVER u AS b
+      FROM b WINDOW g AS (PARTITION BY week, statistic), u AS (PARTITION BY week, statistic ORDER BY x NULLS LAST))
+SELECT week AS week_start, statistic, n, previous_n, max(CASE WHEN n > 0 AND previous_n > 0 AND x IS NOT NULL THEN abs(a / n - b / previous_n) END) AS shift
+FROM c GROUP BY week, statistic, n, previous_n
+"""

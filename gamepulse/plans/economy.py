@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gamepulse.operators import economy as E
+from gamepulse.operators.balances import depletions, running_balances
 from gamepulse.sources.tables import read_table
 
 
@@ -454,3 +455,18 @@ SESSION_DURATION_HISTOGRAM_SQL = _histogram_sql(
 IAP_REVENUE_HISTOGRAM_SQL = _histogram_sql(
     "SELECT CAST(revenue_usd AS DOUBLE) AS x FROM (SELECT DISTINCT ON (event_id) * FROM economy_events "
     "WHERE event_type = 'iap_purchase' AND revenue_usd > 0)", 20)
+
+
+def soft_currency_depletion(spark: SparkSession, root: str) -> DataFrame:
+    """Events in which a user's soft currency runs out, as moments for a currency offer."""
+    return depletions(running_balances(read_table(spark, root, "economy_events")))
+
+
+SOFT_CURRENCY_DEPLETION_SQL = """
+WITH e AS (SELECT DISTINCT ON (event_id) * FROM economy_events WHERE user_id IS NOT NULL AND event_ts IS NOT NULL),
+b AS (SELECT *, CAST(coalesce(soft_delta, 0) AS BIGINT) AS change,
+             CAST(sum(coalesce(soft_delta, 0)) OVER (PARTITION BY user_id ORDER BY event_ts, event_id ROWS UNBOUNDED PRECEDING) AS BIGINT) AS after
+      FROM e)
+SELECT event_id, user_id, event_ts, item_id, after - change AS balance_before, after AS balance_after FROM b
+WHERE after - change > 0 AND after <= 0
+"""

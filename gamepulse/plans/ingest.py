@@ -7,12 +7,18 @@ table) and return what landed, read back from storage.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamepulse.operators import economy as E
 from gamepulse.operators import uploads as U
-from gamepulse.operators.features import unique_matches
+from gamepulse.operators.economy import unique_rows
+from gamepulse.operators.features import player_features_all, unique_matches
+from gamepulse.plans.anticheat_sql import feature_aggs_sql
+from gamepulse.session import materialize
+from gamepulse.sources.csv_feeds import read_csv_feed
 from gamepulse.sources.schemas import FOREIGN_KEYS, MATCH_COLUMNS, PRIMARY_KEYS, SCHEMAS
 from gamepulse.sources.tables import read_table
 from gamepulse.sources.warehouse import Warehouse, read_csv, write_csv
@@ -79,6 +85,43 @@ UNION ALL SELECT 'economy_events', (SELECT count(*) FROM economy_events), (SELEC
 """
 
 
+def wide_events(users: DataFrame, sessions: DataFrame, items: DataFrame, events: DataFrame) -> DataFrame:
+    """Each economy event once, with columns of its user, session and item where their ids are known."""
+    event = ["event_id", "user_id", "session_id", "event_ts", "event_type", "item_id", "soft_delta", "revenue_usd"]
+    return (unique_rows(events, "event_id", event)
+            .join(users.select("user_id", "install_date", "country", "platform", "acquisition_channel"), "user_id", "left")
+            .join(unique_rows(sessions, "session_id", ["session_start_ts"]), "session_id", "left")
+            .join(items.select("item_id", "item_name", "item_type"), "item_id", "left")
+            .select(*event, "install_date", "country", "platform", "acquisition_channel", "session_start_ts", "item_name", "item_type"))
+
+
+class BrokenFeed(ValueError):
+    """Raised when a line of a CSV feed breaks the declared types."""
+
+
+def _loaded_feed(spark: SparkSession, path: str, table: str) -> DataFrame:
+    try:
+        return materialize(read_csv_feed(spark, path, SCHEMAS[table]))
+    except (Py4JJavaError, PySparkException) as error:
+        if "MALFORMED_RECORD" not in str(error):
+            raise
+        raise BrokenFeed(f"a line of {path} breaks the declared types of {table}") from error
+
+
+def load_economy_csv(spark: SparkSession, folder: str, warehouse: Warehouse) -> DataFrame:
+    """Load the four economy feeds from ``<folder>/<table>.csv`` and join them into one wide event table.
+
+    The typed tables replace earlier ones in the ``raw`` layer once all four are read; a line that breaks
+    the declared types stops the load before any of them changes.
+    """
+    staged = {t: _loaded_feed(spark, f"{folder.rstrip('/')}/{t}.csv", t) for t in ECONOMY_TABLES}
+    for t, rows in staged.items():
+        warehouse.replace_table(rows, "raw", f"{t}_csv")
+    loaded = [warehouse.read_table("raw", f"{t}_csv", SCHEMAS[t]) for t in ECONOMY_TABLES]
+    warehouse.replace_table(wide_events(*loaded), "curated", "economy_events_wide")
+    return warehouse.read_table("curated", "economy_events_wide")
+
+
 def refresh_economy_kpis(spark: SparkSession, root: str, warehouse: Warehouse) -> DataFrame:
     """Rebuild the daily KPI table, retention cohorts and the summary; publish curated views.
 
@@ -173,7 +216,16 @@ def merge_uploads(base: DataFrame, uploads: DataFrame, warehouse: Warehouse) ->
     The merged table is written as a new committed version (readers switch at
     commit) and the merged upload ids are recorded beside it.
     """
-    accepted = U.accepted_rows(U.parse_upload_lines(uploads), with_upload_time=True)
+    return merge_accepted(base, stored_uploads(uploads), warehouse)
+
+
+def stored_uploads(uploads: DataFrame) -> DataFrame:
+    """Accepted upload rows, parsed once for all later steps."""
+    return materialize(U.accepted_rows(U.parse_upload_lines(uploads), with_upload_time=True))
+
+
+def merge_accepted(base: DataFrame, accepted: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Write and return the match table with ``accepted`` upload rows merged in."""
     merged = U.upsert_matches(base, accepted)
     warehouse.replace_table(merged, "curated", "match_events_merged",
                             partition_by=["match_date"], sort_within=["player_id"])
@@ -187,6 +239,31 @@ def match_events_upsert(spark: SparkSession, root: str) -> DataFrame:
                          Warehouse(spark))
 
 
+FEATURE_TABLE = "player_features_all"
+
+
+def refresh_player_features(base: DataFrame, merged: DataFrame, accepted: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Bring the stored all-matches player features up to date after ``accepted`` rows were merged.
+
+    Only players of uploaded matches, and those who held these matches before, are computed anew.
+    Those left without matches lose their row. The new table replaces the old one at once.
+    """
+    stored = warehouse.read_table("curated", FEATURE_TABLE)
+    former = base.join(accepted.select("match_id").distinct(), "match_id", "left_semi")
+    changed = materialize(accepted.select("player_id").union(former.select("player_id")).distinct())
+    rebuilt = player_features_all(merged.join(changed, "player_id", "left_semi"))
+    warehouse.replace_table(stored.join(changed, "player_id", "left_anti").unionByName(rebuilt), "curated", FEATURE_TABLE)
+    return warehouse.read_table("curated", FEATURE_TABLE)
+
+
+def player_features_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Store the all-matches player features, merge uploaded matches and update the changed players."""
+    warehouse, matches = Warehouse(spark), read_table(spark, root, "match_events")
+    warehouse.replace_table(player_features_all(matches), "curated", FEATURE_TABLE)
+    accepted = stored_uploads(read_table(spark, root, "match_uploads"))
+    return refresh_player_features(matches, merge_accepted(matches, accepted, warehouse), accepted, warehouse)
+
+
 _PARSE_CTE = r"""
 d AS (SELECT upload_id, line_no, line, uploaded_at,
              list_transform(string_split(regexp_replace(line, '\r$', ''), ','), lambda x: trim(x, ' ')) AS f
@@ -242,6 +319,12 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY match_id
 SELECT {', '.join(MATCH_COLUMNS)} FROM ranked WHERE rn = 1
 """
 
+PLAYER_FEATURES_REFRESH_SQL = f"""
+WITH merged AS ({MATCH_EVENTS_UPSERT_SQL})
+SELECT player_id, {feature_aggs_sql(False)}
+FROM merged GROUP BY player_id
+"""
+
 
 def _kpi_sql(null_arppu: bool) -> str:
     from gamepulse.plans import economy as J

@@ -7,6 +7,8 @@ Models and held-out sets are stored under ``<warehouse>/models`` and
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from datetime import date
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -282,36 +284,76 @@ def escalation_tiers(spark: SparkSession, root: str) -> DataFrame:
     return policy.escalation_tiers(scored, FT.rule_flags(eng))
 
 
-def monthly_retraining(spark: SparkSession, root: str) -> DataFrame:
-    """Retrain the boosted model at each month end on the trailing 90 days; keep every version."""
-    wh = Warehouse(spark)
-    m = matches(spark, root)
+@dataclass(frozen=True)
+class MonthlyVersion:
+    """A model fitted at a month end; without labelled players there is no ``model``."""
+
+    as_of: date
+    players: int
+    cheaters: int
+    held_out_auc: float | None
+    model: PipelineModel | None
+
+
+def monthly_versions(match_rows: DataFrame, warehouse: Warehouse) -> list[MonthlyVersion]:
+    """Fit and save the boosted model at each month end on the trailing 90 days."""
     # Every month end from the first to the last month with a match (a short, bounded list).
-    span = m.agg(F.trunc(F.min("match_date"), "month").alias("lo"), F.trunc(F.max("match_date"), "month").alias("hi"))
+    span = match_rows.agg(F.trunc(F.min("match_date"), "month").alias("lo"), F.trunc(F.max("match_date"), "month").alias("hi"))
     months = [r[0] for r in span.where(F.col("lo").isNotNull()).select(
         F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("m"))
         .select(F.last_day("m").alias("as_of")).orderBy("as_of").collect()]
 
     def version(as_of):
-        eng = FT.engineer(FT.player_features_last_n(FT.training_window(m, as_of, 90), 10))
+        eng = FT.engineer(FT.player_features_last_n(FT.training_window(match_rows, as_of, 90), 10))
         wide = prepared(eng)
         counts = wide.agg(F.count(F.lit(1)).alias("players"),
                           F.count_if(F.col("label") == 1).alias("cheaters")).first()
-        auc = None
+        auc = model = None
         if counts["players"] > 0:
             model = fit_model("boosted_trees", wide)
-            save_model(model, wh, f"boosted_trees_monthly/as_of={as_of.isoformat()}")
+            save_model(model, warehouse, f"boosted_trees_monthly/as_of={as_of.isoformat()}")
             scored = held_out_scores(model, wide, "boosted_trees")
             auc = V.roc_auc(V.score_points(scored.select("label", F.col("probability").alias("score")))) \
                 .first()["auc"]
-        return (as_of, int(counts["players"]), int(counts["cheaters"]), auc)
+        return MonthlyVersion(as_of, int(counts["players"]), int(counts["cheaters"]), auc, model)
 
     # Month versions are independent fits, submitted side by side (a few per run).
     with ThreadPoolExecutor(max_workers=max(1, min(4, len(months)))) as pool:
-        rows = list(pool.map(version, months))
+        return list(pool.map(version, months))
+
+
+def monthly_retraining(spark: SparkSession, root: str) -> DataFrame:
+    """Retrain the boosted model at each month end on the trailing 90 days; keep every version."""
+    rows = [(v.as_of, v.players, v.cheaters, v.held_out_auc) for v in monthly_versions(matches(spark, root), Warehouse(spark))]
     return spark.createDataFrame(rows, "as_of date, players long, cheaters long, held_out_auc double")
 
 
+def audited(version: MonthlyVersion, match_rows: DataFrame) -> tuple | None:
+    """Recall, false-positive rate and ROC AUC of a version on the labelled matches of the month after it.
+
+    None if that month has none. Features and their statistics come from that month alone.
+    """
+    day = F.lit(version.as_of)
+    month = match_rows.where((F.col("match_date") > day) & (F.col("match_date") <= F.last_day(F.date_add(day, 1))) & F.col("is_cheater").isNotNull())
+    engineered = materialize(FT.engineer(materialize(FT.player_features_last_n(month, 10))))
+    if version.model is None or engineered.isEmpty():
+        return None
+    scored = materialize(M.score(version.model, M.wide_features(M.feature_matrix(engineered)), "boosted_trees"))
+    cheats, hit = F.col("label") == 1, F.col("probability") > 0.5
+    share = lambda group: F.try_divide(F.count_if(group & hit), F.count_if(group))
+    found = scored.agg(F.count("*"), F.count_if(cheats), share(cheats), share(~cheats)).first()
+    auc = V.roc_auc(V.score_points(scored.select("label", F.col("probability").alias("score")))).first()["auc"]
+    return (version.as_of, *found, auc)
+
+
+def monthly_model_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Judge each monthly model version on the month after its training."""
+    match_rows = matches(spark, root)
+    rows = [audited(v, match_rows) for v in monthly_versions(match_rows, Warehouse(spark))]
+    return spark.createDataFrame([r for r in rows if r], "as_of date, players long, cheaters long, recall double, "
+                                 "false_positive_rate double, roc_auc double")
+
+
 def streaming_player_rescore(spark: SparkSession, root: str) -> DataFrame:
     """Keep player cheat probabilities current as match uploads stream in."""
     from gamepulse.streaming.matches import rescore_players

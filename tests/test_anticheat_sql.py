@@ -37,6 +37,8 @@ CASES = [
     (J.suspicion_average_precision, S.SUSPICION_AVERAGE_PRECISION_SQL),
     (J.suspicion_threshold_sweep, S.SUSPICION_THRESHOLD_SWEEP_SQL),
     (MJ.class_weights, S.CLASS_WEIGHTS_SQL),
+    (J.match_stat_shift, S.MATCH_STAT_SHIFT_SQL),
+    (J.appeal_evidence, S.APPEAL_EVIDENCE_SQL),
 ]
 
 

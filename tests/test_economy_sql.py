@@ -33,6 +33,7 @@ CASES = [
     (J.session_duration_histogram, J.SESSION_DURATION_HISTOGRAM_SQL),
     (J.iap_revenue_histogram, J.IAP_REVENUE_HISTOGRAM_SQL),
     (J.session_duration_kde, J.SESSION_DURATION_KDE_SQL),
+    (J.soft_currency_depletion, J.SOFT_CURRENCY_DEPLETION_SQL),
 ]
 
 

@@ -20,6 +20,7 @@ CASES = [
     (I.match_table_rebuild, I.MATCH_TABLE_REBUILD_SQL),
     (I.match_upload_ingest, I.MATCH_UPLOAD_INGEST_SQL),
     (I.match_events_upsert, I.MATCH_EVENTS_UPSERT_SQL),
+    (I.player_features_refresh, I.PLAYER_FEATURES_REFRESH_SQL),
 ]
 
 

@@ -1,7 +1,9 @@
 """Streaming jobs: a run stopped part-way and resumed equals the batch answer."""
 
+import datetime as dt
 import os
 import tempfile
+from decimal import Decimal
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -9,6 +11,9 @@ import pytest
 
 from gamepulse.plans import economy as EJ
 from gamepulse.plans import ingest as IJ
+from gamepulse.plans.anticheat_sql import ROLLING_RULE_ALERTS_SQL
+from gamepulse.sources.schemas import MATCH_EVENTS
+from gamepulse.streaming import alerts as AS
 from gamepulse.streaming import economy as ES
 from gamepulse.streaming import matches as MS
 from tests.conftest import data_dir
@@ -85,3 +90,27 @@ def test_failed_batch_replays_exactly_once(spark, feed_dir):
     rejected = U.quarantined_rows(U.parse_upload_lines(read_table(spark, odd, "match_uploads")))
     got = MS.read_quarantine(spark, quarantine).select("upload_id", "line_no", "line", "reason")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, rejected.collect()))
+
+
+def test_alerts_follow_late_matches(spark, feed_dir):
+    odd = data_dir("odd")
+    table = pq.read_table(os.path.join(odd, "match_events.parquet"))
+    # Newest matches first, so that every later file moves alerts back in time; one file comes twice.
+    newest_first = table.take(pc.sort_indices(table, sort_keys=[("match_date", "descending")]))
+    size = -(-table.num_rows // 3)
+    for run, parts in enumerate([(0,), (1, 0), (2,)]):
+        for part in parts:
+            pq.write_table(newest_first.slice(part * size, size), os.path.join(feed_dir, f"match_events_{run}_{part}.parquet"))
+        found = AS.rolling_rule_alerts(spark, feed_dir, max_files_per_trigger=1)
+    compare(found, ROLLING_RULE_ALERTS_SQL, odd)
+    compare(AS.rolling_rule_alerts(spark, feed_dir), ROLLING_RULE_ALERTS_SQL, odd)
+
+
+def test_a_late_match_withdraws_an_alert(spark, feed_dir):
+    # Made-up matches: the second file's match comes first in time and spoils the mean accuracy.
+    day = dt.date(2025, 1, 5)
+    match = lambda i, on, accuracy: (f"m{i}", "p", on, 1, 1, 1, accuracy, Decimal("0.9"), Decimal("50"), 1, 1, Decimal("1"), 60, False)
+    for i, row in enumerate([match(1, day, Decimal("0.7")), match(2, day - dt.timedelta(days=1), Decimal("0.1"))]):
+        rows = spark.createDataFrame([row], ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in MATCH_EVENTS.fields))
+        pq.write_table(rows.toArrow(), os.path.join(feed_dir, f"match_events_{i}.parquet"))
+        assert AS.rolling_rule_alerts(spark, feed_dir).count() == 1 - i
