@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -22,12 +22,15 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "
 #: Elements that never hold article text.
 FURNITURE = {"aside", "button", "canvas", "datalist", "dialog", "footer", "form", "head", "iframe", "menu", "nav", "noscript",
              "object", "script", "select", "style", "svg", "template", "textarea", "title"}
-#: Words in class, id or role that mark menus, notices, adverts, reader comments and the like.
-FURNITURE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "alert", "banner", "breadcrumb", "breadcrumbs", "comment",
-                   "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "gdpr",
-                   "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "overlay", "pagination",
-                   "popup", "promo", "promoted", "related", "search", "share", "sharing", "sidebar", "social", "sponsor",
-                   "sponsored", "subscribe", "widget"}
+#: First or last words of a class, id or role that hint at menus, notices, adverts and the like.
+FURNITURE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "alert", "banner", "breadcrumb", "breadcrumbs",
+                   "complementary", "consent", "contentinfo", "cookie", "cookies", "footer", "gdpr", "masthead", "menu", "modal",
+                   "nav", "navbar", "navigation", "newsletter", "notice", "overlay", "pagination", "popup", "promo", "search", "share",
+                   "sharing", "sidebar", "social", "sponsor", "subscribe", "widget"}
+#: The same for parts that hold articles or texts of others.
+OTHERS_WORDS = {"comment", "comments", "disqus", "promoted", "related", "sponsored"}
+#: First words that tell what an element has around or inside it, not what it is.
+ABOUT_WORDS = {"has", "is", "no", "with", "without"}
 #: Elements that an opening tag of the same group ends, up to the nearest listed container.
 SIBLINGS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
             "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
@@ -38,20 +41,32 @@ WORDS = re.compile(r"[A-Za-z][a-z]*|[A-Z]+")
 
 
 class Element:
-    __slots__ = ("tag", "skipped", "article", "parts")
+    __slots__ = ("tag", "skipped", "hinted", "article", "parts", "hash")
 
-    def __init__(self, tag: str, skipped: bool, article: bool):
-        self.tag, self.skipped, self.article = tag, skipped, article
+    def __init__(self, tag: str, skipped: bool, hinted: bool, article: bool):
+        self.tag, self.skipped, self.hinted, self.article, self.hash = tag, skipped, hinted, article, 0
         self.parts: list[Element | str] = []
 
 
+def hints(attrs: list[tuple[str, str | None]], words: set[str]) -> bool:
+    """Whether a class, id or role of an element begins or ends with one of ``words``."""
+    for key, value in attrs:
+        if value and key in ("class", "id", "role"):
+            for name in value.split():
+                parts = [w.lower() for w in WORDS.findall(name)]
+                if parts and parts[0] not in ABOUT_WORDS and (parts[0] in words or parts[-1] in words):
+                    return True
+    return False
+
+
 class PageTree(HTMLParser):
     """Element tree of a page; unclosed elements end with the element around them."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.root = Element("html", False, False)
+        self.root = Element("html", False, False, False)
         self.stack = [self.root]
+        self.open: Counter[str] = Counter()
         self.feed(html)
         self.close()
 
@@ -61,15 +76,21 @@ class PageTree(HTMLParser):
         if tag in SIBLINGS:
             self._end(*SIBLINGS[tag])
         around = self.stack[-1]
-        article = around.article or tag in ("article", "main")
-        skipped = around.skipped or tag in FURNITURE or (tag == "header" and not around.article)
-        if not skipped and tag not in ("html", "body", "main", "article"):
-            named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-            skipped = any(w.lower() in FURNITURE_WORDS for w in WORDS.findall(named))
-        element = Element(tag, skipped, article)
+        marked = tag in ("article", "main")
+        skipped, hinted = tag in FURNITURE or (tag == "header" and not around.article), False
+        if not skipped and tag not in ("html", "body"):
+            skipped, hinted = hints(attrs, OTHERS_WORDS), not marked and hints(attrs, FURNITURE_WORDS)
+        if marked and not skipped:
+            # What holds the article is no furniture, whatever it is called.
+            for element in reversed(self.stack):
+                if element.skipped or element.article:
+                    break
+                element.hinted = False
+        element = Element(tag, skipped, hinted, around.article or marked)
         around.parts.append(element)
         if tag not in VOID:
             self.stack.append(element)
+            self.open[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -79,8 +100,11 @@ class PageTree(HTMLParser):
 
     def _end(self, tags: set[str], within: set[str]) -> None:
         """Close the innermost open element of ``tags``, if no element of ``within`` is open inside it."""
+        if not any(self.open[tag] for tag in tags):
+            return
         for i in range(len(self.stack) - 1, 0, -1):
             if self.stack[i].tag in tags:
+                self.open.subtract(element.tag for element in self.stack[i:])
                 del self.stack[i:]
                 return
             if self.stack[i].tag in within:
@@ -113,45 +137,51 @@ def blocks(root: Element, removed: frozenset[int] = frozenset()) -> list[tuple[s
             line.append(part)
         elif part.tag == "br":
             line.append(" ")
-        elif not part.skipped:
+        elif not part.skipped and not part.hinted:
             if part.tag not in INLINE:
                 end(element.article)
-                if removed and subtree_hash(part) in removed:
+                if part.hash in removed:
                     continue
             pending.append((part, iter(part.parts)))
     return found
 
 
-def subtree_hash(element: Element) -> int:
-    """Hash of an element's tags and text, white space apart."""
-    pieces, pending = [], [element]
+def hash_subtrees(root: Element) -> None:
+    """Set the ``hash`` of every element from its tag, its text and the hashes of its elements, white space apart."""
+    pending = [(root, False)]
     while pending:
-        part = pending.pop()
-        if isinstance(part, str):
-            pieces.extend(part.split())
+        element, inner_done = pending.pop()
+        if inner_done:
+            pieces = [" ".join(p.split()) if isinstance(p, str) else f"<{p.hash}>" for p in element.parts]
+            element.hash = xxh3_64_intdigest(" ".join([element.tag, *filter(None, pieces)])) - (1 << 63)
         else:
-            pieces.append(f"<{part.tag}>")
-            pending.extend(reversed(part.parts))
-    return xxh3_64_intdigest(" ".join(pieces)) - (1 << 63)
+            pending.append((element, True))
+            pending.extend((p, False) for p in element.parts if isinstance(p, Element))
 
 
-def subtrees(root: Element) -> Iterator[int]:
-    """Hashes of the block elements that furniture rules keep, each once."""
+def subtrees(root: Element) -> set[int]:
+    """Hashes of the block elements that markup keeps, each once."""
     pending, seen = [root], set()
     while pending:
         for part in pending.pop().parts:
-            if isinstance(part, Element) and not part.skipped and part.tag not in VOID:
+            if isinstance(part, Element) and not part.skipped and not part.hinted and part.tag not in VOID:
                 pending.append(part)
                 if part.tag not in INLINE:
-                    seen.add(subtree_hash(part))
-    yield from seen
+                    seen.add(part.hash)
+    return seen
 
 
 def main_text(html: str, removed: frozenset[int] = frozenset()) -> str:
-    """Blocks of the page's articles, or of all that remains where it marks none, one per line."""
-    found = blocks(PageTree(html).root, removed)
+    """Blocks of the page's marked articles, one per line.
+
+    All blocks count where none is marked, or where what is marked holds less than a third of the text.
+    """
+    root = PageTree(html).root
+    if removed:
+        hash_subtrees(root)
+    found = blocks(root, removed)
     inside = [text for text, article in found if article]
-    return "\n".join(inside or [text for text, _ in found])
+    return "\n".join(inside if 3 * sum(map(len, inside)) >= sum(len(text) for text, _ in found) else [text for text, _ in found])
 
 
 def site_templates(pages: DataFrame, min_pages: int = 10, min_share: float = 0.5) -> DataFrame:
@@ -169,6 +199,7 @@ def site_templates(pages: DataFrame, min_pages: int = 10, min_share: float = 0.5
             rows = []
             for host, html in zip(frame["host"], frame["html"]):
                 root = PageTree(html).root
+                hash_subtrees(root)
                 texts = sorted({t for t, _ in blocks(root)}, key=lambda t: (-len(t), t))
                 rows.append((host, code(texts[0] if texts else ""), [code(t) for t in texts if len(t.split()) >= ARTICLE_WORDS],
                              [0, *subtrees(root)]))
