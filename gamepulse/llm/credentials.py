@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamepulse.llm import spans as S
+from gamepulse.llm.spans import once
 from gamepulse.llm.tables import read
 
 KINDS = ("assign", "access", "hex")
@@ -13,6 +14,8 @@ ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']
 ACCESS = r"AKIA[A-Z0-9]{14,}+"
 HEX = r"(?<![0-9a-f])[0-9a-f]{16,}+"
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
+#: The characters of candidates.
+ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 WINDOW = 20
 #: Character classes, narrowest first, with the bits per character that a window must reach.
 CLASSES = {r"^[0-9a-fA-F]+$": 3.0, r"^[A-Za-z]+$": 3.7, r"^[A-Za-z0-9]+$": 3.6, r"^[A-Za-z0-9+/_=-]+$": 3.8}
@@ -20,33 +23,35 @@ CLASSES = {r"^[0-9a-fA-F]+$": 3.0, r"^[A-Za-z]+$": 3.7, r"^[A-Za-z0-9]+$": 3.6,
 WORDS = r"(?:[A-Z]?[a-z]++|[A-Z]++(?![a-z]))++"
 #: Strings that are never secrets: words, also joined ones; numbers; UUIDs; paths of words.
 ALLOWED = (rf"^(?:{WORDS}|[=_/+-]++)++$", r"^[0-9=_/+-]+$", r"^[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-           rf"^/?(?:{WORDS}[0-9]*[/_=-])+(?:{WORDS})?[0-9]*$")
+           rf"^/?(?:{WORDS}[0-9]*[/_=-])++(?:{WORDS})?[0-9]*$")
 
 
 def window_entropy(value: Column, window: int = WINDOW) -> Column:
     """Highest Shannon entropy, in bits per character, of any ``window`` characters in a row.
 
-    The window moves one character at a time. Only the counts of the character that enters
-    and the one that leaves change the sum of n log n that gives the entropy.
+    The window moves one character at a time and keeps how often it holds each character of
+    ``ALPHABET``. Only the counts of the character that enters and the one that leaves change,
+    and with them the sum of n log n that gives the entropy.
     """
-    chars = F.split(value, "")
+    alphabet = F.create_map(*[F.lit(x) for i, c in enumerate(ALPHABET) for x in (c, i)])
+    places = F.transform(F.split(value, ""), lambda c: alphabet[c])
+    moves = once(places, lambda p: F.arrays_zip(p.alias("new"), F.concat(F.array_repeat(F.lit(None).cast("int"), window), p).alias("old")))
 
     def weight(n: Column) -> Column:
         return F.when(n > 1, n * F.log2(n)).otherwise(0.0)
 
-    def step(state: Column, i: Column) -> Column:
-        held = F.slice(chars, F.greatest(i - window, F.lit(1)), F.least(i - 1, F.lit(window)))
-        new, old = F.element_at(chars, i), F.element_at(chars, F.greatest(i - window, F.lit(1)))
-        uses = lambda c: F.size(F.filter(held, lambda x: x == c))
-        same, moved = new == old, i > window
-        gone = F.when(moved & ~same, weight(uses(old) - 1) - weight(uses(old))).otherwise(0.0)
-        come = F.when(moved & same, 0.0).otherwise(weight(uses(new) + 1) - weight(uses(new)))
-        total = state["total"] + gone + come
-        bits = F.when(i >= window, F.log2(F.lit(float(window))) - total / window).otherwise(0.0)
-        return F.struct(total.alias("total"), F.greatest(state["bits"], bits).alias("bits"))
-
-    start = F.struct(F.lit(0.0).alias("total"), F.lit(0.0).alias("bits"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(value)), start, step, lambda s: s["bits"])
+    def step(state: Column, x: Column) -> Column:
+        counts, new, old = state["counts"], x["new"], x["old"]
+        gone = F.when(old.isNotNull(), once(F.get(counts, old), lambda n: weight(n - 1) - weight(n))).otherwise(0.0)
+        come = once(F.get(counts, new) - F.when(old == new, 1).otherwise(0), lambda n: weight(n + 1) - weight(n))
+        moved = F.transform(counts, lambda n, i: n + F.when(i == new, 1).otherwise(0) - F.when(i == old, 1).otherwise(0))
+        seen = state["seen"] + 1
+        return once(state["total"] + gone + come, lambda total: F.struct(
+            moved.alias("counts"), seen.alias("seen"), total.alias("total"),
+            F.when(seen >= window, F.greatest(state["bits"], F.log2(F.lit(float(window))) - total / window)).otherwise(0.0).alias("bits")))
+
+    start = F.struct(F.array_repeat(F.lit(0), len(ALPHABET)).alias("counts"), F.lit(0).alias("seen"), F.lit(0.0).alias("total"), F.lit(0.0).alias("bits"))
+    return F.aggregate(F.filter(moves, lambda x: x["new"].isNotNull()), start, step, lambda s: s["bits"])
 
 
 def _random(value: Column, allowed: tuple[str, ...]) -> Column:

@@ -10,17 +10,23 @@ from pyspark.sql import functions as F
 SPAN = "array<struct<start: int, order: int, end: int, kind: string>>"
 
 
+def once(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is computed once however often ``body`` uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
 def found(text: Column, kind: str, order: int, pattern: str | Column,
           valid: Callable[[Column], Column] | None = None) -> Column:
     """Spans of the leftmost non-overlapping matches of ``pattern`` that are ``valid``.
 
     Positions count code points from 0, the end exclusive. ``order`` ranks kinds that start
-    at the same place. Texts between matches give the distances from one to the next.
+    at the same place. Texts between matches give the distances from one to the next. Matches
+    are placed in blocks, so that a text with many of them isn't copied at each.
     """
     regex = F.lit(pattern) if isinstance(pattern, str) else pattern
     gaps = F.transform(F.split(text, regex, -1), F.length)
     steps = F.arrays_zip(gaps.alias("gap"), F.regexp_extract_all(text, regex, F.lit(0)).alias("match"))
-    start = F.struct(F.lit(0).alias("at"), F.expr(f"cast(array() as {SPAN})").alias("spans"))
+    none = F.expr(f"cast(array() as {SPAN})")
 
     def step(state: Column, x: Column) -> Column:
         begin = state["at"] + x["gap"]
@@ -29,8 +35,16 @@ def found(text: Column, kind: str, order: int, pattern: str | Column,
         good = x["match"].isNotNull() if valid is None else x["match"].isNotNull() & valid(x["match"])
         return F.struct(end.alias("at"), F.when(good, F.concat(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
 
-    return (F.when(F.regexp_like(text, regex), F.aggregate(steps, start, step, lambda s: s["spans"]))
-            .otherwise(F.expr(f"cast(array() as {SPAN})")))
+    def block(state: Column, part: Column) -> Column:
+        placed = F.aggregate(part, F.struct(state["at"].alias("at"), none.alias("spans")), step)
+        return once(placed, lambda x: F.struct(x["at"].alias("at"), F.concat(state["spans"], x["spans"]).alias("spans")))
+
+    def blocks(every: Column) -> Column:
+        width = F.ceil(F.sqrt(F.size(every))).cast("int")
+        parts = F.transform(F.sequence(F.lit(1), F.size(every), width), lambda i: F.slice(every, i, width))
+        return F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), block, lambda s: s["spans"])
+
+    return F.when(F.regexp_like(text, regex), once(steps, blocks)).otherwise(none)
 
 
 def rendered(spans: Column) -> Column:
