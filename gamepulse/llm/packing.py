@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 
 import numpy as np
@@ -22,6 +23,25 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 #: Markers that are one token wherever a text has them.
 MARKERS = {"<|endoftext|>": 50256}
 OPEN_SEQUENCES = 65_536
+#: Long runs of white space, too long for the split pattern to step back from.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
+
+
+class ByteLevelEncoder:
+    """Token ids of texts under a byte-level vocabulary of ranks."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.parts = tiktoken.Encoding("parts", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=MARKERS)
+        self.whole = tiktoken.Encoding("whole", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> list[int]:
+        """A run of white space is one part, less its last character if more text follows."""
+        ids, at = [], 0
+        for run in LONG_SPACE.finditer(text):
+            end = run.end() if run.end() == len(text) else run.end() - 1
+            ids += self.parts.encode(text[at:run.start()], allowed_special="all") + self.whole.encode_ordinary(text[run.start():end])
+            at = end
+        return ids + self.parts.encode(text[at:], allowed_special="all")
 
 
 def tokenized_pieces(docs: DataFrame, ranks_file: str, capacity: int = 2048, with_ids: bool = False,
@@ -38,11 +58,11 @@ def tokenized_pieces(docs: DataFrame, ranks_file: str, capacity: int = 2048, wit
             {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)})
 
     def encode(batches):
-        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks.value, special_tokens=MARKERS)
+        encoder = ByteLevelEncoder(ranks.value)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = np.array([*encoding.encode(text or "", allowed_special="all"), END_ID], "<u4")
+                ids = np.array([*encoder.encode(text or ""), END_ID], "<u4")
                 cut = len(ids) % capacity or capacity
                 for piece, end in enumerate(range(cut, len(ids) + 1, capacity)):
                     start = end - capacity if piece else 0

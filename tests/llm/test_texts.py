@@ -1,9 +1,11 @@
 """Personal data, secrets, packing, mixing, quality, page texts and neighbours on small made-up rows."""
 
+import base64
 import math
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gamepulse.llm import credentials, main_text, mixing, packing, personal_data, quality
 from gamepulse.llm.neighbours import nearest_neighbours
+from gamepulse.llm import spans as S
 from gamepulse.llm.spans import rendered
 
 
@@ -207,3 +210,57 @@ def test_neighbours_match_all_distances(spark):
         wanted = sorted((x, i) for i, x in enumerate(d) if i != q)[:5]
         got = sorted((r.rank, r.vec_id, r.score) for r in found if r.query_id == q)
         assert [g[1] for g in got] == [i for _, i in wanted] and [g[2] for g in got] == pytest.approx([x for x, _ in wanted])
+
+
+def test_long_strings_and_many_values_take_seconds(documents):
+    # Made-up keys and addresses.
+    rng = random.Random(9)
+    text = "".join(rng.choice("abcdefghijkLMNOPQRSTUV0123456789") for _ in range(1_000_000))
+    started = time.monotonic()
+    assert credentials.secrets(documents([(1, text)])).select(S.count(F.col("spans"), "entropy")).first()[0] == 1
+    addresses = " ".join(f"a{i}@b.com" for i in range(50_000))
+    found = documents([(1, addresses)]).select(personal_data.patterned(F.col("text")).alias("s")).select(F.size("s"), F.element_at("s", -1)["end"]).first()
+    assert tuple(found) == (50_000, len(addresses)) and time.monotonic() - started < 120
+
+
+def test_long_white_space_has_the_ids_of_the_reference_tokenizer():
+    from tokenizers import Tokenizer
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as file:
+        encoder = packing.ByteLevelEncoder({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)})
+    texts = [f"a{space * n}{end}" for space in (" ", "\n", " \n", "\u3000") for n in (1000, 5003) for end in ("", "b", "!", "  c")]
+    for text in [*texts, " " * 1_000_000, "x" + " " * 1_000_000 + "y<|endoftext|>"]:
+        assert encoder.encode(text) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+STORY = "<p>The river rose by night and the whole town came to look at it.</p><p>By noon it had gone.</p>"
+TOLD = "The river rose by night and the whole town came to look at it.\nBy noon it had gone."
+
+
+@pytest.mark.parametrize("page", [
+    f'<div class="layout has-sidebar">{STORY}</div>', f'<div class="elementor-widget-text-editor">{STORY}</div>',
+    f'<div class="sidebar-layout"><article>{STORY}</article></div>', f'<div class="sidebar">Links</div><main class="menu">{STORY}</main>',
+    f'{STORY}<div class="related"><article>Teaser of another story</article></div>',
+    f'<article>{STORY}<section class="comments"><article class="comment">First!</article></section></article>'])
+def test_articles_are_kept_whatever_surrounds_them(page):
+    assert main_text.main_text(page) == TOLD
+
+
+def test_a_marked_teaser_is_not_taken_for_the_story():
+    assert main_text.main_text(f"<article>More</article>{STORY}") == f"More\n{TOLD}"
+
+
+def test_sites_without_telling_names_are_cleaned(spark):
+    frame = "<div class='x1'><p>Home</p><p>Prices</p></div>{}<div class='x2'><p>All offers end soon</p><div>Call us</div></div>"
+    rows = [(i, f"https://e.example/{i}", frame.format(f"<div><p>Report {i} on the harvest</p><p>It was number {i * 7}</p></div>")) for i in range(20)]
+    texts = {r.page_id: r.text for r in main_text.extracted(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(texts[i] == f"Report {i} on the harvest\nIt was number {i * 7}" for i in range(20))
+    assert main_text.extracted(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+@pytest.mark.parametrize("tag", ["div", "span", "ul", "blockquote", "b", "table"])
+def test_deeply_nested_pages_finish(tag):
+    started = time.monotonic()
+    page = f"<{tag}>" * 50_000 + "deep" + f"</{tag}>" * 50_000
+    assert main_text.main_text(page, frozenset([1])) == "deep" and time.monotonic() - started < 20
