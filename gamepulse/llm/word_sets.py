@@ -175,23 +175,39 @@ def _parity(bounds: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     return np.concatenate(parts)
 
 
+def _runs(bounds: np.ndarray, tokens: np.ndarray, length: np.ndarray, step: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of ``size`` tokens that stand ``step`` apart among the first ``length`` of each set, with their places."""
+    left = np.repeat(length, np.diff(bounds)) - (np.arange(len(tokens)) - np.repeat(bounds[:-1], np.diff(bounds)))
+    at = np.flatnonzero(left > step * (size - 1))
+    keys = tokens[at]
+    for k in range(1, size):
+        keys = _mix(keys * np.uint64(_BASE) + tokens[at + k * step])
+    return at, keys
+
+
 def neighbours(bounds: np.ndarray, tokens: np.ndarray, percent: int) -> pa.Array:
     """Keys of tokens that stand side by side among the rarest of each ordered set.
 
     Two different sets with a Jaccard similarity of ``percent``, above 50, share at least one
     key: tokens that only one of them has part the shared ones in fewer places than there
-    are. Below 75 percent, keys also join tokens with one other between them. Sets too small
+    are. From 80 percent on, keys join three tokens; such a token breaks three keys of its own set
+    and two of the other's. Sets of four and five tokens are too short for that and also have keys of two.
+    Below 75 percent, keys also join tokens with one other between them. Sets too small
     for a different one to be similar have no keys.
     """
     n, gap = np.diff(bounds), 1 if percent >= 75 else 2
     own = n * (100 - percent) // 100
     apart = (n - own) * (100 - percent) // percent
     length = np.where(n * (100 - percent) >= percent, np.minimum(n, own + apart // gap + 2), 0)
-    left = np.repeat(length, n) - (np.arange(len(tokens)) - np.repeat(bounds[:-1], n))
-    starts = [np.flatnonzero(left > step) for step in range(1, gap + 1)]
-    keys = np.concatenate([_mix(tokens[at] * np.uint64(_BASE) + tokens[at + step]) for step, at in enumerate(starts, 1)])
-    counts = sum(np.maximum(length - step, 0) for step in range(1, gap + 1))
-    return lists(np.concatenate(([0], np.cumsum(counts))), keys[np.argsort(np.concatenate(starts), kind="stable")])
+    if percent >= 80:
+        broken = np.max([3 * a + 2 * ((n - a) * 100 // percent - n) for a in (np.maximum(own - k, 0) for k in range(4))], axis=0)
+        found = [_runs(bounds, tokens, np.where(n < 6, length, 0), 1, 2),
+                 _runs(bounds, tokens, np.where((length > 0) & (n > 4), np.minimum(n, broken + 3), 0), 1, 3)]
+    else:
+        found = [_runs(bounds, tokens, length, step, 2) for step in range(1, gap + 1)]
+    at, keys = (np.concatenate(x) for x in zip(*found))
+    order = np.argsort(at, kind="stable")
+    return lists(np.searchsorted(at[order], bounds), keys[order])
 
 
 def described_sets(bounds: np.ndarray, tokens: np.ndarray, percent: int, paired: bool = False) -> dict[str, pa.Array | np.ndarray]:

@@ -106,8 +106,8 @@ def test_one_changed_word_in_a_line_still_matches(documents):
     assert [tuple(r) for r in repeated_lines(documents(rows)).collect()] == [(2, 0)]
 
 
-@settings(max_examples=300, deadline=None)
-@given(st.sets(st.integers(0, 60), min_size=1), st.sets(st.integers(0, 60), max_size=6), st.sampled_from([51, 60, 74, 75, 80, 90]))
+@settings(max_examples=3000, deadline=None)
+@given(st.sets(st.integers(0, 60), min_size=1), st.sets(st.integers(0, 60), max_size=6), st.sampled_from([51, 60, 74, 75, 80, 81, 85, 90]))
 def test_similar_sets_share_a_key(a, changed, percent):
     b = a ^ changed
     if a != b and similar(a, b, percent):
