@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gamepulse.llm import set_join as J
 from gamepulse.llm import word_sets as W
-from gamepulse.llm.tables import read, small, store
+from gamepulse.llm.tables import read, small, store, stored_alone
 
 
 def _described(docs: DataFrame, ranks, words: int, percent: int) -> DataFrame:
@@ -86,9 +86,9 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
 
     Rows without a ``doc_id`` stay.
     """
-    gone = (near_duplicate_classes(docs, words, percent).where("component_id != doc_id")
-            .select("doc_id").distinct())
-    return docs.join(small(store(gone)), "doc_id", "left_anti").select(docs.columns)
+    gone = stored_alone(docs.sparkSession, lambda: near_duplicate_classes(docs, words, percent)
+                        .where("component_id != doc_id").select("doc_id").distinct())
+    return docs.join(small(gone), "doc_id", "left_anti").select(docs.columns)
 
 
 def document_classes(spark: SparkSession, root: str) -> DataFrame:

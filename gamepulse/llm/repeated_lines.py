@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gamepulse.llm import set_join as J
 from gamepulse.llm import word_sets as W
-from gamepulse.llm.tables import read, small, store
+from gamepulse.llm.tables import read, small, store, stored_alone
 
 _LINE = "id struct<doc_id: long, line: int>"
 
@@ -89,8 +89,8 @@ def drop_repeated_lines(docs: DataFrame, percent: int = 80, words: int = 1, leas
     ``n_chars``, where present, is counted anew. Null texts stay null. A column named
     ``lines_removed`` is replaced.
     """
-    gone = store(repeated_lines(docs, percent, words, least).groupBy("doc_id")
-                 .agg(F.collect_list("line").alias("gone")).withColumnRenamed("doc_id", "gone_id"))
+    gone = stored_alone(docs.sparkSession, lambda: repeated_lines(docs, percent, words, least).groupBy("doc_id")
+                        .agg(F.collect_list("line").alias("gone")).withColumnRenamed("doc_id", "gone_id"))
     row, old = F.col("row"), F.col("row.text")
     kept = F.array_join(F.filter(F.split(old, "\n"), lambda line, i: ~F.array_contains("gone", i)), "\n")
     text = F.when(F.col("gone").isNull(), old).otherwise(kept)

@@ -30,13 +30,14 @@ def shared_prefix_tokens(sets: DataFrame, distinct: DataFrame, *columns: Column)
 
     Tokens are dealt over ``PASSES`` passes, so that only a part of them is in a shuffle at a time.
     """
-    every = sets.select("id", "n", *columns, F.posexplode("prefix").alias("position", "token"))
+    own = store(sets.join(small(distinct.select("id")), "id", "left_semi").select("id", "n", *columns, "prefix"))
+    every = own.select(*[c for c in own.columns if c != "prefix"], F.posexplode("prefix").alias("position", "token"))
     passes = []
     for k in range(PASSES):
         rows = every.where(F.pmod("token", F.lit(PASSES)) == k)
         shared = store(rows.groupBy("token").count().where("count > 1").select("token"))
         passes.append(store(rows.join(small(shared), "token")))
-    return store(reduce(DataFrame.unionAll, passes).join(distinct.select("id"), "id", "left_semi"))
+    return reduce(DataFrame.unionAll, passes)
 
 
 def members(pairs: DataFrame) -> DataFrame:
