@@ -30,13 +30,13 @@ def shared_prefix_tokens(sets: DataFrame, distinct: DataFrame, *columns: Column)
 
     Tokens are dealt over ``PASSES`` passes, so that only a part of them is in a shuffle at a time.
     """
-    own = store(sets.join(small(distinct.select("id")), "id", "left_semi").select("id", "n", *columns, "prefix"))
-    every = own.select(*[c for c in own.columns if c != "prefix"], F.posexplode("prefix").alias("position", "token"))
+    every = sets.select("id", "n", "sum2", *columns, F.posexplode("prefix").alias("position", "token"))
     passes = []
     for k in range(PASSES):
         rows = every.where(F.pmod("token", F.lit(PASSES)) == k)
-        shared = store(rows.groupBy("token").count().where("count > 1").select("token"))
-        passes.append(store(rows.join(small(shared), "token")))
+        # Copies of a set have the same sum, so a token that only they hold isn't shared.
+        shared = store(rows.groupBy("token").agg(F.min("sum2").alias("low"), F.max("sum2").alias("high")).where("low < high").select("token"))
+        passes.append(store(rows.drop("sum2").join(small(shared), "token").join(distinct.select("id"), "id", "left_semi")))
     return reduce(DataFrame.unionAll, passes)
 
 
