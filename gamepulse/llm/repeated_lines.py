@@ -38,7 +38,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80, words: int = 1, least: in
     """Lines (``doc_id``, ``line`` from 0) that match an earlier line.
 
     Lines are ordered by document id, then position. A line's tokens are its distinct runs
-    of ``words`` words. Lines are compared if they share two rare tokens that are neighbours in
+    of ``words`` words. Lines are compared if they share rare tokens that are neighbours in
     both when sorted by rarity, as single words would be shared by too many lines.
     Two lines match when the Jaccard similarity of their tokens is at least ``percent``; of
     each matching pair the later line is returned. Lines with fewer than ``least`` tokens
@@ -61,7 +61,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80, words: int = 1, least: in
 
     described = store(texts.mapInArrow(describe, f"{_LINE}, {W.DESCRIBED}"))
     sets = J.distinct_sets(described)
-    rows = J.shared_prefix_tokens(described, sets)
+    rows = J.shared_prefix_tokens(described, sets, J.parity())
 
     def later(pairs: DataFrame) -> DataFrame:
         """Later line of each verified pair."""
@@ -70,7 +70,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80, words: int = 1, least: in
         tokens = store(found.mapInArrow(split, f"{_LINE}, tokens array<long>").join(small(ids), "id", "left_semi"))
         return store(J.verified(pairs, tokens, percent).select(F.col("a").alias("id")).distinct())
 
-    first = rows.groupBy("token").agg(F.min(F.struct("id", "n", "position")).alias("row")).select("token", "row.*")
+    first = rows.groupBy("token").agg(F.min(F.struct("id", "n", "position", "bits")).alias("row")).select("token", "row.*")
     first_pairs = store(J.candidates(rows, first, described, percent, F.expr("l.id > r.id"), paired=True))
     matched = later(first_pairs)
     rest = (J.candidates(rows.join(small(matched), "id", "left_anti"), rows, described, percent, F.expr("l.id > r.id"), paired=True)

@@ -20,6 +20,11 @@ PASSES = 4
 _BITS = ["bits1", "bits2", "bits3", "bits4"]
 
 
+def parity() -> Column:
+    """For each of 64 token classes, whether a described set holds an odd number of its tokens."""
+    return reduce(Column.bitwiseXOR, [F.col(b) for b in _BITS]).alias("bits")
+
+
 def distinct_sets(sets: DataFrame) -> DataFrame:
     """One row (n, sum1, sum2, id) per distinct set: the smallest ``id`` that has it."""
     return store(sets.where("n > 0 and id is not null").groupBy("n", "sum1", "sum2").agg(F.min("id").alias("id")))
@@ -55,11 +60,13 @@ def candidates(left: DataFrame, right: DataFrame, sets: DataFrame, percent: int,
     """Distinct pairs of ids (a > b) of ``left`` and ``right`` rows that pass all filters.
 
     ``condition`` may refer to the two sides as ``l`` and ``r``. ``paired`` tells that the
-    rows hold keys of paired tokens, whose positions bound nothing.
+    rows hold keys of neighbouring tokens, whose positions bound nothing. They carry ``bits`` instead,
+    from ``parity``: sets differ by at least as many tokens as these do by bits.
     """
     c = F.col
     after = F.least(c("l.n") - c("l.position"), c("r.n") - c("r.position"))
-    near = F.lit(True) if paired else after + 1 >= overlap_needed(c("l.n"), c("r.n"), percent)
+    needed = overlap_needed(c("l.n"), c("r.n"), percent)
+    near = F.bit_count(c("l.bits").bitwiseXOR(c("r.bits"))) <= c("l.n") + c("r.n") - 2 * needed if paired else after + 1 >= needed
     pairs = store(left.alias("l").join(right.alias("r"), F.expr("l.token = r.token and l.id != r.id") & condition
                                   & (F.least("l.n", "r.n") * 100 >= F.greatest("l.n", "r.n") * percent) & near)
              .groupBy(F.greatest("l.id", "r.id").alias("a"), F.least("l.id", "r.id").alias("b"))
