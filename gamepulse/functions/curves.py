@@ -1,9 +1,9 @@
 """Running totals over ordered values, without one-task windows.
 
 Curves and quantiles need, for every distinct value, how many rows lie on one side of
-it. A window ordered over the whole table would run in a single task. Instead, values
-are cut into ranges by sketch quantiles; each range is summed in its own window
-partition, and range totals (one row per range) are turned into offsets and joined back.
+it. A window ordered over the whole table would run in a single task. Instead, rows are
+range-partitioned by value and stored with the number of their range; each range is summed
+in its own window partition, and the totals before it (one row per range) are joined back.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gamepulse.session import materialize
+
 
 def with_group_row(rows: DataFrame, stats: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the columns of ``stats``, which has one row per ``keys`` group, to ``rows``.
@@ -29,22 +31,18 @@ def running_totals_desc(df: DataFrame, order_col: str, cols: Sequence[str],
     """Add ``cum_<c>``: the sum of ``c`` over rows whose ``order_col`` is >= this row's.
 
     ``order_col`` must be unique within each ``keys`` group (e.g. distinct scores).
-    There is one range per shuffle partition, so tasks keep their size as the data grows.
+    There is at most one range per shuffle partition, so tasks keep their size as the data
+    grows. The ranges are stored before use: every later pass sees the same ones.
     """
     keys = list(keys)
-    ranges = max(2, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    probs = [i / ranges for i in range(1, ranges)]
-    cuts = df.groupBy(*keys).agg(F.percentile_approx(order_col, probs, max(1000, 10 * ranges)).alias("_cuts"))
-    # Higher values get lower range numbers: count the cut points above the value.
-    ranged = with_group_row(df, cuts, keys).withColumn(
-        "_r", F.size(F.filter(F.col("_cuts"), lambda c: c > F.col(order_col)))).drop("_cuts")
+    ranged = materialize(df.repartitionByRange(*keys, F.col(order_col).desc())
+                         .withColumn("_r", F.spark_partition_id()))
     w = (Window.partitionBy(*keys, "_r").orderBy(F.col(order_col).desc())
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    for c in cols:
-        ranged = ranged.withColumn(f"_in_{c}", F.sum(c).over(w))
     totals = ranged.groupBy(*keys, "_r").agg(*[F.sum(c).alias(f"_t_{c}") for c in cols])
     wo = Window.partitionBy(*keys).orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, "_r", *[F.coalesce(F.sum(f"_t_{c}").over(wo), F.lit(0))
                                            .alias(f"_o_{c}") for c in cols])
-    out = ranged.join(offsets, keys + ["_r"], "inner")
-    return out.select(*df.columns, *[(F.col(f"_in_{c}") + F.col(f"_o_{c}")).alias(f"cum_{c}") for c in cols])
+    inside = ranged.select("*", *[F.sum(c).over(w).alias(f"_in_{c}") for c in cols])
+    return inside.join(offsets, keys + ["_r"]).select(
+        *df.columns, *[(F.col(f"_in_{c}") + F.col(f"_o_{c}")).alias(f"cum_{c}") for c in cols])

@@ -17,10 +17,6 @@ from pyspark.sql import functions as F
 from gamepulse.functions.curves import running_totals_desc, with_group_row
 
 _ACCURACY = 10000
-# The sketch's rank error is at most n / _ACCURACY; the target position
-# q * (n - 1) sits up to two ranks from the sketch's q * n. Groups smaller than
-# _ACCURACY skip the bracket (they hold fewer values than one bracket would).
-_MARGIN = 8.0 / _ACCURACY
 
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
@@ -93,37 +89,15 @@ def approx_quantiles(df: DataFrame, keys: Sequence[str], value: str,
 
 
 def smallest_k(df: DataFrame, keys: Sequence[str], value: str, tiebreak: str,
-               quotas: DataFrame, approx_fraction: float) -> DataFrame:
+               quotas: DataFrame) -> DataFrame:
     """Mark the ``k`` smallest rows of each group by ``(value, tiebreak)``, exactly.
 
-    ``quotas`` holds ``keys..., k``. Returns ``df`` with a boolean ``selected``.
-    ``approx_fraction`` is roughly ``k / group size`` (the same for every group):
-    a sketch brackets that rank, rows below the bracket are selected outright,
-    and only the bracket (a few rows per ten thousand) is ordered in a window, so
-    no group ever has to sit in one task.
+    ``quotas`` holds ``keys..., k``. Returns ``df`` with a boolean ``selected``. Rows are
+    numbered over value ranges, so no group ever has to sit in one task.
     """
     keys = list(keys)
-    lo_q = max(approx_fraction - _MARGIN, 0.0)
-    hi_q = min(approx_fraction + _MARGIN, 1.0)
-    stats = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx(value, [lo_q, hi_q], _ACCURACY).alias("_br")).join(quotas, keys)
-    big = F.col("_n") >= _ACCURACY
-    stats = stats.select(*keys, "k",
-                         F.when(big & F.lit(lo_q > 0), F.col("_br")[0]).alias("_lo"),
-                         F.when(big & F.lit(hi_q < 1), F.col("_br")[1]).alias("_hi"))
-    j = df.join(stats, keys)
-    v = F.col(value)
-    below_cond = F.col("_lo").isNotNull() & (v < F.col("_lo"))
-    above_cond = F.col("_hi").isNotNull() & (v > F.col("_hi"))
-    below = j.groupBy(*keys).agg(F.count_if(below_cond).alias("_below"))
-    bracket = j.where(~below_cond & ~above_cond).select(*keys, value, tiebreak)
-    w = Window.partitionBy(*keys).orderBy(value, tiebreak)
-    ranked = bracket.withColumn("_pos", F.row_number().over(w)).join(below, keys)
-    kth = (ranked.join(stats.select(*keys, "k"), keys)
-           .where(F.col("_below") + F.col("_pos") == F.col("k"))
-           .select(*keys, F.col(value).alias("_tv"), F.col(tiebreak).alias("_tt")))
-    marked = df.join(stats.select(*keys, "k"), keys).join(kth, keys, "left")
-    sel = F.when(F.col("k") <= 0, F.lit(False)).otherwise(
-        (v < F.col("_tv")) | ((v == F.col("_tv")) & (F.col(tiebreak) <= F.col("_tt"))))
-    return marked.withColumn("selected", F.coalesce(sel, F.lit(False))).drop("k", "_tv", "_tt")
+    limits = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).join(quotas, keys)
+    numbered = running_totals_desc(
+        df.select("*", F.struct(value, tiebreak).alias("_at"), F.lit(1).alias("_one")), "_at", ["_one"], keys)
+    return with_group_row(numbered, limits, keys).select(
+        *df.columns, (F.col("_n") - F.col("cum__one") < F.col("k")).alias("selected"))

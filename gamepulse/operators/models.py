@@ -59,7 +59,7 @@ def stratified_split(fm: DataFrame, test_fraction: float = 0.2, seed: int = 42)
     quotas = q.select("label", (F.col("_base") + F.when(F.count(F.lit(1)).over(w) <= F.col("_left"), 1)
                                 .otherwise(0)).cast("long").alias("k"))
     hashed = fm.select("player_id", "label", F.xxhash64(F.lit(seed), F.col("player_id")).alias("_h"))
-    marked = smallest_k(hashed, ["label"], "_h", "player_id", quotas, test_fraction)
+    marked = smallest_k(hashed, ["label"], "_h", "player_id", quotas)
     return marked.select("player_id", "label", F.col("selected").alias("in_test"))
 
 

@@ -14,9 +14,9 @@ QS = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
 @pytest.fixture(scope="module")
 def values(spark):
     rng = np.random.default_rng(7)
-    big = rng.normal(100, 15, 30000).round(2)          # large group: bracket path
+    big = rng.normal(100, 15, 30000).round(2)          # large group
     tied = np.concatenate([np.full(12000, 3.0), rng.integers(0, 6, 8000).astype(float)])  # heavy ties
-    small = rng.exponential(2.0, 37).round(3)          # small group: open bracket
+    small = rng.exponential(2.0, 37).round(3)          # small group
     rows = [("big", float(v)) for v in big] + [("tied", float(v)) for v in tied] + \
            [("small", float(v)) for v in small] + [("big", None)]
     df = spark.createDataFrame(rows, "g string, v double").repartition(7)
@@ -36,7 +36,7 @@ def test_smallest_k_is_exact(spark, values):
     df, raw = values
     ids = df.withColumn("id", F.monotonically_increasing_id()).checkpoint(eager=True)
     quotas = spark.createDataFrame([("big", 6000), ("tied", 4000), ("small", 7)], "g string, k long")
-    marked = smallest_k(ids.where(F.col("v").isNotNull()), ["g"], "v", "id", quotas, 0.2)
+    marked = smallest_k(ids.where(F.col("v").isNotNull()), ["g"], "v", "id", quotas)
     sel = marked.where("selected").groupBy("g").agg(F.count(F.lit(1)).alias("n"), F.max("v").alias("mx"))
     got = {r["g"]: (r["n"], r["mx"]) for r in sel.collect()}
     for g, k in [("big", 6000), ("tied", 4000), ("small", 7)]:
@@ -44,7 +44,17 @@ def test_smallest_k_is_exact(spark, values):
         assert got[g][1] == np.sort(raw[g])[k - 1]
 
 
-def test_running_totals_match_cumsum(spark):
+@pytest.mark.parametrize("partitions", [1, 8, 300])
+def test_running_totals_match_cumsum(spark, partitions):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        check_running_totals(spark)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def check_running_totals(spark):
     rng = np.random.default_rng(3)
     scores = np.unique(rng.normal(0, 1, 5000).round(4))
     weights = rng.integers(0, 5, len(scores))
