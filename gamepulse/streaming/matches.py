@@ -54,22 +54,25 @@ def init_match_table(base: DataFrame, table: str) -> None:
     overwrite_partitions(seeded.select(*[f.name for f in TABLE_SCHEMA.fields]), table, ["match_date"])
 
 
-def merge_batch(spark: SparkSession, accepted: DataFrame, table: str) -> DataFrame:
+def merge_batch(spark: SparkSession, accepted: DataFrame, table: str, batch_id: int) -> DataFrame:
     """Merge one batch of accepted upload rows into the date partitions it touches.
 
     Touched partitions are the batch rows' dates plus the dates where the
     batch's match_ids are already stored (found with a two-column scan). When a
     match moves to another date, its old copy stays in the old partition with a
     lower priority and readers resolve it (see :func:`read_match_table`).
-    Returns the batch's distinct player ids (for re-scoring). The merged
-    partitions are checkpointed before they replace the ones they were read from.
+    Returns the distinct ids of the players whose matches may have changed: those of
+    the batch and those who held its matches before. They are noted in a folder beside
+    the table first, because a replay of the batch no longer finds the former players.
+    The merged partitions are checkpointed before they replace the ones they were read from.
     """
     acc = materialize(accepted)
     current = spark.read.schema(TABLE_SCHEMA).parquet(table)
-    stored_dates = (current.select("match_id", "match_date")
-                    .join(acc.select("match_id").distinct(), "match_id", "left_semi")
-                    .select("match_date"))
-    dates = {r[0] for r in acc.select("match_date").union(stored_dates).distinct().collect()}
+    stored = materialize(current.select("match_id", "match_date", "player_id")
+                         .join(acc.select("match_id").distinct(), "match_id", "left_semi"))
+    noted = f"{table}_players/batch={batch_id}"
+    acc.select("player_id").union(stored.select("player_id")).distinct().write.mode("append").parquet(noted)
+    dates = {r[0] for r in acc.select("match_date").union(stored.select("match_date")).distinct().collect()}
     known = [d for d in dates if d is not None]
     keep = F.col("match_date").isin(*known) if known else F.lit(False)
     if None in dates:
@@ -78,7 +81,7 @@ def merge_batch(spark: SparkSession, accepted: DataFrame, table: str) -> DataFra
     merged = _pick(touched.select(*MATCH_COLUMNS, "_prio").unionByName(_with_priority(acc, True)))
     merged = materialize(merged.select(*[f.name for f in TABLE_SCHEMA.fields]))
     overwrite_partitions(merged, table, ["match_date"])
-    return acc.select("player_id").distinct()
+    return spark.read.schema("player_id string").parquet(noted).distinct()
 
 
 def upload_stream_writer(spark: SparkSession, uploads: DataFrame, table: str, quarantine: str,
@@ -88,7 +91,7 @@ def upload_stream_writer(spark: SparkSession, uploads: DataFrame, table: str, qu
     def sink(batch: DataFrame, batch_id: int) -> None:
         parsed = materialize(U.parse_upload_lines(batch))
         write_batch_folder(U.quarantined_rows(parsed), quarantine, batch_id)
-        players = merge_batch(spark, U.accepted_rows(parsed, with_upload_time=True), table)
+        players = merge_batch(spark, U.accepted_rows(parsed, with_upload_time=True), table, batch_id)
         if on_merged is not None:
             on_merged(players, batch_id)
 
@@ -98,12 +101,15 @@ def upload_stream_writer(spark: SparkSession, uploads: DataFrame, table: str, qu
 def read_match_table(spark: SparkSession, table: str, players: DataFrame | None = None) -> DataFrame:
     """Current matches: per match_id the stored copy with the highest priority.
 
-    ``players`` restricts the read to those players before the per-match resolution.
+    ``players`` restricts the result to those players. All copies of their matches are
+    compared, since the winning one may belong to somebody else.
     """
-    rows = spark.read.schema(TABLE_SCHEMA).parquet(table)
-    if players is not None:
-        rows = rows.join(players, "player_id", "left_semi")
-    return _pick(rows.select(*MATCH_COLUMNS, "_prio")).select(*MATCH_COLUMNS)
+    rows = spark.read.schema(TABLE_SCHEMA).parquet(table).select(*MATCH_COLUMNS, "_prio")
+    if players is None:
+        return _pick(rows).select(*MATCH_COLUMNS)
+    theirs = rows.select("match_id", "player_id").join(players, "player_id", "left_semi").select("match_id").distinct()
+    current = _pick(rows.join(theirs, "match_id", "left_semi")).select(*MATCH_COLUMNS)
+    return current.join(players, "player_id", "left_semi")
 
 
 #: Written once the initial tables are complete; without it, a restart writes them again.
@@ -168,23 +174,17 @@ def rescore_players(spark: SparkSession, root: str, model: PipelineModel, stats:
         Warehouse(spark).write_text(f"{base}/{SEEDED}", "")
 
     def on_merged(players: DataFrame, batch_id: int) -> None:
-        # Fresh scores are staged per batch id (a replay overwrites its own folder)
-        # and read back, then merged into the score buckets they touch.
-        staged = f"{base}/staging/batch={batch_id}"
-        score_players_from_matches(read_match_table(spark, table, players), None, model, stats) \
-            .write.mode("overwrite").parquet(staged)
-        fresh = spark.read.schema(SCORE_SCHEMA).parquet(staged)
-        old = (spark.read.schema(SCORE_SCHEMA).parquet(scores)
-               .join(spark.read.schema(SCORE_SCHEMA).parquet(staged).select("bucket").distinct(),
-                     "bucket", "left_semi"))
-        merged = old.alias("o").join(fresh.alias("f"), "player_id", "full_outer").select(
-            "player_id",
-            F.coalesce(F.col("f.probability"), F.col("o.probability")).alias("probability"),
-            F.coalesce(F.col("f.prediction"), F.col("o.prediction")).alias("prediction"),
-            F.coalesce(F.col("f.bucket"), F.col("o.bucket")).alias("bucket"))
+        # The players' new scores replace their old ones in the score buckets they touch. Players
+        # left without matches keep a row without a score, so that even an emptied bucket is rewritten.
+        scored = score_players_from_matches(read_match_table(spark, table, players), None, model, stats)
+        fresh = materialize(players.join(scored.drop("bucket"), "player_id", "left").withColumn("bucket", _bucket()))
+        merged = (spark.read.schema(SCORE_SCHEMA).parquet(scores)
+                  .join(F.broadcast(fresh.select("bucket").distinct()), "bucket", "left_semi")
+                  .join(fresh, "player_id", "left_anti").unionByName(fresh))
         overwrite_partitions(materialize(merged), scores, ["bucket"])
 
     writer = upload_stream_writer(spark, stream_table(spark, root, "match_uploads"), table, quarantine,
                                   on_merged)
     run_available(writer, checkpoint_for(spark, "streaming_player_rescore", root, base))
-    return spark.read.schema(SCORE_SCHEMA).parquet(scores).select("player_id", "probability", "prediction")
+    current = spark.read.schema(SCORE_SCHEMA).parquet(scores).where("probability is not null")
+    return current.select("player_id", "probability", "prediction")

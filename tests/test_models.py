@@ -1,6 +1,8 @@
 """Cheat-model pipeline: exact split, weights, persistence, importances and live re-scoring."""
 
+import datetime as dt
 import os
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,6 +13,7 @@ from gamepulse.operators import features as FT
 from gamepulse.operators import models as M
 from gamepulse.plans import ingest as IJ
 from gamepulse.plans import models as MJ
+from gamepulse.sources.schemas import MATCH_COLUMNS, SCHEMAS
 from gamepulse.sources.warehouse import Warehouse
 from gamepulse.streaming import matches as MS
 from tests.conftest import data_dir
@@ -94,6 +97,29 @@ def test_live_rescore_equals_scoring_final_table(spark, trained, tmp_path):
         assert live[pid][0] == pytest.approx(p, abs=1e-9) and live[pid][1] == y
 
 
+def test_a_match_moved_to_another_player_rescores_both(spark, trained, tmp_path):
+    # Made-up matches: "a" has two, "b" and "solo" one each. The upload gives one of "a" to "b" on another day,
+    # and the only one of "solo" to "b" too.
+    def match(name, player, day, accuracy):
+        return (name, player, dt.date(2025, 1, day), 9, 3, 1, Decimal(accuracy), Decimal("0.5"), Decimal("200"), 100, 900, Decimal("5"), 600, False)
+
+    def save(name, rows):
+        fields = SCHEMAS[name].fields
+        pq.write_table(spark.createDataFrame(rows, SCHEMAS[name]).select(*[f.name for f in fields]).toArrow(), f"{tmp_path}/{name}.parquet")
+
+    save("match_events", [match("m1", "a", 1, "0.9"), match("m2", "a", 2, "0.1"), match("m3", "b", 3, "0.2"), match("m4", "solo", 4, "0.3")])
+    moved = [match("m1", "b", 9, "0.9"), match("m4", "b", 4, "0.3")]
+    lines = [",".join(MATCH_COLUMNS), *[",".join(map(str, m)) for m in moved]]
+    save("match_uploads", [(1, "matches.csv", i + 1, line, dt.datetime(2025, 2, 1)) for i, line in enumerate(lines)])
+    wh, _ = trained
+    live = {r.player_id: r.probability for r in MJ.streaming_player_rescore(spark, str(tmp_path)).collect()}
+    final = spark.createDataFrame([match("m2", "a", 2, "0.1"), match("m3", "b", 3, "0.2"), *moved], SCHEMAS["match_events"])
+    stats = spark.read.parquet(f"{MJ.latest_model_set(wh)}/population_stats")
+    wanted = MS.score_players_from_matches(final, None, MJ.load_model(wh, "boosted_trees"), stats)
+    assert live == pytest.approx({r.player_id: r.probability for r in wanted.collect()})
+    assert set(live) == {"a", "b"}
+
+
 def test_training_features_fall_back_to_the_csv_export(spark, tmp_path):
     from gamepulse.operators.features import FEATURES_LAST_N, ENGINEERED
     from gamepulse.plans.anticheat import build_player_features
