@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gamepulse.functions.curves import running_totals_desc, with_group_row
+from gamepulse.functions.curves import running_totals, running_totals_desc, with_group_row
 
 _ACCURACY = 10000
 
@@ -95,9 +95,6 @@ def smallest_k(df: DataFrame, keys: Sequence[str], value: str, tiebreak: str,
     ``quotas`` holds ``keys..., k``. Returns ``df`` with a boolean ``selected``. Rows are
     numbered over value ranges, so no group ever has to sit in one task.
     """
-    keys = list(keys)
-    limits = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).join(quotas, keys)
-    numbered = running_totals_desc(
-        df.select("*", F.struct(value, tiebreak).alias("_at"), F.lit(1).alias("_one")), "_at", ["_one"], keys)
-    return with_group_row(numbered, limits, keys).select(
-        *df.columns, (F.col("_n") - F.col("cum__one") < F.col("k")).alias("selected"))
+    numbered = running_totals(df.select("*", F.struct(value, tiebreak).alias("_at"), F.lit(1).alias("_one")),
+                              F.col("_at").asc(), ["_one"], keys)
+    return numbered.join(quotas, list(keys)).select(*df.columns, (F.col("cum__one") <= F.col("k")).alias("selected"))

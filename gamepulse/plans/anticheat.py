@@ -12,6 +12,7 @@ from gamepulse.operators import cases
 from gamepulse.operators import evaluation as V
 from gamepulse.operators import features as FT
 from gamepulse.operators import profiling as P
+from gamepulse.operators.anomalies import anomaly_scores
 from gamepulse.operators.clusters import clustered
 from gamepulse.operators.models import MODEL_FEATURES
 from gamepulse.operators.shifts import MATCH_STATISTICS, weekly_shifts
@@ -263,6 +264,11 @@ def player_clusters(spark: SparkSession, root: str) -> DataFrame:
     return clustered(_engineered(spark, root), "player_id", MODEL_FEATURES)
 
 
+def player_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How unusual each player's behaviour is, without labels, to find cheats that no model knows."""
+    return anomaly_scores(_engineered(spark, root), "player_id", MODEL_FEATURES)
+
+
 def appeal_evidence(spark: SparkSession, root: str) -> DataFrame:
     """Case file of each player the rolling rule ever flagged."""
     return cases.appeal_evidence(materialize(rolling_rule_flags(spark, root)), _engineered(spark, root))

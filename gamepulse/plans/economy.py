@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gamepulse.operators import economy as E
+from gamepulse.operators import monetisation
 from gamepulse.operators.balances import depletions, running_balances
 from gamepulse.sources.tables import read_table
+from gamepulse.sources.warehouse import Warehouse
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -470,3 +473,72 @@ b AS (SELECT *, CAST(coalesce(soft_delta, 0) AS BIGINT) AS change,
 SELECT event_id, user_id, event_ts, item_id, after - change AS balance_before, after AS balance_after FROM b
 WHERE after - change > 0 AND after <= 0
 """
+
+
+def revenue_concentration(spark: SparkSession, root: str) -> DataFrame:
+    """Share of revenue that the highest-spending payers bring, for each percentage of them."""
+    return monetisation.revenue_concentration(_t(spark, root, "economy_events"))
+
+
+REVENUE_CONCENTRATION_SQL = f"""
+WITH {_PURCHASES_SQL},
+payers AS (SELECT user_id, CAST(coalesce(sum(revenue_usd), 0) AS DECIMAL(28,2)) AS spent
+           FROM purchases WHERE user_id IS NOT NULL GROUP BY 1),
+ranked AS (SELECT spent, row_number() OVER (ORDER BY spent DESC) AS place, count(*) OVER () AS n FROM payers)
+SELECT CAST(p AS INTEGER) AS top_pct, count(*) AS payers, CAST(sum(spent) AS DECIMAL(28,2)) AS revenue,
+       min(spent) AS min_revenue,
+       CAST(sum(spent) AS DOUBLE) / nullif((SELECT CAST(sum(spent) AS DOUBLE) FROM payers), 0) AS revenue_share
+FROM range(1, 101) AS steps(p) JOIN ranked ON place <= (p * n + 99) // 100 GROUP BY p
+"""
+
+
+def session_progression(spark: SparkSession, root: str) -> DataFrame:
+    """After which session users stop coming back within 48 hours, and in which they first buy."""
+    return monetisation.session_progression(_t(spark, root, "sessions"), _t(spark, root, "economy_events"))
+
+
+SESSION_PROGRESSION_SQL = """
+WITH s AS (SELECT DISTINCT ON (session_id) * FROM sessions WHERE user_id IS NOT NULL AND session_start_ts IS NOT NULL),
+placed AS (SELECT user_id, session_id, session_start_ts, row_number() OVER w AS position,
+                  lead(session_start_ts) OVER w AS next_start
+           FROM s WINDOW w AS (PARTITION BY user_id ORDER BY session_start_ts, session_id)),
+first AS (SELECT user_id, min(position) AS position FROM placed
+          WHERE session_id IN (SELECT session_id FROM economy_events WHERE event_type = 'iap_purchase') GROUP BY 1)
+SELECT CAST(position AS INTEGER) AS position, count(*) AS users,
+       count(*) FILTER (WHERE next_start <= session_start_ts + INTERVAL 48 HOURS) AS returned_48h,
+       count(*) FILTER (WHERE next_start <= session_start_ts + INTERVAL 48 HOURS) / count(*) AS return_rate,
+       count(first.user_id) AS first_buyers
+FROM placed LEFT JOIN first USING (user_id, position) GROUP BY 1
+"""
+
+
+def offer_experiment(spark: SparkSession, root: str, days: int = 30, experiment: str = "first_purchase") -> DataFrame:
+    """Compare later purchases of two arms of non-paying spenders over the last ``days`` days.
+
+    Stores who is in which arm as ``curated.offer_experiment_arms``.
+    """
+    events, warehouse = _t(spark, root, "economy_events"), Warehouse(spark)
+    start = F.lit(events.agg(F.date_sub(F.to_date(F.max("event_ts")), days)).first()[0]).cast("date")
+    warehouse.replace_table(monetisation.offer_arms(events, start, experiment), "curated", "offer_experiment_arms")
+    return monetisation.offer_results(warehouse.read_table("curated", "offer_experiment_arms"), events, start)
+
+
+OFFER_EXPERIMENT_SQL = """
+WITH ev AS (SELECT DISTINCT ON (event_id) *, CAST(event_ts AS DATE) AS day FROM economy_events WHERE user_id IS NOT NULL),
+start AS (SELECT CAST(max(event_ts) AS DATE) - 30 AS d FROM economy_events),
+arms AS (SELECT user_id, CASE WHEN md5('first_purchase:' || user_id) < '8' THEN 'control' ELSE 'offer' END AS arm
+         FROM ev, start WHERE day <= d GROUP BY 1
+         HAVING bool_or(event_type = 'spend_soft') AND NOT coalesce(bool_or(event_type = 'iap_purchase'), false)),
+later AS (SELECT user_id, coalesce(sum(revenue_usd), 0) AS spent FROM ev, start
+          WHERE day > d AND event_type = 'iap_purchase' GROUP BY 1),
+totals AS (SELECT a.arm, count(arms.user_id) AS users, count(later.user_id) AS buyers,
+                  CAST(coalesce(sum(spent), 0) AS DECIMAL(28,2)) AS revenue,
+                  count(later.user_id) / nullif(count(arms.user_id), 0) AS conversion
+           FROM (VALUES ('control'), ('offer')) AS a(arm) LEFT JOIN arms USING (arm) LEFT JOIN later USING (user_id) GROUP BY 1),
+gap AS (SELECT o.conversion - c.conversion AS d,
+               1.96 * sqrt(o.conversion * (1 - o.conversion) / o.users + c.conversion * (1 - c.conversion) / c.users) AS e
+        FROM totals o, totals c WHERE o.arm = 'offer' AND c.arm = 'control')
+SELECT totals.*, CASE WHEN arm = 'offer' THEN d END AS difference, CASE WHEN arm = 'offer' THEN d - e END AS ci_low,
+       CASE WHEN arm = 'offer' THEN d + e END AS ci_high
+FROM totals, gap
+"""

@@ -34,6 +34,9 @@ CASES = [
     (J.iap_revenue_histogram, J.IAP_REVENUE_HISTOGRAM_SQL),
     (J.session_duration_kde, J.SESSION_DURATION_KDE_SQL),
     (J.soft_currency_depletion, J.SOFT_CURRENCY_DEPLETION_SQL),
+    (J.revenue_concentration, J.REVENUE_CONCENTRATION_SQL),
+    (J.session_progression, J.SESSION_PROGRESSION_SQL),
+    (J.offer_experiment, J.OFFER_EXPERIMENT_SQL),
 ]
 
 

@@ -8,15 +8,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from gamepulse.operators.anomalies import anomaly_scores
 from gamepulse.operators.balances import depletions, running_balances
 from gamepulse.operators.cases import longest_streaks
 from gamepulse.operators.clusters import clustered
 from gamepulse.operators.features import player_features_all
 from gamepulse.operators.shifts import weekly_shifts
-from gamepulse.plans import ingest
+from gamepulse.plans import anticheat, ingest
 from gamepulse.sources.csv_feeds import read_csv_feed, write_csv_feed
 from gamepulse.sources.schemas import MATCH_COLUMNS, MATCH_EVENTS, SCHEMAS
 from gamepulse.sources.warehouse import Warehouse
+from tests.conftest import data_dir
 
 
 def test_balances_carry_over_slices(spark):
@@ -127,3 +129,26 @@ def test_economy_csv_load_stops_at_a_broken_line(spark, tmp_path):
     with pytest.raises(ingest.BrokenFeed, match="users"):
         ingest.load_economy_csv(spark, f"{tmp_path}/feeds", warehouse)
     assert warehouse.versions("raw", "users_csv") == before
+
+
+def test_unusual_rows_score_highest(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, float(a), float(b), None) for i, (a, b) in enumerate(rng.normal(size=(600, 2)))]
+    rows += [(1000, 9.0, -9.0, None), (1001, None, None, None)]
+    schema = "id long, a double, b double, empty double"
+    scores = {r.id: r.anomaly_score for r in anomaly_scores(spark.createDataFrame(rows, schema), "id", ["a", "b", "empty"]).collect()}
+    assert len(scores) == 602 and max(scores, key=scores.get) == 1000 and scores[1000] > 0.7
+    assert scores[1001] < 0.5 and np.median(list(scores.values())) < 0.5
+    alike = anomaly_scores(spark.createDataFrame([(1, 2.0), (2, 2.0)], "id long, a double"), "id", ["a"]).collect()
+    assert [r.anomaly_score for r in alike] == [0.5, 0.5]
+    for few in ([], [(1, 2.0)]):
+        assert [r.anomaly_score for r in anomaly_scores(spark.createDataFrame(few, "id long, a double"), "id", ["a"]).collect()] == [None] * len(few)
+
+
+def test_cheaters_are_unusual(spark):
+    root = data_dir("sf0.1")
+    flags = anticheat.player_features_last10(spark, root).where("cheater_flag is not null").select("player_id", F.col("cheater_flag").cast("int").alias("flag"))
+    found = anticheat.player_anomaly_scores(spark, root).join(flags, "player_id").toPandas()
+    ranks, cheats = found.anomaly_score.rank(), found.flag == 1
+    auc = (ranks[cheats].sum() - cheats.sum() * (cheats.sum() + 1) / 2) / (cheats.sum() * (~cheats).sum())
+    assert cheats.sum() >= 20 and auc >= 0.85
