@@ -97,26 +97,46 @@ def fit_non_negative(positive: np.ndarray, unlabelled: np.ndarray, prior: float,
     return w[:-1], float(w[-1])
 
 
-def estimated_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
-    """Share of positives among unlabelled rows, from the scores of both.
+def estimated_prior(at_least: np.ndarray, positive: np.ndarray, unlabelled: int, cuts: np.ndarray) -> float:
+    """Share of positives among all ``unlabelled`` rows.
+
+    ``at_least`` counts those of them that score at least each of ``cuts``; ``positive`` holds
+    the scores of known positives.
 
     Above any cut-off, the unlabelled rows hold at least the positives' share of rows there
     times the prior; the cut-off with the smallest ratio, widened by its sampling error,
     bounds the prior best.
     """
-    cuts = np.quantile(positive, np.linspace(0.0, 0.9, 91))
     p = np.array([(positive >= c).mean() for c in cuts])
-    u = np.array([(unlabelled >= c).mean() for c in cuts])
-    error = np.sqrt(np.log(40) / 2) * (1 / np.sqrt(len(positive)) + 1 / np.sqrt(len(unlabelled)))
+    u = at_least / unlabelled
+    error = np.sqrt(np.log(40) / 2) * (1 / np.sqrt(len(positive)) + 1 / np.sqrt(unlabelled))
     best = np.argmin((u + error) / p)
     return float(np.clip(u[best] / p[best], 0.01, 0.99))
 
 
+def counts_from(texts: DataFrame, model: QualityModel, cuts: np.ndarray) -> tuple[np.ndarray, int]:
+    """How many of all ``texts`` score at least each of the ascending ``cuts``, and how many there are."""
+    def count(batches):
+        found = np.zeros(len(cuts) + 1, int)
+        for batch in batches:
+            for _, part in slices(text_bytes(batch.column(0))):
+                places = np.searchsorted(cuts, model.inputs(text_measures(part)) @ model.weights, side="right")
+                found += np.bincount(places, minlength=len(found))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(found))), pa.array(found)], ["place", "n"])
+
+    rows = texts.mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).collect()
+    found = np.zeros(len(cuts) + 1, int)
+    for row in rows:
+        found[row.place] = row.n
+    return found[::-1].cumsum()[::-1][1:], int(found.sum())
+
+
 def fit_quality(docs: DataFrame, trusted: DataFrame, unlabelled: DataFrame, rows: int = FIT_ROWS) -> QualityModel:
     """Fit a model from documents in ``trusted`` (good) and in ``unlabelled`` (unknown).
 
-    Both hold a ``doc_id``. At most ``rows`` of either are used, those with the smallest
-    hashes; whole texts are measured. Without any of either, every text scores 1.
+    Both hold a ``doc_id``. The weights are fitted on at most ``rows`` of either, those with
+    the smallest hashes; the share of good documents is estimated from the scores of all
+    unlabelled ones. Whole texts are measured. Without any of either, every text scores 1.
     """
     def measure(batches):
         for batch in batches:
@@ -136,7 +156,10 @@ def fit_quality(docs: DataFrame, trusted: DataFrame, unlabelled: DataFrame, rows
     start = QualityModel(good.mean(0), good.std(0) + 0.01, np.zeros(3 * k), 0.0, 0.5)
     good, mixed = start.inputs(good), start.inputs(mixed)
     first, _ = fit_non_negative(good, mixed, start.prior)
-    prior = estimated_prior(good @ first, mixed @ first)
+    cuts = np.quantile(good @ first, np.linspace(0.0, 0.9, 91))
+    every = docs if unlabelled is docs else docs.join(unlabelled.select("doc_id").distinct(), "doc_id", "left_semi")
+    at_least, n = counts_from(every.select("text"), replace(start, weights=first), cuts)
+    prior = estimated_prior(at_least, good @ first, n, cuts)
     weights, bias = fit_non_negative(good, mixed, prior)
     return replace(start, weights=weights, bias=bias, prior=prior)
 
@@ -147,7 +170,8 @@ def _held_out() -> Column:
 
 def model_from_labels(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> QualityModel:
     """Fit on rows that are not held out: good labels are trusted, other labels stay unread."""
-    return fit_quality(docs, labels.where(~_held_out() & (F.col("quality") == 1)), docs.where(~_held_out()), rows)
+    seen = docs.where(~_held_out())
+    return fit_quality(seen, labels.where(~_held_out() & (F.col("quality") == 1)), seen, rows)
 
 
 def scored_documents(spark: SparkSession, root: str) -> DataFrame:

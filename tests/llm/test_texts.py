@@ -170,6 +170,38 @@ def test_quality_is_learned_without_bad_labels(spark, documents):
     assert quality.keep_good_documents(documents([]), labels).count() == 0
 
 
+def test_quality_of_every_document(spark, documents, tmp_path):
+    rng = random.Random(8)
+    good = lambda: " ".join(rng.choice(["river", "walks", "green", "house", "and", "quietly", "sings", "under"]) for _ in range(rng.randrange(30, 50)))
+    rows = [(i, good() if i % 4 else " ".join(["BUY|$$ NOW!!"] * rng.randrange(5, 40))) for i in range(1200)] + [(9000, None), (9001, "")]
+    labels = spark.createDataFrame([(i, int(i % 4 > 0), 0) for i in range(0, 1200, 2)], "doc_id long, quality int, toxic int")
+    for name, chosen in (("some", rows), ("none", [])):
+        documents(chosen).write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        labels.write.parquet(f"{tmp_path}/{name}/labels.parquet")
+    found = {r.doc_id: r for r in quality.scored_documents(spark, f"{tmp_path}/some").collect()}
+    assert len(found) == len(rows) and quality.scored_documents(spark, f"{tmp_path}/none").count() == 0
+    for doc, row in found.items():
+        assert row.held_out == (zlib.crc32(str(doc).encode()) % 3 == 1)
+        assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.5)
+    unseen = [r for doc, r in found.items() if r.held_out and doc < 1200]
+    assert np.mean([r.predicted == (r.doc_id % 4 > 0) for r in unseen]) >= 0.97
+
+
+def test_prior_counts_every_unlabelled_document(documents):
+    texts = [" ".join(["word", "A1!"][: 1 + i % 2] * (i % 30)) for i in range(500)] + [None, ""]
+    k = len(quality.MEASURES)
+    model = quality.QualityModel(np.zeros(k), np.ones(k), np.linspace(-1, 1, 3 * k), 0.0, 0.5)
+    scores = model.inputs(quality.text_measures([(t or "").encode() for t in texts])) @ model.weights
+    cuts = np.quantile(scores, [0, 0.2, 0.2, 0.7, 1])
+    at_least, n = quality.counts_from(documents(list(enumerate(texts))).repartition(5).select("text"), model, cuts)
+    assert n == len(texts) and list(at_least) == [(scores >= c).sum() for c in cuts]
+    # Half of the unlabelled rows are like the positives; the others score far below.
+    positive = np.linspace(1, 2, 4000)
+    mixed = np.concatenate([positive, positive - 9])
+    cuts = np.quantile(positive, np.linspace(0, 0.9, 91))
+    assert quality.estimated_prior(np.array([(mixed >= c).sum() for c in cuts]), positive, len(mixed), cuts) == pytest.approx(0.5, abs=0.02)
+
+
 def test_page_text_without_furniture():
     page = """<html><head><title>T</title><style>p{}</style></head><body class="has-sidebar"><header>Top</header><nav><ul><li>Menu<li>b</ul></nav>
       <div class="ad-slot">Buy</div><article><header><h1>Head&amp;line</h1></header><p>One <b>two\n three.<br>four<p>Five</p><ul><li>six<li>seven</ul>
