@@ -134,3 +134,28 @@ def test_training_features_fall_back_to_the_csv_export(spark, tmp_path):
         sorted(map(tuple, stored.select(*cols).collect()), key=str)
     with pytest.raises(Exception):
         MJ.load_training_features(spark, empty, str(tmp_path / "nowhere"))
+
+
+def test_features_keep_their_order_and_population_scale(spark):
+    names = ["avg_kills", "avg_deaths", "kd_ratio", "avg_accuracy", "avg_headshot_rate", "avg_reaction_time_ms",
+             "avg_damage_dealt", "matches_played", "stddev_accuracy", "stddev_reaction_time_ms", "accuracy_z_score",
+             "reaction_z_score", "headshot_z_score", "suspicion_score", "consistency_flag"]
+    # Made-up players: feature i of player p is 100 * p + i, so that every cell differs.
+    rows = [(f"p{p}", p % 2 == 0, *[float(100 * p + i) for i in range(15)]) for p in range(3)]
+    players = spark.createDataFrame(rows, "player_id string, cheater_flag boolean, " + ", ".join(f"{n} double" for n in names))
+    matrix = M.feature_matrix(players.select("player_id", "cheater_flag", *reversed(names)))
+    assert {r.player_id: r.features for r in matrix.collect()} == {r[0]: list(r[2:]) for r in rows}
+    split = matrix.withColumn("in_test", F.col("player_id") == "p2")
+    scaled = {(r.player_id, r.feature): r.scaled for r in M.standardized_long(split).collect()}
+    # The training players are 100 apart: their population deviation is 50, the sample deviation 70.7.
+    for name in names:
+        assert [scaled[p, name] for p in ("p0", "p1", "p2")] == pytest.approx([-1, 1, 3])
+
+
+@pytest.mark.parametrize("train", [MJ.train_logistic, MJ.train_random_forest])
+def test_models_find_held_out_cheaters(spark, train):
+    scored = train(spark, data_dir("sf0.1")).toPandas()
+    cheats = scored.label == 1
+    ranks = scored.probability.rank()
+    auc = (ranks[cheats].sum() - cheats.sum() * (cheats.sum() + 1) / 2) / (cheats.sum() * (~cheats).sum())
+    assert cheats.sum() >= 20 and auc >= 0.85 and (scored.prediction[cheats] == 1).mean() >= 0.6
