@@ -61,7 +61,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80, words: int = 1, least: in
 
     described = store(texts.mapInArrow(describe, f"{_LINE}, {W.DESCRIBED}"))
     sets = J.distinct_sets(described)
-    rows = J.shared_prefix_tokens(described, sets, J.parity())
+    rows = J.shared_prefix_tokens(described, sets, *J.parity(), placed=False)
 
     def later(pairs: DataFrame) -> DataFrame:
         """Later line of each verified pair."""
@@ -70,10 +70,10 @@ def repeated_lines(docs: DataFrame, percent: int = 80, words: int = 1, least: in
         tokens = store(found.mapInArrow(split, f"{_LINE}, tokens array<long>").join(small(ids), "id", "left_semi"))
         return store(J.verified(pairs, tokens, percent).select(F.col("a").alias("id")).distinct())
 
-    first = rows.groupBy("token").agg(F.min(F.struct("id", "n", "position", "bits")).alias("row")).select("token", "row.*")
-    first_pairs = store(J.candidates(rows, first, described, percent, F.expr("l.id > r.id"), paired=True))
+    first = rows.groupBy("token").agg(F.min(F.struct("id", "n", "odd1", "odd2")).alias("row")).select("token", "row.*")
+    first_pairs = store(J.later_candidates(rows, first, percent))
     matched = later(first_pairs)
-    rest = (J.candidates(rows.join(small(matched), "id", "left_anti"), rows, described, percent, F.expr("l.id > r.id"), paired=True)
+    rest = (J.later_candidates(rows.join(small(matched), "id", "left_anti"), rows, percent)
             .join(first_pairs, ["a", "b"], "left_anti"))
     matched = matched.unionByName(later(store(rest))).withColumn("matched", F.lit(True))
 

@@ -2,8 +2,9 @@
 
 Sets come as a table with ``id`` (any orderable type) and the columns of
 ``word_sets.described_sets``. Two different sets with a similarity above one half always
-share two tokens of their rare prefixes, or one key of paired tokens; length, positional and
-parity filters then drop most pairs that cannot reach the threshold before any full set is read.
+share two tokens of their rare prefixes (``candidates``), or one key of neighbouring tokens
+(``later_candidates``); length, positional and parity filters then drop most pairs that cannot
+reach the threshold before any full set is read.
 """
 
 from __future__ import annotations
@@ -20,9 +21,9 @@ PASSES = 4
 _BITS = ["bits1", "bits2", "bits3", "bits4"]
 
 
-def parity() -> Column:
-    """For each of 64 token classes, whether a described set holds an odd number of its tokens."""
-    return reduce(Column.bitwiseXOR, [F.col(b) for b in _BITS]).alias("bits")
+def parity() -> list[Column]:
+    """For each of 128 token classes, whether a described set holds an odd number of its tokens."""
+    return [F.col(a).bitwiseXOR(F.col(b)).alias(name) for a, b, name in (("bits1", "bits2", "odd1"), ("bits3", "bits4", "odd2"))]
 
 
 def distinct_sets(sets: DataFrame) -> DataFrame:
@@ -30,12 +31,14 @@ def distinct_sets(sets: DataFrame) -> DataFrame:
     return store(sets.where("n > 0 and id is not null").groupBy("n", "sum1", "sum2").agg(F.min("id").alias("id")))
 
 
-def shared_prefix_tokens(sets: DataFrame, distinct: DataFrame, *columns: Column) -> DataFrame:
-    """Rows (token, position, id, n, ``columns``) for the prefix tokens that several distinct sets share.
+def shared_prefix_tokens(sets: DataFrame, distinct: DataFrame, *columns: Column, placed: bool = True) -> DataFrame:
+    """Rows (token, id, n, ``columns``) for the prefix tokens that several distinct sets share.
 
-    Tokens are dealt over ``PASSES`` passes, so that only a part of them is in a shuffle at a time.
+    ``placed`` adds the ``position`` of each token. Tokens are dealt over ``PASSES`` passes, so that
+    only a part of them is in a shuffle at a time.
     """
-    every = sets.select("id", "n", "sum2", *columns, F.posexplode("prefix").alias("position", "token"))
+    tokens = F.posexplode("prefix").alias("position", "token") if placed else F.explode("prefix").alias("token")
+    every = sets.select("id", "n", "sum2", *columns, tokens)
     passes = []
     for k in range(PASSES):
         rows = every.where(F.pmod("token", F.lit(PASSES)) == k)
@@ -55,22 +58,34 @@ def overlap_needed(n1: Column, n2: Column, percent: int) -> Column:
     return F.ceil((n1 + n2) * percent / (100 + percent))
 
 
-def candidates(left: DataFrame, right: DataFrame, sets: DataFrame, percent: int, condition: Column,
-               paired: bool = False) -> DataFrame:
+def _alike_in_size(percent: int) -> Column:
+    return F.least("l.n", "r.n") * 100 >= F.greatest("l.n", "r.n") * percent
+
+
+def later_candidates(left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs of ids (a > b), a from ``left`` and b from ``right``, that share a key and pass all filters.
+
+    Rows hold keys of neighbouring tokens, whose positions bound nothing, and the columns of
+    ``parity``: sets differ by at least as many tokens as these do by bits.
+    """
+    c = F.col
+    differing = sum((F.bit_count(c(f"l.{x}").bitwiseXOR(c(f"r.{x}"))) for x in ("odd1", "odd2")), F.lit(0))
+    most = c("l.n") + c("r.n") - overlap_needed(c("l.n"), c("r.n"), percent) * 2
+    return (left.alias("l").join(right.alias("r"), F.expr("l.token = r.token and l.id > r.id") & _alike_in_size(percent) & (differing <= most))
+            .select(c("l.id").alias("a"), c("r.id").alias("b")).distinct())
+
+
+def candidates(left: DataFrame, right: DataFrame, sets: DataFrame, percent: int, condition: Column) -> DataFrame:
     """Distinct pairs of ids (a > b) of ``left`` and ``right`` rows that pass all filters.
 
-    ``condition`` may refer to the two sides as ``l`` and ``r``. ``paired`` tells that the
-    rows hold keys of neighbouring tokens, whose positions bound nothing. They carry ``bits`` instead,
-    from ``parity``: sets differ by at least as many tokens as these do by bits.
+    ``condition`` may refer to the two sides as ``l`` and ``r``.
     """
     c = F.col
     after = F.least(c("l.n") - c("l.position"), c("r.n") - c("r.position"))
-    needed = overlap_needed(c("l.n"), c("r.n"), percent)
-    near = F.bit_count(c("l.bits").bitwiseXOR(c("r.bits"))) <= c("l.n") + c("r.n") - 2 * needed if paired else after + 1 >= needed
     pairs = store(left.alias("l").join(right.alias("r"), F.expr("l.token = r.token and l.id != r.id") & condition
-                                  & (F.least("l.n", "r.n") * 100 >= F.greatest("l.n", "r.n") * percent) & near)
+                                  & _alike_in_size(percent) & (after + 1 >= overlap_needed(c("l.n"), c("r.n"), percent)))
              .groupBy(F.greatest("l.id", "r.id").alias("a"), F.least("l.id", "r.id").alias("b"))
-             .agg(F.count("*").alias("common")).where(c("common") > (0 if paired else 1)))
+             .agg(F.count("*").alias("common")).where(c("common") > 1))
     described = store(sets.select("id", "n", *_BITS).join(small(members(pairs)), "id", "left_semi"))
     for side in ("a", "b"):
         pairs = pairs.join(described.toDF(side, *[f"{side}_{x}" for x in ("n", *_BITS)]), side)
