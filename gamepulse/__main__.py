@@ -12,7 +12,8 @@ import importlib
 import inspect
 
 JOB_MODULES = ["gamepulse.plans.economy", "gamepulse.plans.anticheat", "gamepulse.plans.quality",
-               "gamepulse.plans.ingest", "gamepulse.plans.models", "gamepulse.streaming.economy",
+               "gamepulse.plans.ingest", "gamepulse.plans.models", "gamepulse.plans.propensity",
+               "gamepulse.streaming.economy",
                "gamepulse.streaming.matches"]
 
 

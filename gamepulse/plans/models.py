@@ -18,6 +18,7 @@ from gamepulse.operators import evaluation as V
 from gamepulse.operators import features as FT
 from gamepulse.operators import models as M
 from gamepulse.operators import policy
+from gamepulse.operators.explanations import explained_scores
 from gamepulse.plans.anticheat import build_player_features, engineered_features, matches
 from gamepulse.session import materialize
 from gamepulse.sources.tables import read_table
@@ -181,6 +182,15 @@ def train_boosted_trees(spark: SparkSession, root: str) -> DataFrame:
     return _train_one(spark, root, "boosted_trees")
 
 
+def cheat_score_explanations(spark: SparkSession, root: str) -> DataFrame:
+    """How much each feature adds to every player's cheat score, to justify bans in appeals."""
+    engineered = _engineered(spark, root)
+    wide = prepared(engineered)
+    model = fit_model("boosted_trees", wide)
+    means = {c: mean or 0.0 for c, (mean, _) in M.training_stats(wide.where(~F.col("in_test"))).items()}
+    return explained_scores(engineered, model.stages[-1], means, M.MODEL_FEATURES)
+
+
 def feature_importances(spark: SparkSession, root: str) -> DataFrame:
     """Normalised importances of the forest and boosted-tree models, top three marked."""
     wide = prepared(engineered_features(spark, root))
