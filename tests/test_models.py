@@ -36,6 +36,17 @@ def test_split_sizes_and_weights(spark):
     assert w[1]["balanced"] == pytest.approx(10.0) and w[0]["balanced"] == pytest.approx(640 / 1216)
 
 
+def test_training_rows_are_dealt_over_several_tasks(spark):
+    # 12,000 made-up players: few bytes, but enough rows for two tasks.
+    n = F.col("id")
+    players = spark.range(12_000).select(F.format_string("P%05d", n).alias("player_id"), (n % 20 == 0).cast("int").alias("cheater_flag"),
+                                         *[(n % (i + 2)).cast("double").alias(c) for i, c in enumerate(M.MODEL_FEATURES)])
+    wide = MJ.prepared(players)
+    sizes = [r["count"] for r in wide.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 2 and min(sizes) > 5_000
+    assert wide.select("player_id").distinct().count() == 12_000 and wide.where("in_test").count() == 2_400
+
+
 @pytest.fixture(scope="module")
 def trained(spark):
     wh = Warehouse(spark)
