@@ -81,6 +81,30 @@ def test_missing_model_fails_clearly(spark, tmp_path):
         MJ.load_model(Warehouse(spark, str(tmp_path)), "boosted_trees")
 
 
+@pytest.fixture()
+def fresh(spark, tmp_path):
+    """A feed of made-up matches and uploads, and a warehouse in which nothing was trained."""
+    def save(name, rows):
+        fields = SCHEMAS[name].fields
+        pq.write_table(spark.createDataFrame(rows, SCHEMAS[name]).select(*[f.name for f in fields]).toArrow(), f"{tmp_path}/{name}.parquet")
+
+    # Every fourth of 40 players cheats, with high accuracy and fast reactions.
+    match = lambda p, day: (f"m{p}-{day}", f"p{p}", dt.date(2025, 1, day), 9, 3, 1, Decimal("0.3") + Decimal("0.5") * (p % 4 == 0),
+                            Decimal("0.7"), Decimal(90 if p % 4 == 0 else 250), 100, 900 + p, Decimal("5"), 600, p % 4 == 0)
+    save("match_events", [match(p, day) for p in range(40) for day in (1, 2)])
+    lines = [",".join(MATCH_COLUMNS), ",".join(map(str, match(40, 3)))]
+    save("match_uploads", [(1, "matches.csv", i + 1, line, dt.datetime(2025, 2, 1)) for i, line in enumerate(lines)])
+    before = spark.conf.get("spark.gamepulse.warehouse", None)
+    spark.conf.set("spark.gamepulse.warehouse", str(tmp_path / "warehouse"))
+    yield str(tmp_path)
+    spark.conf.unset("spark.gamepulse.warehouse") if before is None else spark.conf.set("spark.gamepulse.warehouse", before)
+
+
+def test_live_rescore_trains_where_no_model_was_saved(spark, fresh):
+    live = {r.player_id: r.prediction for r in MJ.streaming_player_rescore(spark, fresh).collect()}
+    assert live == {f"p{p}": int(p % 4 == 0) for p in range(41)}
+
+
 def test_importances_sum_to_one(spark):
     got = MJ.feature_importances(spark, data_dir("odd")).collect()
     for model in ("random_forest", "boosted_trees"):
