@@ -105,6 +105,16 @@ def test_live_rescore_trains_where_no_model_was_saved(spark, fresh):
     assert live == {f"p{p}": int(p % 4 == 0) for p in range(41)}
 
 
+def test_tiers_train_where_no_model_was_saved(spark, fresh):
+    with pytest.raises(MJ.ModelMissing):
+        MJ.cheat_model_scoring(spark, fresh)
+    tiers = {r.player_id: r.tier for r in MJ.escalation_tiers(spark, fresh).collect()}
+    assert tiers == {f"p{p}": "none" if p % 4 else "ban_candidate" for p in range(40)}
+    used = MJ.latest_model_set(Warehouse(spark))
+    MJ.escalation_tiers(spark, fresh).count()
+    assert MJ.latest_model_set(Warehouse(spark)) == used
+
+
 def test_importances_sum_to_one(spark):
     got = MJ.feature_importances(spark, data_dir("odd")).collect()
     for model in ("random_forest", "boosted_trees"):
