@@ -14,10 +14,10 @@ from gamepulse.llm.tables import read, small, store, stored_alone
 _LINE = "id struct<doc_id: long, line: int>"
 
 
-def _line_sets(texts: DataFrame, ranks, words: int, least: int):
-    """Batches of (line ids, bounds, tokens) for the lines with at least ``least`` distinct tokens."""
+def _described(texts: DataFrame, ranks, words: int, least: int, percent: int) -> DataFrame:
+    """Sizes, sums, parity and packed keys of the lines with at least ``least`` distinct tokens."""
 
-    def sets(batches):
+    def describe(batches):
         for batch in batches:
             for start, part in W.slices(W.text_bytes(batch.column(1))):
                 lines = [t.split(b"\n") for t in part]
@@ -28,9 +28,32 @@ def _line_sets(texts: DataFrame, ranks, words: int, least: int):
                 ids = pa.StructArray.from_arrays(
                     [pa.array(np.repeat(batch.column(0).slice(start, len(part)).to_numpy(), counts)[keep]),
                      pa.array(np.concatenate([np.arange(c, dtype=np.int32) for c in counts])[keep])], ["doc_id", "line"])
-                yield ids, np.concatenate(([0], np.cumsum(n[keep]))), tokens[np.repeat(keep, n)]
+                sets = W.described_sets(np.concatenate(([0], np.cumsum(n[keep]))), tokens[np.repeat(keep, n)], percent, paired=True)
+                yield pa.RecordBatch.from_pydict(
+                    {"id": ids, "n": sets["n"], "sum1": sets["sum1"], "sum2": sets["sum2"], "odd1": sets["bits1"] ^ sets["bits2"],
+                     "odd2": sets["bits3"] ^ sets["bits4"], "keys": W.packed(sets["prefix"])})
+
+    return texts.mapInArrow(describe, f"{_LINE}, n long, sum1 long, sum2 long, odd1 long, odd2 long, keys binary")
+
+
+def _tokens(texts: DataFrame, ids: DataFrame, ranks, words: int) -> DataFrame:
+    """Whole token sets of the lines in ``ids``."""
 
-    return sets
+    def split(batches):
+        for batch in batches:
+            for start, part in W.slices(W.text_bytes(batch.column(1))):
+                found = []
+                for doc_id, text, wanted in zip(batch.column(0).slice(start).to_pylist(), part, batch.column(2).slice(start).to_pylist()):
+                    lines = text.split(b"\n")
+                    found += [((doc_id, k), lines[k]) for k in wanted if k < len(lines)]
+                if found:
+                    ids, lines = zip(*found)
+                    ids = pa.StructArray.from_arrays([pa.array(x, t) for x, t in zip(zip(*ids), (pa.int64(), pa.int32()))], ["doc_id", "line"])
+                    sets = W.ordered_sets(*W.shingles(words)(list(lines)), ranks.value)
+                    yield pa.RecordBatch.from_arrays([ids, W.lists(*sets)], ["id", "tokens"])
+
+    wanted = store(ids.groupBy("id.doc_id").agg(F.collect_list("id.line").alias("lines")))
+    return texts.join(small(wanted), "doc_id").select("doc_id", "text", "lines").mapInArrow(split, f"{_LINE}, tokens array<long>")
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80, words: int = 1, least: int = 1,
@@ -49,31 +72,23 @@ def repeated_lines(docs: DataFrame, percent: int = 80, words: int = 1, least: in
     texts = (docs.where(F.col(id_column).isNotNull() & F.col(text_column).isNotNull())
              .select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")))
     ranks = spark.sparkContext.broadcast(W.rarity(texts.select("text"), W.shingles(words)))
-    line_sets = _line_sets(texts, ranks, words, least)
-
-    def describe(batches):
-        for ids, bounds, tokens in line_sets(batches):
-            yield pa.RecordBatch.from_pydict({"id": ids, **W.described_sets(bounds, tokens, percent, paired=True)})
-
-    def split(batches):
-        for ids, bounds, tokens in line_sets(batches):
-            yield pa.RecordBatch.from_arrays([ids, W.lists(bounds, tokens)], ["id", "tokens"])
-
-    described = store(texts.mapInArrow(describe, f"{_LINE}, {W.DESCRIBED}"))
-    sets = J.distinct_sets(described)
-    rows = J.shared_prefix_tokens(described, sets, *J.parity(), placed=False)
+    described = store(_described(texts, ranks, words, least, percent))
+    shared = J.shared_keys(described)
+    sets = J.distinct_sets(described, "odd1", "odd2")
+    keyed = store(sets.join(shared, "sum1").select("id", "n", "odd1", "odd2", "in_two", "in_more"))
+    rows = keyed.select("id", "n", "odd1", "odd2", F.explode(F.concat("in_two", "in_more")).alias("token"))
 
     def later(pairs: DataFrame) -> DataFrame:
         """Later line of each verified pair."""
-        ids = J.members(pairs)
-        found = texts.join(small(store(ids.select("id.doc_id").distinct())), "doc_id", "left_semi")
-        tokens = store(found.mapInArrow(split, f"{_LINE}, tokens array<long>").join(small(ids), "id", "left_semi"))
+        tokens = store(_tokens(texts, J.members(pairs), ranks, words))
         return store(J.verified(pairs, tokens, percent).select(F.col("a").alias("id")).distinct())
 
     first = rows.groupBy("token").agg(F.min(F.struct("id", "n", "odd1", "odd2")).alias("row")).select("token", "row.*")
-    first_pairs = store(J.later_candidates(rows, first, percent))
+    first_pairs = store(J.later_candidates(rows, first, percent, F.lit(True)))
     matched = later(first_pairs)
-    rest = (J.later_candidates(rows.join(small(matched), "id", "left_anti"), rows, percent)
+    # Keys that only two sets have are done with: one of the two came first.
+    unmatched = J.with_keys_before(keyed.join(small(matched), "id", "left_anti"))
+    rest = (J.later_candidates(unmatched, J.with_keys_before(keyed), percent, J.meeting_first())
             .join(first_pairs, ["a", "b"], "left_anti"))
     matched = matched.unionByName(later(store(rest))).withColumn("matched", F.lit(True))
 

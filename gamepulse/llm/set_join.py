@@ -11,34 +11,38 @@ from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gamepulse.llm import word_sets as W
 from gamepulse.llm.tables import small, store
 
 #: Passes over all prefix tokens; more of them need less disk at a time.
 PASSES = 4
+#: Keys that are sorted at once. With at least 256 groups, the rest of a key fits 32 bits.
+GROUP_KEYS = 1 << 21
+LEAST_GROUPS = 256
+_KEY = np.dtype([("key", "<u4"), ("sum", "<i8")])
 _BITS = ["bits1", "bits2", "bits3", "bits4"]
 
 
-def parity() -> list[Column]:
-    """For each of 128 token classes, whether a described set holds an odd number of its tokens."""
-    return [F.col(a).bitwiseXOR(F.col(b)).alias(name) for a, b, name in (("bits1", "bits2", "odd1"), ("bits3", "bits4", "odd2"))]
+def distinct_sets(sets: DataFrame, *columns: str) -> DataFrame:
+    """One row (n, sum1, sum2, ``columns``, id) per distinct set: the smallest ``id`` that has it.
 
-
-def distinct_sets(sets: DataFrame) -> DataFrame:
-    """One row (n, sum1, sum2, id) per distinct set: the smallest ``id`` that has it."""
-    return store(sets.where("n > 0 and id is not null").groupBy("n", "sum1", "sum2").agg(F.min("id").alias("id")))
+    Equal sets must have equal ``columns``.
+    """
+    return store(sets.where("n > 0 and id is not null").groupBy("n", "sum1", "sum2", *columns).agg(F.min("id").alias("id")))
 
 
-def shared_prefix_tokens(sets: DataFrame, distinct: DataFrame, *columns: Column, placed: bool = True) -> DataFrame:
-    """Rows (token, id, n, ``columns``) for the prefix tokens that several distinct sets share.
+def shared_prefix_tokens(sets: DataFrame, distinct: DataFrame, *columns: Column) -> DataFrame:
+    """Rows (token, position, id, n, ``columns``) for the prefix tokens that several distinct sets share.
 
-    ``placed`` adds the ``position`` of each token. Tokens are dealt over ``PASSES`` passes, so that
-    only a part of them is in a shuffle at a time.
+    Tokens are dealt over ``PASSES`` passes, so that only a part of them is in a shuffle at a time.
     """
-    tokens = F.posexplode("prefix").alias("position", "token") if placed else F.explode("prefix").alias("token")
-    every = sets.select("id", "n", "sum2", *columns, tokens)
+    every = sets.select("id", "n", "sum2", *columns, F.posexplode("prefix").alias("position", "token"))
     passes = []
     for k in range(PASSES):
         rows = every.where(F.pmod("token", F.lit(PASSES)) == k)
@@ -48,6 +52,66 @@ def shared_prefix_tokens(sets: DataFrame, distinct: DataFrame, *columns: Column,
     return reduce(DataFrame.unionAll, passes)
 
 
+def shared_keys(sets: DataFrame) -> DataFrame:
+    """Rows (sum1, in_two, in_more): the keys that a set shares with one different set and with several.
+
+    ``sets`` has the columns n, sum1 and keys (``word_sets.packed``). Keys travel in blocks, as there are
+    many for each set and most belong to one set only. The number of blocks' groups follows the input.
+    """
+    total = sets.agg(F.sum("n")).first()[0] or 0
+    groups = max(LEAST_GROUPS, total // GROUP_KEYS)
+
+    def blocks(held):
+        keys, sums = (np.concatenate(x) for x in zip(*held))
+        group = (keys % np.uint64(groups)).astype(np.min_scalar_type(groups))
+        order = np.argsort(group, kind="stable")
+        rows = np.empty(len(keys), _KEY)
+        rows["key"], rows["sum"] = (keys // np.uint64(groups))[order], sums[order]
+        sizes = np.bincount(group, minlength=groups)
+        used = np.flatnonzero(sizes)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(used), W.binaries(np.concatenate(([0], np.cumsum(sizes[used]))) * _KEY.itemsize, rows)], ["group", "block"])
+
+    def deal(batches):
+        held, size = [], 0
+        for batch in batches:
+            sums, first = np.unique(batch.column(0).to_numpy(), return_index=True)
+            counts, keys = W.unpacked(batch.column(1).take(pa.array(first)))
+            held.append((keys, np.repeat(sums, counts)))
+            size += len(keys)
+            if size > GROUP_KEYS:
+                yield blocks(held)
+                held, size = [], 0
+        if size:
+            yield blocks(held)
+
+    def shared(frame: pd.DataFrame) -> pd.DataFrame:
+        rows = np.concatenate([np.frombuffer(b, _KEY) for b in frame["block"]])
+        placed = np.sort(rows["key"].astype(np.uint64) << np.uint64(32) | np.arange(len(rows), dtype=np.uint64))
+        keys, sums = (placed >> np.uint64(32)).astype(np.int64), rows["sum"][placed & np.uint64(0xFFFFFFFF)]
+        starts = np.flatnonzero(np.diff(keys, prepend=-1))
+        sizes = np.diff(starts, append=len(keys))
+        several = np.repeat(np.logical_or.reduceat(sums != np.repeat(sums[starts], sizes), starts), sizes)
+        rows = pd.DataFrame({"token": keys[several] * groups + frame["group"].iloc[0], "sum1": sums[several]}).drop_duplicates()
+        return rows.assign(more=rows.groupby("token")["sum1"].transform("size") > 2)
+
+    found = (sets.where("n > 0").select("sum1", "keys").mapInArrow(deal, "group long, block binary")
+             .groupBy("group").applyInPandas(shared, "token long, sum1 long, more boolean"))
+    return store(found).groupBy("sum1").agg(F.collect_list(F.expr("if(more, null, token)")).alias("in_two"),
+                                            F.array_sort(F.collect_list(F.expr("if(more, token, null)"))).alias("in_more"))
+
+
+def with_keys_before(sets: DataFrame) -> DataFrame:
+    """A row for each key in the sorted ``in_more``, with up to three keys before it (``before``)."""
+    rows = F.expr("transform(in_more, (t, i) -> struct(t as token, slice(in_more, greatest(i - 3, 0) + 1, least(i, 3)) as before))")
+    return sets.select("id", "n", "odd1", "odd2", F.inline(rows))
+
+
+def meeting_first() -> Column:
+    """Whether two sets share no key just before this one; else they meet there, and need not for each later key."""
+    return ~F.arrays_overlap("l.before", "r.before")
+
+
 def members(pairs: DataFrame) -> DataFrame:
     """The distinct ids in ``pairs`` (a, b)."""
     return store(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
@@ -62,16 +126,18 @@ def _alike_in_size(percent: int) -> Column:
     return F.least("l.n", "r.n") * 100 >= F.greatest("l.n", "r.n") * percent
 
 
-def later_candidates(left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
+def later_candidates(left: DataFrame, right: DataFrame, percent: int, condition: Column) -> DataFrame:
     """Distinct pairs of ids (a > b), a from ``left`` and b from ``right``, that share a key and pass all filters.
 
-    Rows hold keys of neighbouring tokens, whose positions bound nothing, and the columns of
-    ``parity``: sets differ by at least as many tokens as these do by bits.
+    Rows hold keys of neighbouring tokens, whose positions bound nothing. The bits of odd1 and odd2 tell
+    for 128 token classes whether the set holds an odd number of them: sets differ by at least as many
+    tokens as these do by bits. ``condition`` may refer to the two sides as ``l`` and ``r``.
     """
     c = F.col
     differing = sum((F.bit_count(c(f"l.{x}").bitwiseXOR(c(f"r.{x}"))) for x in ("odd1", "odd2")), F.lit(0))
     most = c("l.n") + c("r.n") - overlap_needed(c("l.n"), c("r.n"), percent) * 2
-    return (left.alias("l").join(right.alias("r"), F.expr("l.token = r.token and l.id > r.id") & _alike_in_size(percent) & (differing <= most))
+    return (left.alias("l").join(right.alias("r"), F.expr("l.token = r.token and l.id > r.id")
+                                  & _alike_in_size(percent) & (differing <= most) & condition)
             .select(c("l.id").alias("a"), c("r.id").alias("b")).distinct())
 
 

@@ -26,6 +26,8 @@ PIECE_BYTES = 1 << 18
 PIECE_SETS = 1 << 12
 PART = 1 << 14
 MOST_PER_TASK = (1 << 16) - 1
+#: Bytes kept of a key. Sets that share a cut key by chance are told apart when they are compared.
+KEY_BYTES = 5
 
 _BASE = 0x9E3779B97F4A7C15
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -210,6 +212,25 @@ def neighbours(bounds: np.ndarray, tokens: np.ndarray, percent: int) -> pa.Array
     return lists(np.searchsorted(at[order], bounds), keys[order])
 
 
+def packed(keys: pa.Array) -> pa.Array:
+    """Lists of keys as binary values of ``KEY_BYTES`` bytes a key."""
+    values = np.ascontiguousarray(keys.values.to_numpy().view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES])
+    return binaries(keys.offsets.to_numpy() * KEY_BYTES, values)
+
+
+def unpacked(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The number of keys in each value of ``packed``, and all keys."""
+    values = column.to_pylist()
+    keys = np.zeros((sum(map(len, values)) // KEY_BYTES, 8), np.uint8)
+    keys[:, :KEY_BYTES] = np.frombuffer(b"".join(values), np.uint8).reshape(-1, KEY_BYTES)
+    return np.array([len(v) // KEY_BYTES for v in values], np.int64), keys.view(np.uint64).ravel()
+
+
+def binaries(offsets: np.ndarray, data: np.ndarray) -> pa.Array:
+    """Consecutive pieces of ``data`` as binary values."""
+    return pa.BinaryArray.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)])
+
+
 def described_sets(bounds: np.ndarray, tokens: np.ndarray, percent: int, paired: bool = False) -> dict[str, pa.Array | np.ndarray]:
     """Columns that describe each ordered set to a similarity join at ``percent`` Jaccard.
 

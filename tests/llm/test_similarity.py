@@ -162,3 +162,16 @@ def test_hashes_stand_for_words_and_runs(texts, size):
             for h, item in zip(got, wanted):
                 assert seen.setdefault(h, item) == item
         assert len(set(seen.values())) == len(seen)
+
+
+def test_many_variants_of_a_line_meet_once(spark, documents):
+    """Made-up near copies of one line: a pair comes out for few of its keys, and none is lost."""
+    from gamepulse.llm.set_join import later_candidates, meeting_first, with_keys_before
+    rng = random.Random(3)
+    keys = {i: sorted(rng.sample(range(40), 30)) for i in range(60)}
+    sets = spark.createDataFrame([(i, 30, 0, 0, k) for i, k in keys.items()], "id long, n long, odd1 long, odd2 long, in_more array<long>")
+    rows = with_keys_before(sets)
+    pairs = {(a, b) for a in keys for b in keys if a > b and {*keys[a]} & {*keys[b]}}
+    assert {tuple(r) for r in later_candidates(rows, rows, 80, meeting_first()).collect()} == pairs
+    met = rows.alias("l").join(rows.alias("r"), "token").where("l.id > r.id").where(meeting_first()).count()
+    assert met < 2 * len(pairs)
