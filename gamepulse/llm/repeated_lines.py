@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gamepulse.llm import set_join as J
 from gamepulse.llm import word_sets as W
-from gamepulse.llm.tables import read, small, store, stored_alone
+from gamepulse.llm.tables import BROADCAST_ROWS, read, small, store, stored_alone
 
 _LINE = "id struct<doc_id: long, line: int>"
 
@@ -73,7 +73,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80, words: int = 1, least: in
              .select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")))
     ranks = spark.sparkContext.broadcast(W.rarity(texts.select("text"), W.shingles(words)))
     described = store(_described(texts, ranks, words, least, percent))
-    shared = J.shared_keys(described)
+    shared = J.shared_keys(described, percent)
     sets = J.distinct_sets(described, "odd1", "odd2")
     keyed = store(sets.join(shared, "sum1").select("id", "n", "odd1", "odd2", "in_two", "in_more"))
     rows = keyed.select("id", "n", "odd1", "odd2", F.explode(F.concat("in_two", "in_more")).alias("token"))
@@ -90,7 +90,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80, words: int = 1, least: in
     unmatched = J.with_keys_before(keyed.join(small(matched), "id", "left_anti"))
     rest = (J.later_candidates(unmatched, J.with_keys_before(keyed), percent, J.meeting_first())
             .join(first_pairs, ["a", "b"], "left_anti"))
-    matched = matched.unionByName(later(store(rest))).withColumn("matched", F.lit(True))
+    matched = small(matched.unionByName(later(store(rest)))).withColumn("matched", F.lit(True))
 
     firsts = sets.select("n", "sum1", "sum2", F.col("id").alias("first")).join(
         matched.withColumnRenamed("id", "first"), "first", "left")
@@ -106,6 +106,8 @@ def drop_repeated_lines(docs: DataFrame, percent: int = 80, words: int = 1, leas
     """
     gone = stored_alone(docs.sparkSession, lambda: repeated_lines(docs, percent, words, least).groupBy("doc_id")
                         .agg(F.collect_list("line").alias("gone")).withColumnRenamed("doc_id", "gone_id"))
+    if (gone.agg(F.sum(F.size("gone"))).first()[0] or 0) <= BROADCAST_ROWS:
+        gone = F.broadcast(gone)  # whole texts need no shuffle then
     row, old = F.col("row"), F.col("row.text")
     kept = F.array_join(F.filter(F.split(old, "\n"), lambda line, i: ~F.array_contains("gone", i)), "\n")
     text = F.when(F.col("gone").isNull(), old).otherwise(kept)

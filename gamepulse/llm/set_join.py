@@ -25,7 +25,13 @@ PASSES = 4
 #: Keys that are sorted at once. With at least 256 groups, the rest of a key fits 32 bits.
 GROUP_KEYS = 1 << 21
 LEAST_GROUPS = 256
-_KEY = np.dtype([("key", "<u4"), ("sum", "<i8")])
+#: Passes over all keys of neighbouring tokens.
+KEY_PASSES = 2
+#: Sets with one key in common that are compared with each other before the key becomes rows.
+#: Keys of more sets become rows for all of them.
+CLOSE = 64
+MOST_SIZE = 255
+_KEY = np.dtype([("key", "<u4"), ("sum", "<i8"), ("n", "u1"), ("odd", "<u4")])
 _BITS = ["bits1", "bits2", "bits3", "bits4"]
 
 
@@ -52,53 +58,91 @@ def shared_prefix_tokens(sets: DataFrame, distinct: DataFrame, *columns: Column)
     return reduce(DataFrame.unionAll, passes)
 
 
-def shared_keys(sets: DataFrame) -> DataFrame:
-    """Rows (sum1, in_two, in_more): the keys that a set shares with one different set and with several.
+def may_match(n1: np.ndarray, n2: np.ndarray, differing: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets of these sizes, up to ``MOST_SIZE``, that differ by so many tokens or more can be similar."""
+    low, both = np.minimum(n1, n2), n1 + n2
+    most = both + 2 * (-both * percent // (100 + percent))
+    return (low * 100 >= np.maximum(n1, n2) * percent) & ((differing <= most) | (np.maximum(n1, n2) >= MOST_SIZE))
 
-    ``sets`` has the columns n, sum1 and keys (``word_sets.packed``). Keys travel in blocks, as there are
-    many for each set and most belong to one set only. The number of blocks' groups follows the input.
+
+def _with_a_partner(rows: pd.DataFrame, percent: int) -> np.ndarray:
+    """Whether each row (token, n, odd), sorted by token, may match another one of its token."""
+    token, n, odd = (rows[c].to_numpy() for c in ("token", "n", "odd"))
+    left = rows.groupby("token").cumcount(ascending=False).to_numpy()
+    found = rows.groupby("token")["n"].transform("size").to_numpy() > CLOSE
+    at = np.flatnonzero(~found)
+    for step in range(1, CLOSE):
+        at = at[left[at] >= step]
+        if not len(at):
+            break
+        alike = at[may_match(n[at], n[at + step], np.bitwise_count(odd[at] ^ odd[at + step]), percent)]
+        found[alike] = found[alike + step] = True
+    return found
+
+
+def shared_keys(sets: DataFrame, percent: int) -> DataFrame:
+    """Rows (sum1, in_two, in_more): the keys that a set shares with one set that may match it and with several.
+
+    ``sets`` has the columns n, sum1, odd1, odd2 and keys (``word_sets.packed``). Keys travel in blocks, as there
+    are many for each set and most belong to one set only. The more sets there are, the more keys unlike ones share
+    by chance; sizes and parity travel along, so that such keys never become rows. The number of blocks' groups
+    follows the input.
     """
     total = sets.agg(F.sum("n")).first()[0] or 0
     groups = max(LEAST_GROUPS, total // GROUP_KEYS)
 
     def blocks(held):
-        keys, sums = (np.concatenate(x) for x in zip(*held))
+        keys, rows = (np.concatenate(x) for x in zip(*held))
         group = (keys % np.uint64(groups)).astype(np.min_scalar_type(groups))
         order = np.argsort(group, kind="stable")
-        rows = np.empty(len(keys), _KEY)
-        rows["key"], rows["sum"] = (keys // np.uint64(groups))[order], sums[order]
+        rows["key"] = keys // np.uint64(groups)
         sizes = np.bincount(group, minlength=groups)
         used = np.flatnonzero(sizes)
         return pa.RecordBatch.from_arrays(
-            [pa.array(used), W.binaries(np.concatenate(([0], np.cumsum(sizes[used]))) * _KEY.itemsize, rows)], ["group", "block"])
-
-    def deal(batches):
-        held, size = [], 0
-        for batch in batches:
-            sums, first = np.unique(batch.column(0).to_numpy(), return_index=True)
-            counts, keys = W.unpacked(batch.column(1).take(pa.array(first)))
-            held.append((keys, np.repeat(sums, counts)))
-            size += len(keys)
-            if size > GROUP_KEYS:
+            [pa.array(used), W.binaries(np.concatenate(([0], np.cumsum(sizes[used]))) * _KEY.itemsize, rows[order])], ["group", "block"])
+
+    def dealt(turn):
+        def deal(batches):
+            held, size = [], 0
+            for batch in batches:
+                sums, first = np.unique(batch.column(0).to_numpy(), return_index=True)
+                counts, keys = W.unpacked(batch.column(3).take(pa.array(first)))
+                described = np.zeros(len(sums), _KEY)
+                described["sum"] = sums
+                described["n"], described["odd"] = (batch.column(k).to_numpy()[first] for k in (1, 2))
+                now = keys % np.uint64(groups) % np.uint64(KEY_PASSES) == turn
+                held.append((keys[now], np.repeat(described, counts)[now]))
+                size += len(held[-1][0])
+                if size > GROUP_KEYS:
+                    yield blocks(held)
+                    held, size = [], 0
+            if size:
                 yield blocks(held)
-                held, size = [], 0
-        if size:
-            yield blocks(held)
+
+        return deal
 
     def shared(frame: pd.DataFrame) -> pd.DataFrame:
         rows = np.concatenate([np.frombuffer(b, _KEY) for b in frame["block"]])
         placed = np.sort(rows["key"].astype(np.uint64) << np.uint64(32) | np.arange(len(rows), dtype=np.uint64))
-        keys, sums = (placed >> np.uint64(32)).astype(np.int64), rows["sum"][placed & np.uint64(0xFFFFFFFF)]
+        keys, order = (placed >> np.uint64(32)).astype(np.int64), placed & np.uint64(0xFFFFFFFF)
+        sums = rows["sum"][order]
         starts = np.flatnonzero(np.diff(keys, prepend=-1))
         sizes = np.diff(starts, append=len(keys))
         several = np.repeat(np.logical_or.reduceat(sums != np.repeat(sums[starts], sizes), starts), sizes)
-        rows = pd.DataFrame({"token": keys[several] * groups + frame["group"].iloc[0], "sum1": sums[several]}).drop_duplicates()
+        rows = rows[order[several]]
+        rows = pd.DataFrame({"token": keys[several] * groups + frame["group"].iloc[0], "sum1": sums[several],
+                             "n": rows["n"].astype(np.int64), "odd": rows["odd"]}).drop_duplicates(["token", "sum1"])
+        rows = rows[_with_a_partner(rows, percent)][["token", "sum1"]]
         return rows.assign(more=rows.groupby("token")["sum1"].transform("size") > 2)
 
-    found = (sets.where("n > 0").select("sum1", "keys").mapInArrow(deal, "group long, block binary")
-             .groupBy("group").applyInPandas(shared, "token long, sum1 long, more boolean"))
-    return store(found).groupBy("sum1").agg(F.collect_list(F.expr("if(more, null, token)")).alias("in_two"),
-                                            F.array_sort(F.collect_list(F.expr("if(more, token, null)"))).alias("in_more"))
+    odd = F.col("odd1").bitwiseXOR(F.col("odd2"))
+    columns = sets.where("n > 0").select("sum1", F.least("n", F.lit(MOST_SIZE)).alias("n"),
+                                         odd.bitwiseXOR(F.shiftrightunsigned(odd, 32)).bitwiseAND(0xFFFFFFFF).alias("odd"), "keys")
+    found = reduce(DataFrame.unionAll, [
+        store(columns.mapInArrow(dealt(turn), "group long, block binary")
+              .groupBy("group").applyInPandas(shared, "token long, sum1 long, more boolean")) for turn in range(KEY_PASSES)])
+    return found.groupBy("sum1").agg(F.collect_list(F.expr("if(more, null, token)")).alias("in_two"),
+                                     F.array_sort(F.collect_list(F.expr("if(more, token, null)"))).alias("in_more"))
 
 
 def with_keys_before(sets: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from gamepulse.llm.exact_copies import exact_copies
 from gamepulse.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from gamepulse.llm.repeated_lines import drop_repeated_lines, repeated_lines
+from gamepulse.llm.set_join import MOST_SIZE, may_match, shared_keys
 from gamepulse.llm.word_sets import neighbours, shingles, words
 
 
@@ -116,6 +117,25 @@ def test_similar_sets_share_a_key(a, changed, percent):
         assert {*one} & {*other}
 
 
+@settings(max_examples=1000, deadline=None)
+@given(st.integers(0, 400), st.sets(st.integers(0, 500), max_size=60), st.sampled_from([51, 75, 80, 90]))
+def test_similar_sets_may_match(size, changed, percent):
+    a = set(range(size))
+    b = a ^ changed
+    if similar(a, b, percent):
+        n1, n2 = (np.array([min(len(x), MOST_SIZE)]) for x in (a, b))
+        assert may_match(n1, n2, np.array([min(len(a ^ b), 32)]), percent).all()
+
+
+def test_keys_that_unlike_sets_share_are_left_out(spark):
+    keys = lambda *k: b"".join(x.to_bytes(5, "little") for x in k)
+    rows = [(10, 1, 0, 0, keys(5, 7, 9, 11)), (10, 2, 0b11, 0, keys(5, 7)), (10, 3, 0b1, 0, keys(5)), (10, 3, 0b1, 0, keys(5)),
+            (10, 4, 0b1111111, 0, keys(9)), (30, 5, 0, 0, keys(9, 11)), (10, 6, 0, 0b11111 << 40, keys(11, 13)), (0, 7, 0, 0, keys(13))]
+    sets = spark.createDataFrame(rows, "n long, sum1 long, odd1 long, odd2 long, keys binary")
+    found = {r.sum1: (r.in_two, r.in_more) for r in shared_keys(sets, 80).collect()}
+    assert found == {1: ([7], [5]), 2: ([7], [5]), 3: ([], [5])}
+
+
 def test_short_lines_repeat_too(documents):
     rows = [(1, "All rights reserved.\n\nOne"), (2, "Two\nall  rights reserved.\n"), (3, "\none\nAll rights kept."), (4, "Two")]
     found = {(r.doc_id, r.line) for r in repeated_lines(documents(rows)).collect()}
